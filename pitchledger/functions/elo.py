@@ -6,13 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchledger.functions.rounding import round_half_even
-from pitchledger.schema import DRAW, HOME_WIN
+from pitchledger.schema import AWAY_WIN, DRAW, HOME_WIN
 
 INITIAL_RATING = 1500.0
 POINTS_PER_DECADE = 400.0
 # An expected score E grows by this times E * (1 - E) for each point of lead.
 SLOPE = math.log(10) / POINTS_PER_DECADE
 
+# The columns that hold the two teams' ratings around a match.
+BEFORE = ("home_elo", "away_elo")
+AFTER = ("home_elo_after", "away_elo_after")
+
 
 def expected_score(lead: Column) -> Column:
     """The score, from 0 to 1, to expect of a team that is rated `lead` points above the other."""
@@ -25,6 +29,11 @@ def home_points() -> Column:
     return F.when(result == HOME_WIN, 1.0).when(result == DRAW, 0.5).otherwise(0.0)
 
 
+def favourite() -> Column:
+    """The outcome in which the higher-rated team wins; level ratings favour the home team."""
+    return F.when(F.col("elo_diff") >= 0, HOME_WIN).otherwise(AWAY_WIN)
+
+
 def gap_features() -> dict[str, Column]:
     """`elo_diff` and `expected_prob`, from `home_elo` and `away_elo`."""
     lead = F.col("home_elo") - F.col("away_elo")

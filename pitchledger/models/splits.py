@@ -1,8 +1,9 @@
 """Dividing matches between training and testing, and weighing the outcomes equally."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,9 +27,18 @@ class Period:
         first, last = (F.lit(day.isoformat()).cast("date") for day in (self.start, self.end))
         return F.col("formated_date").between(first, last)
 
-    def overlaps(self, other: "Period") -> bool:
-        """Whether the two have a day in common."""
-        return self.start <= other.end and other.start <= self.end
+    def holds_record(self) -> Column:
+        """The same test on the `date` text of a valid record, which reaches a download's scan."""
+        return F.col("date").between(self.start.isoformat(), self.end.isoformat())
+
+    def cut_before(self, day: date) -> tuple[Self, Self]:
+        """The days before `day`, and the rest."""
+        return replace(self, end=day - timedelta(days=1)), replace(self, start=day)
+
+    def require_apart_from(self, other: Self) -> None:
+        """Refuse two periods with a day in common, as a model would be tested on what it learnt."""
+        if self.start <= other.end and other.start <= self.end:
+            raise ValueError("the training and test periods overlap")
 
 
 TRAINING_PERIOD = Period(date(1872, 11, 30), date(2024, 12, 31))
@@ -40,8 +50,7 @@ def split_by_date(
     featured: DataFrame, train: Period = TRAINING_PERIOD, test: Period = TEST_PERIOD
 ) -> DataFrame:
     """The features and label of the `train` matches and of the decisive `test` matches."""
-    if train.overlaps(test):
-        raise ValueError("the training and test periods overlap")
+    train.require_apart_from(test)
     tested = test.holds_match() & (F.col("match_result") != DRAW)
     split = F.when(tested, "test").otherwise("train").alias("split")
     chosen = featured.where(train.holds_match() | tested)

@@ -5,29 +5,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.functions.elo import AFTER
 from pitchledger.operators.baselines import FormDefaults, form_defaults
-from pitchledger.operators.form import FORM_COLUMNS, FORM_MATCHES, form_before
+from pitchledger.operators.form import FORM_MATCHES, form_before
 from pitchledger.operators.head_to_head import meetings, record_before_matches, summed_tallies
 from pitchledger.operators.sequence import with_rising_id
 from pitchledger.operators.sides import per_match, team_timeline
 from pitchledger.ratings.elo import rate_matches
-from pitchledger.ratings.legs import AFTER
-from pitchledger.scaling.joins import prefilter
+from pitchledger.scaling.joins import join_one_to_one, prefilter
 from pitchledger.scaling.parallel import in_parallel
 from pitchledger.scaling.windows import last_rows, latest_per_key
-from pitchledger.schema import FEATURED, PAIR, PLAYING_ORDER, RATING_FEATURES, SIDES
+from pitchledger.schema import FEATURED, MATCH, PAIR, PLAYING_ORDER, RATING_FEATURES, SIDES
 
 # What each form column of a side is called in the featured table.
-FORM_FEATURE_NAMES = dict(
-    zip(
-        FORM_COLUMNS,
-        (
-            "{side}_team_win_rate_5",
-            "{side}_team_avg_goals_rate_5",
-            "{side}_avg_goals_conceded_last5",
-        ),
-    )
-)
+FORM_FEATURE_NAMES = {
+    "win_rate_5": "{side}_team_win_rate_5",
+    "avg_goalsrate_5": "{side}_team_avg_goals_rate_5",
+    "avg_goals_conced_last_5": "{side}_avg_goals_conceded_last5",
+}
 
 
 @dataclass(frozen=True)
@@ -47,7 +42,8 @@ class History:
         recent = team_timeline(rated, elo=AFTER).drop("side")
         tallies = meetings(rated, "formated_date")
         if earlier:
-            recent, tallies = recent.unionByName(earlier.recent), tallies.unionByName(earlier.tallies)
+            recent = recent.unionByName(earlier.recent)
+            tallies = tallies.unionByName(earlier.tallies)
         last_meeting = F.max("formated_date").alias("formated_date")
         return cls(
             last_rows(recent, ["team"], PLAYING_ORDER, FORM_MATCHES),
@@ -71,13 +67,14 @@ def featured_table(matches: DataFrame, rated: DataFrame | None = None) -> DataFr
 
     `rated` is their result of `rate_matches`, if the caller needs it too.
     """
-    numbered, defaults, features = in_parallel(
+    numbered, defaults, branches = in_parallel(
         matches.sparkSession,
         lambda: with_rising_id(matches),
         lambda: form_defaults(matches),
-        lambda: _features_by_row(matches, rated=rated),
+        lambda: _feature_branches(matches, rated=rated),
     )
-    return numbered.join(features, "row_id").withColumns(filled_form(defaults)).select(*FEATURED)
+    featured = join_one_to_one(numbered, branches, "row_id").withColumns(filled_form(defaults))
+    return featured.select(*matches.columns, *(name for name in FEATURED if name not in MATCH))
 
 
 def with_features(
@@ -88,7 +85,7 @@ def with_features(
     Within a pool of teams, the matches must be of later days than the history. The form of a team
     that has not played before stays null; `filled_form` gives it the defaults.
     """
-    return matches.join(_features_by_row(matches, history, pools), "row_id")
+    return join_one_to_one(matches, _feature_branches(matches, history, pools), "row_id")
 
 
 def filled_form(defaults: FormDefaults) -> dict[str, Column]:
@@ -100,13 +97,13 @@ def filled_form(defaults: FormDefaults) -> dict[str, Column]:
     }
 
 
-def _features_by_row(
+def _feature_branches(
     matches: DataFrame,
     history: History | None = None,
     pools: DataFrame | None = None,
     rated: DataFrame | None = None,
-) -> DataFrame:
-    """Three narrow branches, shuffled by team, by pair and by pool, that meet on `row_id`."""
+) -> list[DataFrame]:
+    """Three narrow tables with one row per `row_id`: computed by team, by pair and by pool."""
 
     def form() -> DataFrame:
         timeline = team_timeline(matches)
@@ -123,5 +120,4 @@ def _features_by_row(
         return rate_matches(matches, ["row_id"], opening=history and history.ratings(), pools=pools)
 
     by_team, by_pair, by_pool = in_parallel(matches.sparkSession, form, record, ratings)
-    by_pool = by_pool.select("row_id", *RATING_FEATURES, *AFTER)
-    return by_team.join(by_pair, "row_id").join(by_pool, "row_id")
+    return [by_team, by_pair, by_pool.select("row_id", *RATING_FEATURES, *AFTER)]

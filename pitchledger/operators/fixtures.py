@@ -9,27 +9,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.elo import INITIAL_RATING, gap_features
+from pitchledger.functions.elo import AFTER, INITIAL_RATING, gap_features
 from pitchledger.functions.records import pair_names
 from pitchledger.operators.baselines import FormDefaults, form_defaults
 from pitchledger.operators.features import FORM_FEATURE_NAMES, filled_form
 from pitchledger.operators.form import FORM_COLUMNS, form_after
 from pitchledger.operators.head_to_head import meetings, record_before_fixtures
 from pitchledger.operators.sides import per_match, per_side, team_timeline
-from pitchledger.ratings.legs import AFTER
-from pitchledger.scaling.joins import prefilter
+from pitchledger.scaling.joins import join_one_to_one, prefilter
 from pitchledger.scaling.parallel import in_parallel
 from pitchledger.scaling.scratch import materialize
 from pitchledger.scaling.windows import running_max, with_earlier_days
 from pitchledger.schema import FEATURES, PLAYING_ORDER, TEAMS
 
+_END_OF_CALENDAR = "9999-12-31"
+
 
 @dataclass(frozen=True)
 class Standings:
     """The state of every team and pair after every played match.
 
-    `teams` has the form and `elo` that a team takes from each match, `pairs` what each match adds
-    to the record of its pair.
+    `teams` has the form and `elo` that a team takes from each match, and a day `until` which they
+    hold at the latest. `pairs` has what each match adds to the record of its pair.
     """
 
     teams: DataFrame
@@ -42,7 +43,9 @@ class Standings:
 
         def teams() -> DataFrame:
             states = form_after(team_timeline(ledger, elo=AFTER))
-            return materialize(states.select("team", *PLAYING_ORDER, *FORM_COLUMNS, "elo"))
+            until = F.coalesce("next_day", F.lit(_END_OF_CALENDAR).cast("date")).alias("until")
+            states = states.select("team", *PLAYING_ORDER, *FORM_COLUMNS, "elo", until)
+            return materialize(states.where(F.col("until") > F.col("formated_date")))
 
         states, defaults = in_parallel(ledger.sparkSession, teams, lambda: form_defaults(ledger))
         return cls(states, meetings(ledger, *PLAYING_ORDER), defaults)
@@ -55,12 +58,15 @@ class Standings:
             lambda: self._form_and_ratings(fixtures),
             lambda: self._records(fixtures),
         )
-        joined = fixtures.join(by_team, "row_id").join(by_pair, "row_id")
+        joined = join_one_to_one(fixtures, [by_team, by_pair], "row_id")
         return joined.select(*fixtures.columns, *FEATURES)
 
     def _form_and_ratings(self, fixtures: DataFrame) -> DataFrame:
         sides = per_side(fixtures, PLAYING_ORDER, team=TEAMS)
-        played = prefilter(self.teams, sides.select("team"))
+        # For fixtures still to come, this leaves just the latest state of each team to be shuffled.
+        first_day = fixtures.agg(F.min("formated_date").cast("string")).first()[0]
+        in_force = self.teams.where(F.col("until") >= F.lit(first_day).cast("date"))
+        played = prefilter(in_force, sides.select("team"))
         rows = sides.unionByName(played, allowMissingColumns=True)
         state = F.when(F.isnull("side"), F.struct(*PLAYING_ORDER, *FORM_COLUMNS, "elo"))
         found = with_earlier_days(rows, ["team"], PLAYING_ORDER, {"state": running_max(state)})

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.functions.elo import favourite
 from pitchledger.functions.records import utc_day
 from pitchledger.functions.rounding import round_half_even
 from pitchledger.models.metrics import brier_score, decisive, log_loss
 from pitchledger.scaling.windows import latest_per_key
-from pitchledger.schema import AWAY_WIN, HOME_WIN, OUTCOMES, PROBABILITY_OF, TEAMS
+from pitchledger.schema import OUTCOMES, PROBABILITY_OF, TEAMS
 
 FORECAST_KEY = ("model_name", "match_date", *TEAMS)
 ISSUING_ORDER = ("issued_at", "forecast_id")
@@ -16,7 +17,7 @@ _SUM_TOLERANCE = 0.0105
 
 
 def valid_forecasts(forecasts: DataFrame) -> DataFrame:
-    """The forecasts of a known outcome issued before the match day began in UTC. Works on streams."""
+    """Forecasts of a known outcome, issued before the match day began in UTC. Works on streams."""
     in_time = utc_day("issued_at") < F.col("match_date")
     return forecasts.dropna(subset=TEAMS).where(F.col("predicted").isin(*OUTCOMES) & in_time)
 
@@ -85,11 +86,6 @@ def calibration(settled: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
-def favourite() -> Column:
-    """The outcome in which the higher-rated team wins; level ratings favour the home team."""
-    return F.when(F.col("elo_diff") >= 0, HOME_WIN).otherwise(AWAY_WIN)
-
-
 def against_favourite(settled: DataFrame) -> DataFrame:
     """Each model beside the plain rating favourite, on its decisive matches with an `elo_diff`."""
     model, rating = F.col("correct"), favourite() == F.col("actual")

@@ -24,11 +24,14 @@ FORM_COLUMNS = ("win_rate_5", "avg_goalsrate_5", "avg_goals_conced_last_5")
 
 def form_before(timeline: DataFrame, span: int = FORM_MATCHES) -> DataFrame:
     """Add the team's form going into each match; null for its first."""
-    return _with_form(timeline, -span, -1)
+    return _with_form(timeline, -span, -1).drop("next_day")
 
 
 def form_after(timeline: DataFrame, span: int = FORM_MATCHES) -> DataFrame:
-    """Add the form that the team takes from each match into its next."""
+    """Add the form that the team takes from each match into its next.
+
+    `next_day` is the day of that next match, or null if there is none or another task has it.
+    """
     return _with_form(timeline, 1 - span, 0)
 
 
@@ -87,7 +90,7 @@ def record_to_date(matches: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(name).over(frame), F.lit(0))
 
     def past_year(name: str) -> Column:
-        # Two growing frames cost one step per row; a sliding frame would be summed afresh each time.
+        # Two growing frames cost one step per row; a sliding one is summed afresh for each.
         return until(name) - until(name, days_ago=366)
 
     figures = {
@@ -100,14 +103,16 @@ def record_to_date(matches: DataFrame) -> DataFrame:
     }
     records = days.withColumns(figures).select("team", "day", *figures)
     sides = timeline.select("row_id", "side", "team", "day")
-    return salted_join(sides, records, ["team", "day"]).select("row_id", "side", "team", *figures)
+    joined = salted_join(sides, records, ["team", "day"], spread_by=["row_id"])
+    return joined.select("row_id", "side", "team", *figures)
 
 
 def _with_form(timeline: DataFrame, first: int, last: int) -> DataFrame:
     def sums(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(first, last)
         totals = {name: F.sum(m).over(frame) for name, m in zip(FORM_COLUMNS, MEASURES)}
-        return {**totals, "_played": F.count("*").over(frame)}
+        next_day = F.lead("formated_date").over(window)
+        return {**totals, "_played": F.count("*").over(frame), "next_day": next_day}
 
     summed = with_preceding(timeline, ["team"], PLAYING_ORDER, max(-first, 1), sums)
     means = {name: rounded_quotient(F.col(name), F.col("_played")) for name in FORM_COLUMNS}

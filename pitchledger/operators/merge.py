@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pitchledger.functions.records import any_of, neutral_flag
 from pitchledger.operators.importance import with_importance
 from pitchledger.scaling.joins import salted_join
-from pitchledger.schema import DETAILS, MATCH, MATCH_KEY
+from pitchledger.scaling.windows import latest_per_key
+from pitchledger.schema import DETAILS, MATCH, MATCH_KEY, OUTCOMES
 
 OUTCOME_KEY = (*MATCH_KEY, "match_result")
 MERGED = {"action": "string", **MATCH}
@@ -26,11 +27,13 @@ def merge_by_outcome(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     is null on neither side. It then takes all six details, but keeps its id and derived columns.
     """
     marked = stored.select(*MATCH, F.lit(True).alias("is_stored"))
-    joined = salted_join(marked, _last_report(incoming, OUTCOME_KEY, "new"), OUTCOME_KEY, "full")
+    latest = _last_report(incoming, OUTCOME_KEY, "new")
+    joined = salted_join(marked, latest, OUTCOME_KEY, "full", spread_by=["row_id"])
     new, action = F.col("new"), F.col("action")
     differs = any_of(F.col(name) != new[name] for name in DETAILS)
     decided = joined.withColumn(
-        "action", F.when(F.isnull("is_stored"), "inserted").when(differs, "updated").otherwise("kept")
+        "action",
+        F.when(F.isnull("is_stored"), "inserted").when(differs, "updated").otherwise("kept"),
     )
 
     def merged(name: str) -> Column:
@@ -92,13 +95,17 @@ def audit_merge(merged: DataFrame, incoming: DataFrame, weights: DataFrame) -> D
     - `repeated_key`: another row has the same key.
     """
     latest = _last_report(incoming.select("row_id", *OUTCOME_KEY, *DETAILS), OUTCOME_KEY, "new")
-    reported = incoming.select(*MATCH_KEY, F.lit(True).alias("reported")).distinct()
-    copies = merged.groupBy(*OUTCOME_KEY).agg(F.count("*").alias("copies"))
-    per_key = copies.join(latest, list(OUTCOME_KEY), "left").join(reported, list(MATCH_KEY), "left")
-    rows = salted_join(merged, per_key, OUTCOME_KEY)
-    rows = with_importance(rows.withColumnRenamed("match_importance", "stored_importance"), weights)
-
-    new = F.col("new")
+    # A match has at most three outcomes, so each of these is one small row per match.
+    by_outcome = F.map_from_entries(F.collect_list(F.struct("match_result", "new")))
+    reports = latest.groupBy(*MATCH_KEY).agg(by_outcome.alias("reported"))
+    counts = F.array(*(F.count_if(F.col("match_result") == code) for code in OUTCOMES))
+    copies = merged.groupBy(*MATCH_KEY).agg(counts.alias("copies"))
+    repeats = copies.where(F.array_max("copies") > 1)
+    per_match = reports.join(repeats, list(MATCH_KEY), "full")
+    rows = merged.withColumnRenamed("match_importance", "stored_importance")
+    rows = salted_join(with_importance(rows, weights), per_match, MATCH_KEY, spread_by=["row_id"])
+
+    new = F.col("reported")[F.col("match_result")]
     stale = [
         F.col("total_goals") != F.col("home_score") + F.col("away_score"),
         F.col("is_neutral") != neutral_flag(),
@@ -110,7 +117,7 @@ def audit_merge(merged: DataFrame, incoming: DataFrame, weights: DataFrame) -> D
         "missed_change": new.isNotNull() & still_differs,
         "superseded": new.isNull() & F.isnotnull("reported"),
         "withdrawn": F.isnull("reported"),
-        "repeated_key": F.col("copies") > 1,
+        "repeated_key": F.col("copies")[F.col("match_result")] > 1,
     }
     finding = F.explode(F.array(*(F.when(applies, name) for name, applies in findings.items())))
     listed = rows.select("action", "row_id", finding.alias("finding"), *MATCH_KEY)
@@ -120,7 +127,7 @@ def audit_merge(merged: DataFrame, incoming: DataFrame, weights: DataFrame) -> D
 def _last_report(matches: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Per key, the other columns of its highest `row_id`, as one struct."""
     others = F.struct(*(column for column in matches.columns if column not in key))
-    return matches.groupBy(*key).agg(F.max_by(others, "row_id").alias(name))
+    return latest_per_key(matches, key, ["row_id"]).select(*key, others.alias(name))
 
 
 def _pair_up(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.records import home_is_team_a, outcome
 from pitchledger.operators.sides import with_pair_view
-from pitchledger.schema import PAIR, RECORD, require_schema
+from pitchledger.schema import OUTCOMES, PAIR, RECORD, require_schema
 
 
 def column_profile(download: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def conflicting_reports(matches: DataFrame) -> DataFrame:
         F.count_if(home_is_team_a()).alias("a_at_home"),
         F.min("row_id").alias("row_id"),
     )
-    outcome_bit = F.call_function("shiftleft", F.lit(1), outcome(F.col("a_goals"), F.col("b_goals")))
+    result = outcome(F.col("a_goals"), F.col("b_goals"))
     reports = F.sum("reports")
     days = scores.groupBy(*day_and_pair).agg(
         reports.alias("report_count"),
         F.count("*").alias("score_count"),
-        F.bit_count(F.bit_or(outcome_bit)).cast("bigint").alias("outcome_count"),
+        sum(F.bool_or(result == code).cast("bigint") for code in OUTCOMES).alias("outcome_count"),
         F.sum("a_at_home").between(1, reports - 1).alias("sides_swapped"),
         F.min("row_id").alias("first_row_id"),
     )

@@ -28,7 +28,7 @@ def revision_history(results: DataFrame) -> DataFrame:
     )
     revisions = materialize(revisions)
 
-    # Each revision ends the one before it. The join key is unique, however often a match is revised.
+    # Each revision ends the one before it. The join key is unique, so it cannot be hot.
     ends = revisions.where(F.col("revision_no") > 1).select(
         *MATCH_KEY,
         (F.col("revision_no") - 1).alias("revision_no"),

@@ -40,7 +40,8 @@ def home_advantage(matches: DataFrame) -> DataFrame:
     """Outcome shares and mean goals by decade, kind of venue and importance."""
     year, result = F.year("formated_date"), F.col("match_result")
     shares = {"home_win_rate": HOME_WIN, "draw_rate": DRAW, "away_win_rate": AWAY_WIN}
-    return matches.groupBy((year - year % 10).alias("decade"), "is_neutral", "match_importance").agg(
+    decade = (year - year % 10).alias("decade")
+    return matches.groupBy(decade, "is_neutral", "match_importance").agg(
         F.count("*").alias("match_count"),
         *((F.count_if(result == code) / F.count("*")).alias(name) for name, code in shares.items()),
         F.avg("home_score").alias("avg_home_goals"),

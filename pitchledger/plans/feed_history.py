@@ -1,7 +1,5 @@
 """Loading the feed into a match table month by month, so that each month's state stays readable."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from pitchledger.functions.records import utc_day
 from pitchledger.scaling.scratch import materialize, scratch_scope
 from pitchledger.scaling.windows import latest_per_key
 from pitchledger.schema import HOME_WIN, MATCH_KEY, SENDING_ORDER
-from pitchledger.sources.versioned import Version, VersionedTable
+from pitchledger.sources.reports import report_table
+from pitchledger.sources.versioned import VersionedTable
 
 _START = "start"
 
@@ -31,15 +30,26 @@ def load_by_month(table: VersionedTable, matches: DataFrame, results: DataFrame)
 
 
 def summarize_versions(table: VersionedTable) -> DataFrame:
-    """Read every version back and give its month, rows, home wins and goals."""
-
-    def summary(version: Version) -> DataFrame:
-        return table.read(version.number).agg(
-            F.lit(version.number).alias("version_no"),
-            F.lit(version.label).try_cast("date").alias("batch_month"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("match_result") == HOME_WIN).alias("home_wins"),
-            F.zeroifnull(F.sum("total_goals")).alias("goal_sum"),
+    """Read every version back, in one pass, and give its month, rows, home wins and goals."""
+    totals = {
+        "row_count": F.count("*"),
+        "home_wins": F.count_if(F.col("match_result") == HOME_WIN),
+        "goal_sum": F.sum("total_goals"),
+    }
+    shares = (
+        table.read_all_versions()
+        .groupBy("first_version", "last_version")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(F.explode(F.sequence("first_version", "last_version")).alias("version_no"), *totals)
+    )
+    # Listing the versions themselves keeps those that have no rows.
+    labels = [(version.number, version.label) for version in table.versions()]
+    listed = report_table(table.spark, labels, {"version_no": "int", "label": "string"})
+    return (
+        shares.unionByName(listed, allowMissingColumns=True)
+        .groupBy("version_no")
+        .agg(
+            F.max(F.col("label").try_cast("date")).alias("batch_month"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in totals),
         )
-
-    return reduce(DataFrame.unionByName, map(summary, table.versions()))
+    )

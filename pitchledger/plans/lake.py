@@ -1,9 +1,13 @@
 """Where the batch jobs keep their outputs."""
 
-from pyspark.sql import SparkSession
+from typing import Self
 
+from pyspark.sql import DataFrame, SparkSession
+
+from pitchledger.models.splits import Period
 from pitchledger.operators.merge import MERGED
 from pitchledger.scaling.scratch import scratch_folder
+from pitchledger.sources.exports import read_table
 from pitchledger.sources.versioned import VersionedTable
 
 
@@ -36,7 +40,21 @@ class Lake:
         self.predictions = f"{root}/predictions"
         self.stage_log = f"{root}/_stages"
 
+        self.held_out_predictions = f"{root}/experiments/cross_validation/predictions"
+        self.fold_report = f"{root}/experiments/cross_validation/folds"
+        self.tuning_report = f"{root}/experiments/tuning/report"
+        self.tuned_settings = f"{root}/experiments/tuning/settings"
+        self.tuned_model = f"{root}/experiments/tuning/model"
+        self.backtest_report = f"{root}/experiments/backtest"
+        self.win_loss_model = f"{root}/experiments/win_loss_model"
+        self.importance_report = f"{root}/experiments/feature_importance"
+
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Lake":
+    def temporary(cls, spark: SparkSession, model: str | None = None) -> Self:
         """A new, empty lake that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, scratch_folder(spark, "lake"), model)
+
+    def read_featured(self, period: Period | None = None) -> DataFrame:
+        """The stored featured table, or its matches of one period."""
+        featured = read_table(self.spark, self.featured)
+        return featured.where(period.holds_match()) if period else featured

@@ -48,7 +48,8 @@ SELECT action, row_id, finding, {_KEY} FROM (
     UNION ALL
     SELECT 'withdrawn', * FROM merged ANTI JOIN latest USING ({_KEY})
     UNION ALL
-    SELECT 'repeated_key', * FROM merged QUALIFY count(*) OVER (PARTITION BY {_KEY}, match_result) > 1)
+    SELECT 'repeated_key', * FROM merged
+    QUALIFY count(*) OVER (PARTITION BY {_KEY}, match_result) > 1)
 """
 
 DOWNLOAD_CHANGES = f"""

@@ -47,11 +47,12 @@ def tournament_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def download_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing, distinct and padded values per column, for the new download and the one before."""
     inputs = Inputs(spark, sf_dir)
-    earlier, current = (
-        quality.column_profile(inputs.read_checked(table)).select(F.lit(name).alias("download"), "*")
-        for name, table in (("earlier", "earlier_matches"), ("current", "raw_matches"))
-    )
-    return earlier.unionByName(current)
+
+    def profile(name: str, table: str) -> DataFrame:
+        columns = quality.column_profile(inputs.read_checked(table))
+        return columns.select(F.lit(name).alias("download"), "*")
+
+    return profile("earlier", "earlier_matches").unionByName(profile("current", "raw_matches"))
 
 
 def conflicting_results(spark: SparkSession, sf_dir: str) -> DataFrame:

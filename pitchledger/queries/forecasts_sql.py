@@ -14,7 +14,8 @@ _SETTLED = f"""(
             AND abs(p_draw + p_home + p_away - 1) <= 0.0105, false) AS usable
     FROM {LAST_VALID_FORECASTS} f
     JOIN {sql.MATCHES} m
-        ON formated_date = match_date AND m.home_team = f.home_team AND m.away_team = f.away_team)"""
+        ON formated_date = match_date
+        AND m.home_team = f.home_team AND m.away_team = f.away_team)"""
 _DECISIVE = f"(FROM {_SETTLED} WHERE actual <> 0)"
 
 SETTLED_FORECASTS = f"""

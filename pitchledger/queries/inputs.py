@@ -8,7 +8,7 @@ from pitchledger.operators.fixtures import Standings
 from pitchledger.operators.importance import with_importance
 from pitchledger.ratings.elo import LEDGER, rating_ledger
 from pitchledger.scaling.scratch import materialize
-from pitchledger.schema import MATCH, PLAYING_ORDER, TEAMS
+from pitchledger.schema import FEATURES, MATCH, PLAYING_ORDER, TEAMS
 from pitchledger.sources.tables import Tables
 
 SCORED = (*PLAYING_ORDER, *TEAMS, "home_score", "away_score")
@@ -39,6 +39,11 @@ class Inputs(Tables):
         """The featured table of the current matches."""
         return featured_table(self.stored(*MATCH))
 
+    def model_table(self) -> DataFrame:
+        """The featured table without the descriptive text, which no model reads."""
+        featured = featured_table(self.stored(*LEDGER))
+        return featured.select(*PLAYING_ORDER, "match_result", *FEATURES)
+
     def standings(self) -> Standings:
         """The standings after each of the current matches."""
         return Standings.of(materialize(rating_ledger(self.stored(*LEDGER))))

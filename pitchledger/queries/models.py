@@ -1,11 +1,10 @@
 """Queries that split the featured table, and train, judge and apply outcome models.
 
 `train_outcome_model` always fits and saves the model. The queries that only apply it load the one
-saved for the same input files in this application, and train it first if there is none. Their
-features are built from the input tables every time.
+saved for the same input files and settings in this application, and train it first if there is
+none. Their features are built from the input tables every time.
 """
 
-from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -13,30 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.models import inspection, selection, splits
-from pitchledger.models.boosting import Boosting, OutcomeModel, WinLossModel
+from pitchledger.models.boosting import DEFAULT_BOOSTING, Boosting
 from pitchledger.models.splits import TEST_PERIOD, TRAINING_PERIOD
 from pitchledger.operators.cleaning import unplayed_fixtures
-from pitchledger.plans import outcomes
+from pitchledger.plans import experiments, outcomes
 from pitchledger.plans.end_to_end import run_all_stages
 from pitchledger.plans.feature_build import store_featured
 from pitchledger.plans.lake import Lake
 from pitchledger.queries.inputs import Inputs
 from pitchledger.ratings.elo import LEDGER, rating_ledger
 from pitchledger.scaling.parallel import in_parallel
-from pitchledger.scaling.scratch import application_folder, scratch_folder
-from pitchledger.schema import PREDICTION, empty_table
+from pitchledger.scaling.scratch import application_folder, unique_name
+from pitchledger.schema import PREDICTION
 from pitchledger.sources import exports, files
 
 # For the queries that fit many models.
 QUICK_BOOSTING = Boosting(rounds=20)
 WIN_LOSS_BOOSTING = Boosting(rounds=40, max_depth=3)
-LAST_FITTING_DAY = date(2022, 12, 31)
+FIRST_VALIDATION_DAY = date(2023, 1, 1)
 BACKTEST_YEARS = (2023, 2024, 2025, 2026)
 
 
 def temporal_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored featured table cut into training matches, through 2024, and later test matches."""
-    featured = store_featured(Lake.temporary(spark), Inputs(spark, sf_dir).featured())
+    featured = _featured_lake(Inputs(spark, sf_dir)).read_featured()
     return splits.split_by_date(featured, TRAINING_PERIOD, TEST_PERIOD)
 
 
@@ -49,36 +48,41 @@ def random_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weights that give the three outcomes equal influence among the training matches."""
     matches = Inputs(spark, sf_dir).played()
-    return splits.balanced_weights(matches.where(TRAINING_PERIOD.holds_match()))
+    return splits.balanced_weights(matches.where(TRAINING_PERIOD.holds_record()))
 
 
-def train_outcome_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train and save the three-way model; return what the saved model says of each training match."""
-    inputs = Inputs(spark, sf_dir)
-    lake = model_lake(inputs)
-    training = store_featured(lake, inputs.featured()).where(TRAINING_PERIOD.holds_match())
-    outcomes.train(lake)
+def train_outcome_model(
+    spark: SparkSession, sf_dir: str, settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Train and save the three-way model; return what it says of each training match, as loaded."""
+    lake = _train_anew(Inputs(spark, sf_dir), settings)
     weight = splits.weight_column(exports.read_table(spark, lake.class_weights).collect())
-    scored = outcomes.saved_predictor(lake)(training)
+    scored = outcomes.saved_predictor(lake)(lake.read_featured(TRAINING_PERIOD))
     return scored.select("row_id", "match_result", weight.alias("sample_weight"), *PREDICTION)
 
 
-def score_test_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_test_matches(
+    spark: SparkSession, sf_dir: str, settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """Each decisive match of 2025 and 2026 beside the saved model's prediction."""
-    lake = trained_lake(Inputs(spark, sf_dir), with_features=True)
+    lake = trained_lake(Inputs(spark, sf_dir), settings, with_features=True)
     return outcomes.score_matches(lake, TEST_PERIOD.start, TEST_PERIOD.end)
 
 
-def evaluate_outcome_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The saved model's confusion counts, precision, recall, F1 and accuracy on the test matches."""
-    lake = trained_lake(Inputs(spark, sf_dir), with_features=True)
+def evaluate_outcome_model(
+    spark: SparkSession, sf_dir: str, settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """The saved model's confusion counts, precision, recall, F1 and accuracy on test matches."""
+    lake = trained_lake(Inputs(spark, sf_dir), settings, with_features=True)
     return outcomes.evaluate(lake, TEST_PERIOD.start, TEST_PERIOD.end).drop("class_name")
 
 
-def predict_upcoming_fixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
+def predict_upcoming_fixtures(
+    spark: SparkSession, sf_dir: str, settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """The saved model's prediction for every unplayed fixture."""
     inputs = Inputs(spark, sf_dir)
-    lake = trained_lake(inputs)
+    lake = trained_lake(inputs, settings)
     in_parallel(
         spark,
         lambda: exports.write_table(rating_ledger(inputs.stored(*LEDGER)), lake.rating_ledger),
@@ -87,10 +91,13 @@ def predict_upcoming_fixtures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outcomes.predict_fixtures(lake)
 
 
-def results_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def results_to_predictions(
+    spark: SparkSession, sf_dir: str, settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """Go from CSV text to fixture predictions in two sittings, the first ending after training."""
     inputs, lake = Inputs(spark, sf_dir), Lake.temporary(spark)
-    run = partial(run_all_stages, lake, "first", inputs.read("result_lines"), inputs.weights())
+    read_lines = partial(inputs.read, "result_lines")
+    run = partial(run_all_stages, lake, "first", read_lines, inputs.weights(), settings=settings)
     run(stop_after="training")
     run()
 
@@ -105,72 +112,75 @@ def results_to_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def win_loss_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def win_loss_model(
+    spark: SparkSession, sf_dir: str, settings: Boosting = WIN_LOSS_BOOSTING
+) -> DataFrame:
     """Train and save a two-way model of home and away wins; return its call of each test match."""
-    columns = {"row_id": "bigint", "actual": "int", "p_home": "double", "predicted": "int"}
-    split = temporal_split(spark, sf_dir)
-    model = WinLossModel.fit(split.where(F.col("split") == "train"), WIN_LOSS_BOOSTING)
-    if model is None:
-        return empty_table(spark, columns)
-    model.save(spark, scratch_folder(spark, "model"))
-    tested = split.where(F.col("split") == "test").withColumnRenamed("match_result", "actual")
-    return model.predict(tested).select(*columns)
+    lake = _featured_lake(Inputs(spark, sf_dir))
+    return experiments.train_win_loss(lake, TRAINING_PERIOD, TEST_PERIOD, settings)
 
 
-def cross_validate_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each training match as predicted by a model that never saw it; a report per fold is written."""
-    training = temporal_split(spark, sf_dir).where(F.col("split") == "train")
-    predictions = selection.held_out_predictions(training, QUICK_BOOSTING)
-    exports.write_table(selection.quality_per_fold(predictions), scratch_folder(spark, "folds"))
-    return predictions
+def cross_validate_model(
+    spark: SparkSession, sf_dir: str, settings: Boosting = QUICK_BOOSTING
+) -> DataFrame:
+    """Each training match as predicted by a model that never saw it; a fold report is written."""
+    lake = _featured_lake(Inputs(spark, sf_dir))
+    return experiments.cross_validate(lake, TRAINING_PERIOD, settings)
 
 
-def tune_outcome_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def tune_outcome_model(
+    spark: SparkSession, sf_dir: str, grid: selection.Grid = selection.DEFAULT_GRID
+) -> DataFrame:
     """Compare tree depths and numbers of rounds on 2023 and 2024; the best model is saved."""
-    training = temporal_split(spark, sf_dir).where(F.col("split") == "train")
-    fitting = F.col("formated_date") <= LAST_FITTING_DAY.isoformat()
-    tuning = selection.tune(training.where(fitting), training.where(~fitting))
-    if tuning.model:
-        folder = scratch_folder(spark, "tuned")
-        tuning.model.save(spark, f"{folder}/model")
-        settings = {name: F.lit(value) for name, value in asdict(tuning.settings).items()}
-        exports.write_json(tuning.report.where("chosen").withColumns(settings), f"{folder}/settings")
-    return tuning.report
+    lake = _featured_lake(Inputs(spark, sf_dir))
+    return experiments.tune(lake, TRAINING_PERIOD, FIRST_VALIDATION_DAY, grid)
 
 
-def walk_forward_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Retrain for each year from 2023 to 2026, and count right calls beside the rating favourite."""
-    featured = store_featured(Lake.temporary(spark), Inputs(spark, sf_dir).featured())
-    return selection.walk_forward(featured, BACKTEST_YEARS, QUICK_BOOSTING)
+def walk_forward_backtest(
+    spark: SparkSession, sf_dir: str, settings: Boosting = QUICK_BOOSTING
+) -> DataFrame:
+    """Retrain for each year from 2023 to 2026 and count right calls beside the rating favourite."""
+    return experiments.backtest(_featured_lake(Inputs(spark, sf_dir)), BACKTEST_YEARS, settings)
 
 
-def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, sf_dir: str, settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
     """How much each feature adds to the saved model: in its splits, and on the later matches."""
-    lake = trained_lake(Inputs(spark, sf_dir), with_features=True)
-    if not exports.is_complete(spark, lake.model):
-        return empty_table(spark, inspection.IMPORTANCE_REPORT)
-    held_out = exports.read_table(spark, lake.featured).where(TEST_PERIOD.holds_match())
-    return inspection.importance(OutcomeModel.load(spark, lake.model), held_out)
+    lake = trained_lake(Inputs(spark, sf_dir), settings, with_features=True)
+    return experiments.explain_model(lake, TEST_PERIOD)
 
 
 def feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spread of each feature by outcome, as approximate percentiles."""
-    return inspection.quantiles_by_outcome(Inputs(spark, sf_dir).featured())
+    return inspection.quantiles_by_outcome(Inputs(spark, sf_dir).model_table())
 
 
-def model_lake(inputs: Inputs) -> Lake:
-    """An empty lake whose model folder is shared by all queries on the same input files."""
-    spark = inputs.spark
-    source = files.fingerprint(spark, inputs.path("raw_matches"), inputs.path("tournament_weights"))
-    return Lake(spark, scratch_folder(spark, "lake"), f"{application_folder(spark)}/model-{source}")
+def trained_lake(inputs: Inputs, settings: Boosting, with_features: bool = False) -> Lake:
+    """A lake with the saved model of these inputs and, if asked for, their featured table."""
+    spark, shelf = inputs.spark, _model_shelf(inputs, settings)
+    started = (f"{shelf}/{name}" for name in files.list_names(spark, shelf))
+    saved = next((path for path in started if exports.is_complete(spark, path)), None)
+    if saved is None:
+        return _train_anew(inputs, settings)
+    return _featured_lake(inputs, saved) if with_features else Lake.temporary(spark, saved)
+
+
+def _train_anew(inputs: Inputs, settings: Boosting) -> Lake:
+    # Each model gets a folder of its own, so a query never finds one replaced while it loads it.
+    lake = _featured_lake(inputs, f"{_model_shelf(inputs, settings)}/{unique_name('model')}")
+    outcomes.train(lake, settings=settings)
+    return lake
 
 
-def trained_lake(inputs: Inputs, with_features: bool = False) -> Lake:
-    """A lake with the saved model of these inputs and, if asked for, their featured table."""
-    lake = model_lake(inputs)
-    untrained = not exports.is_complete(inputs.spark, lake.model)
-    if with_features or untrained:
-        store_featured(lake, inputs.featured())
-    if untrained:
-        outcomes.train(lake)
+def _featured_lake(inputs: Inputs, model: str | None = None) -> Lake:
+    lake = Lake.temporary(inputs.spark, model)
+    store_featured(lake, inputs.model_table())
     return lake
+
+
+def _model_shelf(inputs: Inputs, settings: Boosting) -> str:
+    """Where this application keeps the models of these input files and settings."""
+    sources = [inputs.path(name) for name in ("raw_matches", "tournament_weights")]
+    name = files.fingerprint(inputs.spark, sources, settings)
+    return f"{application_folder(inputs.spark)}/models-{name}"

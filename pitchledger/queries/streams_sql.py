@@ -15,6 +15,17 @@ _LATEST_REPORTS = sql.last_per(
 
 LIVE_MATCH_TABLE = f"SELECT * EXCLUDE (row_id, sent_at) FROM {_LATEST_REPORTS}"
 
+QUARANTINED_MESSAGES = f"""
+SELECT DISTINCT * REPLACE ({_SENT_IN_UTC} AS sent_at),
+    CASE WHEN NOT {sql.VALID_DATE} THEN 'bad_date'
+         WHEN NOT {sql.TWO_TEAMS} THEN 'bad_teams'
+         WHEN {sql.HOME_MISSING} OR {sql.AWAY_MISSING} THEN 'one_score'
+         ELSE 'bad_score'
+    END AS reason
+FROM match_feed
+WHERE NOT {sql.IS_RESULT} AND NOT {sql.IS_FIXTURE}
+"""
+
 INGESTED_MATCHES = "SELECT * FROM " + sql.derived(
     f"SELECT DISTINCT {sql.RECORD} FROM ({PARSED_LINES}) WHERE {sql.IS_RESULT}"
 )

@@ -12,7 +12,7 @@ fewer sweeps than there are legs.
 
 import itertools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,17 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from pitchledger.functions.elo import INITIAL_RATING, POINTS_PER_DECADE, SLOPE
+from pitchledger.functions.elo import AFTER, BEFORE, INITIAL_RATING, POINTS_PER_DECADE, SLOPE
 from pitchledger.operators.sides import per_side
+from pitchledger.scaling.limits import shuffle_partitions
 from pitchledger.scaling.scratch import RollingTable
 from pitchledger.schema import TEAMS
 
 # What a match brings to its leg.
 GAME = (*TEAMS, "points", "step", "bonus")
-BEFORE = ("home_elo", "away_elo")
-AFTER = ("home_elo_after", "away_elo_after")
 _RATED = (*BEFORE, "expected", *AFTER)
 _TURNS_PER_LEG = 2**44
+# Ten to a higher power would overflow a double.
+_MOST_DECADES = 308.0
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,9 @@ class Legs:
 
         added = [StructField(name, DoubleType()) for name in _RATED]
         schema = StructType([*rows[passed_on].schema, *added, StructField("turn", LongType())])
+        # Rating is costly per row, so the tasks are fixed instead of merged by their size in bytes.
         played = (
-            rows.repartition(*leg)
+            rows.repartition(shuffle_partitions(rows.sparkSession), *leg)
             .sortWithinPartitions(*leg, *self.order)
             .select(*dict.fromkeys([*leg, *GAME, "start", *keep]))
             .mapInArrow(partial(_play, leg=leg, passed_on=passed_on), schema)
@@ -69,16 +71,25 @@ class Legs:
     def settle(self, starts: DataFrame | None, most_sweeps: int | None = None) -> DataFrame:
         """Sweep until each team's `start` in each leg is right, or for `most_sweeps` at most.
 
-        The first guess, `starts`, must be right for the first leg in which a team plays.
+        The first guess, `starts`, must be right for the first leg in which a team plays. Legs
+        before the first one whose guesses moved are final, and later sweeps leave them out.
         """
-        guesses = RollingTable()
+        table, leg = RollingTable(), F.col("leg")
+        stints = self._stints(starts)
         for sweep in itertools.count(1):
-            starts = guesses.advance(self._corrected(starts))
-            if sweep == most_sweeps or starts.where(F.col("start") != F.col("guess")).isEmpty():
-                return starts.select(*self.pool, "leg", "team", "start")
-
-    def _corrected(self, starts: DataFrame | None) -> DataFrame:
-        team = [*self.pool, "team"]
+            stints = table.advance(self._with_corrected_starts(stints))
+            first_moved = stints.where(F.col("start") != F.col("guess")).agg(F.min(leg)).first()[0]
+            if first_moved is None or sweep == most_sweeps:
+                return stints.select(*self.pool, "leg", "team", "start")
+            open_legs = replace(self, games=self.games.where(leg >= first_moved))
+            replayed = open_legs._stints(stints.where(leg >= first_moved))
+            stints = stints.where(leg < first_moved).drop("start").unionByName(replayed)
+
+    def _stints(self, starts: DataFrame | None) -> DataFrame:
+        """Per team and leg: the `guess` it began with, and the rating it `reached` from there.
+
+        `retained` is about the share of an error in the guess that is still left at the end.
+        """
         played = self.play(starts, [*self.pool, *TEAMS, "step"])
         # A team rated one point too high gains a little less, so each match shrinks the error.
         expected = F.col("expected")
@@ -86,42 +97,43 @@ class Legs:
         sides = per_side(
             played, [*self.pool, "leg", "turn", retained], team=TEAMS, before=BEFORE, after=AFTER
         )
-        stints = sides.groupBy(*team, "leg").agg(
+        return sides.groupBy(*self.pool, "team", "leg").agg(
             F.min_by("before", "turn").alias("guess"),
             F.max_by("after", "turn").alias("reached"),
             F.product("retained").alias("retained"),
         )
+
+    def _with_corrected_starts(self, stints: DataFrame) -> DataFrame:
+        team = [*self.pool, "team"]
         schema = StructType([*stints.schema, StructField("start", DoubleType())])
-        return (
-            stints.repartition(*team)
-            .sortWithinPartitions(*team, "leg")
-            .mapInArrow(partial(_hand_over, team=team), schema)
-            .drop("reached", "retained")
-        )
+        in_order = stints.repartition(*team).sortWithinPartitions(*team, "leg")
+        return in_order.mapInArrow(partial(_hand_over, team=team), schema)
 
 
 def _play(
     batches: Iterator[pa.RecordBatch], leg: list[str], passed_on: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    current_leg, ratings, turns = None, {}, 0
-    for batch in batches:
+    """The Elo update, over rows sorted by leg. A row without an away team sets a rating."""
+    ratings, turns = {}, 0
+    for batch, firsts in _with_first_of_group(batches, leg):
         rated = []
-        rows = zip(zip(*_values(batch, leg)), *_values(batch, [*GAME, "start"]))
-        for this_leg, home, away, points, step, bonus, start in rows:
-            if this_leg != current_leg:
-                current_leg, ratings = this_leg, {}
+        rows = zip(firsts, *_values(batch, [*GAME, "start"]))
+        for opens_leg, home, away, points, step, bonus, start in rows:
+            if opens_leg:
+                ratings = {}
             if away is None:
                 ratings[home] = start
                 continue
             host, guest = ratings.get(home, INITIAL_RATING), ratings.get(away, INITIAL_RATING)
             decades = (guest - (host + bonus)) / POINTS_PER_DECADE
-            expected = 1 / (1 + 10.0**decades) if decades < 300 else 0.0
-            ratings[home] = host_after = round(host + step * (points - expected), 2)
-            ratings[away] = guest_after = round(guest + step * ((1 - points) - (1 - expected)), 2)
+            expected = 1.0 / (1.0 + 10.0**decades) if decades < _MOST_DECADES else 0.0
+            host_after = _two_decimals(host + step * (points - expected))
+            guest_after = _two_decimals(guest + step * ((1.0 - points) - (1.0 - expected)))
+            ratings[home], ratings[away] = host_after, guest_after
             rated += (host, guest, expected, host_after, guest_after)
 
         matches = batch.select(passed_on).filter(batch["away_team"].is_valid())
-        columns = np.array(rated, dtype=np.float64).reshape(-1, len(_RATED)).T
+        columns = np.fromiter(rated, np.float64, len(rated)).reshape(-1, len(_RATED)).T
         turn = turns + np.arange(matches.num_rows)
         turns += matches.num_rows
         yield pa.record_batch([*matches.columns, *columns, turn], [*passed_on, *_RATED, "turn"])
@@ -129,16 +141,36 @@ def _play(
 
 def _hand_over(batches: Iterator[pa.RecordBatch], team: list[str]) -> Iterator[pa.RecordBatch]:
     """Start each leg where the team's last one would have ended, had that started right."""
-    current_team, carried = None, None
-    for batch in batches:
+    carried = None
+    for batch, firsts in _with_first_of_group(batches, team):
         starts = []
-        rows = zip(zip(*_values(batch, team)), *_values(batch, ["guess", "reached", "retained"]))
-        for this_team, guess, reached, retained in rows:
-            start = carried if this_team == current_team else guess
-            current_team, carried = this_team, round(reached + retained * (start - guess), 2)
+        rows = zip(firsts, *_values(batch, ["guess", "reached", "retained"]))
+        for first_stint, guess, reached, retained in rows:
+            start = guess if first_stint else carried
+            carried = _two_decimals(reached + retained * (start - guess))
             starts.append(start)
         yield batch.append_column("start", pa.array(starts, pa.float64()))
 
 
+def _with_first_of_group(
+    batches: Iterator[pa.RecordBatch], group: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
+    """Pair each batch of sorted rows with flags for the rows at which a new group begins."""
+    previous = None
+    for batch in filter(len, batches):
+        columns = [batch[name].to_numpy(zero_copy_only=False) for name in group]
+        continues = previous == [values[0] for values in columns]
+        changes = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+        previous = [values[-1] for values in columns]
+        yield batch, [not continues, *changes.tolist()]
+
+
+def _two_decimals(rating: float) -> float:
+    """The same as `round(rating, 2)`, which is slower and only needed for what looks like a tie."""
+    hundredths = rating * 100.0
+    nearest = round(hundredths)
+    return nearest / 100 if -0.5 < hundredths - nearest < 0.5 else round(rating, 2)
+
+
 def _values(batch: pa.RecordBatch, names: Sequence[str]) -> list[list]:
     return [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]

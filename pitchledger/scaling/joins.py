@@ -1,11 +1,11 @@
-"""Joins in which one key may hold a large share of the left side."""
+"""Joins that choose their plan by measured sizes, and that spread a hot key over several tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.scaling.limits import BROADCAST_BYTES
+from pitchledger.scaling.limits import BROADCAST_BYTES, HASHED_ROWS, shuffle_partitions
 from pitchledger.scaling.slices import LAST_SLICE, SLICE, plan_slices
 
 _ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 8
@@ -34,14 +34,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join a table with few rows per key, spreading the hot keys of `rows` over several tasks.
 
     Only the table rows of hot keys are copied, once per slice. No slice is empty, so every copy
-    finds a partner and a full outer join is right as well.
+    finds a partner and a full outer join is right as well. `spread_by` names columns that tell the
+    rows of a key apart, so that the search for hot keys need not read them all.
     """
-    salted = rows.withColumn("_salt", F.xxhash64(*rows.columns))
+    salted = rows.withColumn("_salt", F.xxhash64(*(spread_by or rows.columns)))
     slicing = plan_slices(salted, keys, ["_salt"])
     if slicing is None:
         return rows.join(table, list(keys), how)
@@ -51,6 +56,19 @@ def salted_join(
     return joined.drop("_salt", SLICE, LAST_SLICE)
 
 
+def join_one_to_one(rows: DataFrame, parts: Sequence[DataFrame], key: str) -> DataFrame:
+    """Widen stored rows by narrow `parts`, each of which has one row per value of a unique `key`.
+
+    All sides grow alike, so none is broadcast and one partitioning serves every join. Where a
+    task's share of a part fits in memory it is hashed, which spares sorting the wide rows.
+    """
+    spark = rows.sparkSession
+    fits_task = rows.count() <= HASHED_ROWS.of(spark) * shuffle_partitions(spark)
+    for part in parts:
+        rows = rows.join(part.hint("shuffle_hash" if fits_task else "merge"), key)
+    return rows
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Spare a later shuffle the rows whose key is not in `wanted`, if that costs no shuffle itself.
 

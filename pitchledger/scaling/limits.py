@@ -22,6 +22,8 @@ class Limit:
 
 # The largest lookup table, measured in memory, that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.pitchledger.broadcastBytes", 64 * 2**20)
+# The most rows of a few columns that one task of a join holds in a hash table.
+HASHED_ROWS = Limit("spark.pitchledger.hashedRows", 1_000_000)
 # A hot key is not cut into slices smaller than this.
 MIN_SLICE_ROWS = Limit("spark.pitchledger.minSliceRows", 25_000)
 # The most links between teams that one task holds in memory.

@@ -42,7 +42,7 @@ def application_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, shared)
     with _lock:
         if key not in _application_folders:
-            folder = f"{shared.rstrip('/')}/pitchledger-{uuid.uuid4().hex}"
+            folder = f"{shared.rstrip('/')}/{unique_name('pitchledger')}"
             system, location = files.locate(spark, folder)
             system.mkdirs(location)
             system.deleteOnExit(location)
@@ -52,7 +52,12 @@ def application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path for temporary output."""
-    return f"{_scope.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{unique_name(purpose)}"
+
+
+def unique_name(purpose: str) -> str:
+    """A folder name that no other call gives."""
+    return f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -34,6 +34,9 @@ def running_max(value: Column | str) -> Running:
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key, reduced before the shuffle. Works on tables and on streams."""
+    if not rows.isStreaming:
+        return last_rows(rows, keys, order, 1)
+    # Streams allow no ranking window. The aggregate is slower, but the state store can keep it.
     others = [name for name in rows.columns if name not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)

@@ -4,6 +4,7 @@ They go through Hadoop, so a path can be anything that the cluster can read.
 """
 
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -34,9 +35,9 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the paths' names, sizes and times of change."""
-    digest = hashlib.sha256()
+def fingerprint(spark: SparkSession, paths: Iterable[str], *settings: object) -> str:
+    """A short digest of the paths' names, sizes and times of change, and of some settings."""
+    digest = hashlib.sha256(repr(settings).encode())
     for path in paths:
         system, location = locate(spark, path)
         status, content = system.getFileStatus(location), system.getContentSummary(location)

@@ -1,8 +1,10 @@
-"""Parquet files as a stream: a folder in which they arrive, or a stored table for a backfill."""
+"""Files as a stream: a folder in which they arrive, or a stored table for a backfill."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pitchledger.scaling.scratch import scratch_folder
 from pitchledger.schema import Schema, ddl
@@ -12,10 +14,17 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a folder, oldest first, as they arrive."""
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, files_per_batch).schema(ddl(schema)).parquet(folder)
+
+
+def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the lines of arriving text files. A stream cannot number them: `line_id` is null."""
+    lines = _reader(spark, files_per_batch).text(folder)
+    return lines.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+    )
 
 
 def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -> DataFrame:
@@ -32,3 +41,8 @@ def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) ->
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = reader.parquet(path)
     return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

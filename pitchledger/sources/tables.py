@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger import schema
+from pitchledger.sources.exports import read_csv
 from pitchledger.sources.replay import replay
 
 SCHEMAS = {
@@ -40,3 +41,12 @@ class Tables:
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of several micro-batches."""
         return replay(self.spark, self.path(name), SCHEMAS[name])
+
+
+def read_weights(spark: SparkSession, path: str | None) -> DataFrame:
+    """A list of tournament weights from Parquet or a `.csv` file; an empty one without a path."""
+    if path is None:
+        return schema.empty_table(spark, schema.WEIGHTS)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema.WEIGHTS)
+    return schema.require_schema(spark.read.parquet(path), schema.WEIGHTS)

@@ -8,9 +8,10 @@ appends write only the batch; reading lays them over the last full copy. One wri
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchledger.scaling.windows import latest_per_key
@@ -18,6 +19,7 @@ from pitchledger.schema import Schema, ddl, empty_table, require_schema
 from pitchledger.sources import files
 
 FULL, CHANGES = "full", "changes"
+_HELD_BY = ("first_version", "last_version")
 
 
 class Version(NamedTuple):
@@ -64,9 +66,10 @@ class VersionedTable:
         """Whether anything was stored yet."""
         return bool(self.versions())
 
-    def has(self, label: str) -> bool:
-        """Whether the batch with this label was stored."""
-        return any(version.label == label for version in self.versions())
+    def last_label(self) -> str | None:
+        """The label of the batch that was stored last."""
+        versions = self.versions()
+        return versions[-1].label if versions else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now or as of a version. It has no rows before the first write."""
@@ -83,9 +86,31 @@ class VersionedTable:
         stop = next((version.number for version in versions if version.label == label), None)
         return self._state(versions[:stop])
 
+    def written_by(self, label: str) -> DataFrame:
+        """What the batch with this label wrote: its own rows, or a full copy that includes them."""
+        return self._scan(next(v for v in reversed(self.versions()) if v.label == label))
+
+    def rows_in_full_copy(self) -> int:
+        """How many rows the last full copy has, which Parquet knows without reading them."""
+        versions = _since_full_copy(self.versions())
+        return self._scan(versions[0]).count() if versions else 0
+
+    def read_all_versions(self) -> DataFrame:
+        """Every stored row once, with the `first_version` and `last_version` that hold it.
+
+        This reads each file once, where reading the versions one by one would repeat the full copy.
+        """
+        versions = self.versions()
+        if not versions:
+            return empty_table(self.spark, {**self.schema, **dict.fromkeys(_HELD_BY, "int")})
+        starts = [version.number for version in versions if version.kind == FULL]
+        stretches = (versions[start:stop] for start, stop in pairwise([*starts, len(versions)]))
+        return reduce(DataFrame.unionByName, map(self._with_lifetimes, stretches))
+
     def replace(self, rows: DataFrame, label: str) -> None:
-        """Store `rows` as the next version, in place of everything before."""
-        self._store(rows, Version(len(self.versions()), FULL, label))
+        """Store `rows` in place of everything before, unless the last batch had this label."""
+        if self.last_label() != label:
+            self._store(rows, Version(len(self.versions()), FULL, label))
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Upsert a batch with one row per key, or append it if the table has no keys.
@@ -118,9 +143,20 @@ class VersionedTable:
     def _latest_changes(self, batches: Sequence[Version]) -> DataFrame:
         if len(batches) == 1:
             return self._scan(*batches)
-        numbered = (self._scan(b).withColumn("_version", F.lit(b.number)) for b in batches)
-        changes = reduce(DataFrame.unionByName, numbered)
-        return latest_per_key(changes, self.keys, ["_version"]).drop("_version")
+        return latest_per_key(self._numbered(batches), self.keys, ["_version"]).drop("_version")
+
+    def _with_lifetimes(self, stretch: Sequence[Version]) -> DataFrame:
+        """The rows of a full copy and its changes. A key has at most one row in each of these."""
+        last = F.lit(stretch[-1].number)
+        if self.keys and len(stretch) > 1:
+            of_key = Window.partitionBy(*self.keys).orderBy("_version")
+            last = F.coalesce(F.lead("_version").over(of_key) - 1, last)
+        held_by = dict(zip(_HELD_BY, (F.col("_version"), last)))
+        return self._numbered(stretch).withColumns(held_by).drop("_version")
+
+    def _numbered(self, versions: Sequence[Version]) -> DataFrame:
+        numbered = (self._scan(v).withColumn("_version", F.lit(v.number)) for v in versions)
+        return reduce(DataFrame.unionByName, numbered)
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if self.keys:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.functions.records import is_result
-from pitchledger.operators.cleaning import with_result_columns
+from pitchledger.operators.cleaning import SCORES, with_result_columns
 from pitchledger.scaling.scratch import materialize, scratch_folder, scratch_scope
 from pitchledger.scaling.windows import latest_per_key
 from pitchledger.schema import MATCH_KEY, SENDING_ORDER, Schema
@@ -34,6 +34,11 @@ class StreamJob(ABC):
         """The streaming part of the plan, which runs before a batch is handed to `apply`."""
         return stream
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """What to keep of a batch before it is stored for `apply`. Unlike `prepare`, it is free to
+        group and de-duplicate without building up state."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Bring the job's tables up to date with one stored batch."""
@@ -68,6 +73,7 @@ class StreamJob(ABC):
         # in the job's own session, because the stream's copy has adaptive execution switched off.
         with scratch_scope(self.spark):
             path = scratch_folder(self.spark, "batch")
+            batch = self.reduce(batch)
             batch.write.parquet(path)
             self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
 
@@ -80,9 +86,12 @@ class ResultsJob(StreamJob):
     """
 
     output_mode = "update"
+    # The columns that the job needs beyond the day, the teams and the score.
+    details: Sequence[str] = ()
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return with_result_columns(latest_per_key(feed.where(is_result()), MATCH_KEY, SENDING_ORDER))
+        results = feed.where(is_result()).select(*SENDING_ORDER, *self._reported())
+        return with_result_columns(latest_per_key(results, MATCH_KEY, SENDING_ORDER))
 
     def load_history(self, matches: DataFrame) -> None:
         """Begin with the cleaned matches of a download. Calling this again does nothing."""
@@ -91,12 +100,19 @@ class ResultsJob(StreamJob):
             return
         if files.exists(self.spark, f"{self.folder}/checkpoint"):
             raise RuntimeError("history must be loaded before the feed, whose reports overrule it")
-        latest = latest_per_key(matches, MATCH_KEY, ["row_id"]).drop("row_id", "match_importance")
+        latest = latest_per_key(matches.select("row_id", *self._reported()), MATCH_KEY, ["row_id"])
+        reports = latest.select(F.lit(None).cast("bigint").alias("message_id"), *self._reported())
         with scratch_scope(self.spark):
-            reports = latest.withColumn("message_id", F.lit(None).cast("bigint"))
-            self.apply(materialize(reports), "history")
+            self.apply_history(with_result_columns(reports), "history")
         files.write_marker(self.spark, loaded)
 
+    def apply_history(self, reports: DataFrame, label: str) -> None:
+        """Take the download as a first batch. A job that reads it only once need not store it."""
+        self.apply(materialize(reports), label)
+
+    def _reported(self) -> list[str]:
+        return list(dict.fromkeys([*MATCH_KEY, *SCORES, "neutral", *self.details]))
+
 
 def rows_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in a stored batch. A small batch spares them a shuffle."""
@@ -111,7 +127,7 @@ def unseen(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:
 def accumulate(
     table: VersionedTable, parts: DataFrame, label: str, merge: Sequence[Column] | None = None
 ) -> None:
-    """Merge rows of the table's own shape into it, by adding them up unless `merge` says otherwise."""
+    """Merge rows of the table's own shape into it: by `merge`, or else by adding them up."""
     merge = merge or [F.sum(name).alias(name) for name in table.schema if name not in table.keys]
     news = materialize(parts.groupBy(*table.keys).agg(*merge))
     stored = rows_of(table.read_before(label), news, table.keys)

@@ -71,7 +71,7 @@ class ForecastAccuracy(StreamJob):
         self.results = self.table("results", {**_MATCH, "actual": "int"}, _MATCH)
         self.months = self.table("months", {**month, **counts}, month)
 
-    def prepare(self, forecasts: DataFrame, feed: DataFrame) -> DataFrame:
+    def prepare(self, feed: DataFrame, forecasts: DataFrame) -> DataFrame:
         """One stream of statements about matches, in which a result is that of no model."""
         said = valid_forecasts(forecasts).select(*FORECAST_KEY, *ISSUING_ORDER, "predicted")
         happened = reported_results(feed).select(

@@ -40,8 +40,8 @@ class LiveForm(ResultsJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         newest = last_rows(team_timeline(batch, LIVE_ORDER), ["team"], LIVE_ORDER, FORM_MATCHES)
-        news = newest.groupBy("team").agg(F.collect_list(F.struct(*LIVE_ORDER, *MEASURES)).alias("new"))
-        news = materialize(news)
+        entries = F.collect_list(F.struct(*LIVE_ORDER, *MEASURES))
+        news = materialize(newest.groupBy("team").agg(entries.alias("new")))
         stored = rows_of(self.teams.read_before(label).select("team", "recent"), news, ["team"])
 
         def still_stands(old: Column) -> Column:
@@ -57,6 +57,8 @@ class LiveForm(ResultsJob):
         }
         self.teams.add(teams.withColumns(figures), label)
 
+    apply_history = apply
+
     def read(self) -> DataFrame:
         return self.teams.read().select(*_FORM)
 
@@ -82,7 +84,8 @@ class LiveHeadToHead(ResultsJob):
 
     def read(self) -> DataFrame:
         draws = (F.col("meeting_count") - F.col("a_wins") - F.col("b_wins")).alias("draws")
-        return self.pairs.read().select(*PAIR, "meeting_count", "a_wins", draws, "b_wins", "goal_sum")
+        pairs = self.pairs.read()
+        return pairs.select(*PAIR, "meeting_count", "a_wins", draws, "b_wins", "goal_sum")
 
 
 def _match_of(entry: Column) -> Column:

@@ -264,7 +264,8 @@ class BruteForce:
         for k_percent, home_bonus in product((50, 100, 150, 200), (0, 50, 100)):
             rated = rate(self.matches, k_percent, home_bonus)
             errors = [m["error"] ** 2 for m in rated if m["formated_date"] > END_OF_2024]
-            score = {"match_count": len(errors), "mean_squared_error": fmean(errors) if errors else None}
+            mean = fmean(errors) if errors else None
+            score = {"match_count": len(errors), "mean_squared_error": mean}
             rows.append({"k_percent": k_percent, "home_bonus": home_bonus, **score})
         best = min(rows, key=lambda row: row["mean_squared_error"] or 0)
         return [{**row, "chosen": row is best} for row in rows]

@@ -51,7 +51,7 @@ def empty_tables(tmp_path_factory):
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def tables(request, spark):
-    """Each set of tables in turn. The awkward one runs with hot keys split and without broadcasts."""
+    """Each set of tables in turn. The awkward one runs with hot keys split and no broadcasts."""
     with configured(spark, TINY_LIMITS if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_tables")
 

@@ -28,11 +28,14 @@ _ARROW_TYPES = {
 }
 HUB, RIVAL = "Hub", "Rival"
 SPELLINGS = ["Évora", "E\N{COMBINING ACUTE ACCENT}vora", " évora", "ÉVORA\xa0", "Old\t Town"]
-ODD_NAMES = ["", " ", "NA", 'The "Quoted", Club', "\N{SOCCER BALL}", "\N{TROPHY}", "\N{FULLWIDTH TILDE}"]
+ODD_NAMES = ["", " ", "NA", 'The "Quoted", Club']
+ODD_NAMES += ["\N{SOCCER BALL}", "\N{TROPHY}", "\N{FULLWIDTH TILDE}"]
 OPPONENTS = [RIVAL, *SPELLINGS, *ODD_NAMES, *(f"Club {n}" for n in range(12))]
 TOURNAMENTS = ["Cup", "League", "Twice", "Zero", " cup", "LEAGUE", "Taça", "Unlisted", "", None]
-CITIES = ["Port", "Port", "Bay", "", None, ' say "hi", \\ then\nleave ', "a\r\nb\r", "#" + "long " * 900]
-BAD_DATES = [None, "", "2023-02-29", "2021-1-05", "2021-01-05 ", "2021-01-05\n", "0000-01-01", "2021"]
+LONG_NOTE = "#" + "long " * 900
+CITIES = ["Port", "Port", "Bay", "", None, ' say "hi", \\ then\nleave ', "a\r\nb\r", LONG_NOTE]
+BAD_DATES = [None, "", "2023-02-29", "2021-1-05"]
+BAD_DATES += ["2021-01-05 ", "2021-01-05\n", "0000-01-01", "2021"]
 ODD_SCORES = [None, math.nan, math.inf, -math.inf, 1e9, 999_999_999.5, -0.0, -2.5, 0.5, 1.5, 1.25]
 
 
@@ -64,7 +67,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All input tables."""
     rng = random.Random(seed)
     records = _download(rng)
-    earlier = [_corrected(rng, r) if rng.random() < 0.3 else r for r in records if rng.random() < 0.8]
+    known_then = (row for row in records if rng.random() < 0.8)
+    earlier = [_corrected(rng, row) if rng.random() < 0.3 else row for row in known_then]
     feed = _feed(rng, records)
     weights = [("Cup", 60), ("Twice", 50), ("League", 30), ("Zero", 0), ("Twice", 25), ("CUP", 40)]
     weights = [{"tournament": name, "weight": weight} for name, weight in [*weights, ("Taça", 25)]]
@@ -105,7 +109,8 @@ def _download(rng: random.Random) -> list[dict]:
         return {**rng.choice(rows), **values}
 
     odd = [changed(date=day) for day in BAD_DATES]
-    odd += [changed(**{side: score}) for side in ("home_score", "away_score") for score in ODD_SCORES]
+    for side in ("home_score", "away_score"):
+        odd += [changed(**{side: score}) for score in ODD_SCORES]
     odd += [changed(home_team=None), changed(away_team=None), changed(home_team="X", away_team="X")]
     odd += [record("2020-05-05", "B0", "B1", score, 0.0) for score in (0.0, -0.0, 0.25, 0.5)]
     odd += [dict.fromkeys(RECORD), record("2026-07-01", "Newcomer", HUB, None, None)]
@@ -181,7 +186,8 @@ def _lines(rng: random.Random, records: list[dict]) -> list[dict]:
     damage = [("Port", 'Po"rt'), ("Port", '"Port'), ("Port", '"Port" '), ("Port", "Port,x")]
     damage += [("Port,", ""), (",1,", ",1.,"), (",1,", ",+1,"), (",1,", ",1e1,"), (",1,", ", 1,")]
     damage += [(",1,", ",1\n,"), ("FALSE", "no"), ("FALSE", "FALSE,"), ("FALSE", 'FALSE,"')]
-    lines = [*map(line, records), *(good.replace(*change) for change in damage), good, "", " ", "," * 8]
+    lines = [*map(line, records), *(good.replace(*change) for change in damage)]
+    lines += [good, "", " ", "," * 8]
     header = ",".join(RECORD)
     files = {"one.csv": [header, *lines[:300]], "two.csv": [header, *lines[300:], header]}
     rows = [{"file_name": name, "line": text} for name, texts in files.items() for text in texts]

@@ -1,25 +1,40 @@
 """Running queries and SQL, and comparing their rows."""
 
+import io
 import math
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.scaling import limits
+from pitchledger.schema import Schema
 from pitchledger.sources.tables import SCHEMAS
+from tests.made_up import arrow_table
 
 # Under these limits a few hundred rows take the paths that otherwise only large tables take.
 TINY_LIMITS = {
     limits.BROADCAST_BYTES.key: "0",
+    limits.HASHED_ROWS.key: "1",
     limits.MIN_SLICE_ROWS.key: "1",
     limits.TASK_LINKS.key: "100",
     limits.LEG_MATCHES.key: "110",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "24",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+_printing = threading.Lock()
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job before its time."""
+
+
+def stop(*args, **kwargs):
+    """Put in place of a step, this ends the job there."""
+    raise Stopped
 
 
 @contextmanager
@@ -38,6 +53,18 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def frame(spark: SparkSession, rows: list[dict], schema: Schema) -> DataFrame:
+    """The rows as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with _printing, redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def rows_in(table: DataFrame) -> list[dict]:
     """The rows of a DataFrame, with instants as UTC times without a zone."""
     rows = table.toArrow().to_pylist()
@@ -48,7 +75,7 @@ def rows_in(table: DataFrame) -> list[dict]:
 
 
 def run_all(steps: Iterable[Callable], run: Callable) -> dict[Callable, Future]:
-    """Run `run(step)` for all steps side by side. Tiny Spark jobs mostly wait, so this saves time."""
+    """Run `run(step)` for all steps side by side, since tiny Spark jobs mostly wait."""
     with ThreadPoolExecutor(6) as threads:
         return {step: threads.submit(run, step) for step in steps}
 

@@ -22,6 +22,7 @@ from tests.support import assert_same_rows, run_queries, run_sql
 
 SQL_OF = {
     streams.stream_feed_upsert: streams_sql.LIVE_MATCH_TABLE,
+    streams.stream_feed_quarantine: streams_sql.QUARANTINED_MESSAGES,
     streams.stream_csv_ingest: streams_sql.INGESTED_MATCHES,
     streams.stream_team_form: streams_sql.LIVE_FORM,
     streams.stream_head_to_head: streams_sql.LIVE_HEAD_TO_HEAD,
