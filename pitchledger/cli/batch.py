@@ -12,9 +12,10 @@ from pitchledger.plans import outcomes
 from pitchledger.plans.end_to_end import STAGES, run_all_stages
 from pitchledger.plans.feature_build import build_from_csv, build_from_download
 from pitchledger.plans.lake import Lake
+from pitchledger.schema import ALIASES
 from pitchledger.sources import files
 from pitchledger.sources.csv_text import read_lines
-from pitchledger.sources.tables import read_weights
+from pitchledger.sources.tables import read_list, read_weights
 
 MERGE_RULES = {"by-outcome": merge_by_outcome, "corrections": merge_corrections}
 _CSV_HELP = "a CSV file of results, or a folder of them"
@@ -28,6 +29,10 @@ def register(commands) -> None:
     source.add_argument("--parquet", help="a typed download: row_id and the nine match columns")
     options.add_lake(parser)
     options.add_weights(parser)
+    parser.add_argument(
+        "--aliases",
+        help="alias_id, former_name and new_name; builds the features under normalized names",
+    )
     parser.add_argument(
         "--merge",
         choices=MERGE_RULES,
@@ -60,10 +65,11 @@ def build(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a download into the match table and rebuild features, training CSV and ratings."""
     lake, weights = Lake(spark, arguments.lake), read_weights(spark, arguments.weights)
     merge = MERGE_RULES[arguments.merge]
+    aliases = read_list(spark, arguments.aliases, ALIASES) if arguments.aliases else None
     if arguments.csv:
-        build_from_csv(lake, read_lines(spark, arguments.csv), weights, merge)
+        build_from_csv(lake, read_lines(spark, arguments.csv), weights, merge, aliases)
     else:
-        build_from_download(lake, spark.read.parquet(arguments.parquet), weights, merge)
+        build_from_download(lake, spark.read.parquet(arguments.parquet), weights, merge, aliases)
     print(f"{lake.read_featured().count()} featured matches in {lake.featured}")
 
 

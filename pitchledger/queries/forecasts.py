@@ -26,7 +26,8 @@ def class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision, recall, F1 and support for home wins and away wins, per model."""
     counts = metrics.outcome_counts(_settled(Inputs(spark, sf_dir)), ["model_name"])
     scores = metrics.class_scores(counts).withColumnRenamed("actual", "label")
-    return scores.select("model_name", "label", "class_name", "precision", "recall", "f1", "support")
+    figures = ("precision", "recall", "f1", "support")
+    return scores.select("model_name", "label", "class_name", *figures)
 
 
 def forecast_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -156,6 +156,12 @@ def feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inspection.quantiles_by_outcome(Inputs(spark, sf_dir).model_table())
 
 
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each feature has moved from the training years to the test years."""
+    lake = _featured_lake(Inputs(spark, sf_dir))
+    return inspection.drift(lake.read_featured(TRAINING_PERIOD), lake.read_featured(TEST_PERIOD))
+
+
 def trained_lake(inputs: Inputs, settings: Boosting, with_features: bool = False) -> Lake:
     """A lake with the saved model of these inputs and, if asked for, their featured table."""
     spark, shelf = inputs.spark, _model_shelf(inputs, settings)

@@ -6,8 +6,8 @@ ratings, and each sweep corrects the guesses from its outcome, as in the pararea
 Maday and Turinici, 2001). When a sweep changes no guess, every leg starts exactly where the one
 before ended, so the result is that of one ordered pass, to the last digit.
 
-Sweep k settles leg k at the latest. Ratings forget their past, so with many legs it takes far
-fewer sweeps than there are legs.
+Sweep k settles leg k at the latest. Ratings forget their past, so the sweeps grow much more slowly
+than the legs: a few legs only bound the size of a task, and dozens also save time.
 """
 
 import itertools
@@ -23,7 +23,6 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pitchledger.functions.elo import AFTER, BEFORE, INITIAL_RATING, POINTS_PER_DECADE, SLOPE
 from pitchledger.operators.sides import per_side
-from pitchledger.scaling.limits import shuffle_partitions
 from pitchledger.scaling.scratch import RollingTable
 from pitchledger.schema import TEAMS
 
@@ -42,6 +41,7 @@ class Legs:
     games: DataFrame
     pool: Sequence[str]
     order: Sequence[str]
+    tasks: int
 
     def play(self, starts: DataFrame | None, keep: Sequence[str]) -> DataFrame:
         """Rate every leg in order, streaming its matches and holding only its teams' ratings.
@@ -61,7 +61,7 @@ class Legs:
         schema = StructType([*rows[passed_on].schema, *added, StructField("turn", LongType())])
         # Rating is costly per row, so the tasks are fixed instead of merged by their size in bytes.
         played = (
-            rows.repartition(shuffle_partitions(rows.sparkSession), *leg)
+            rows.repartition(self.tasks, *leg)
             .sortWithinPartitions(*leg, *self.order)
             .select(*dict.fromkeys([*leg, *GAME, "start", *keep]))
             .mapInArrow(partial(_play, leg=leg, passed_on=passed_on), schema)

@@ -24,8 +24,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pitchledger.broadcastBytes", 64 * 2**20)
 # The most rows of a few columns that one task of a join holds in a hash table.
 HASHED_ROWS = Limit("spark.pitchledger.hashedRows", 1_000_000)
-# A hot key is not cut into slices smaller than this.
-MIN_SLICE_ROWS = Limit("spark.pitchledger.minSliceRows", 25_000)
+# A key with fewer rows than this is left whole, whatever its share of the table.
+HOT_KEY_ROWS = Limit("spark.pitchledger.hotKeyRows", 40_000)
 # The most links between teams that one task holds in memory.
 TASK_LINKS = Limit("spark.pitchledger.taskLinks", 1_000_000)
 # A pool of teams with twice this many matches is rated in legs of about this size.

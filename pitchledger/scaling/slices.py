@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.scaling.limits import MIN_SLICE_ROWS, shuffle_partitions
+from pitchledger.scaling.limits import HOT_KEY_ROWS, shuffle_partitions
 
 SLICE, LAST_SLICE, PERIOD = "_slice", "_last_slice", "_period"
 _CUTS = "_cuts"
@@ -20,6 +20,8 @@ _CUTS = "_cuts"
 # These two bound the sample, the table of cuts, and every table with one row per slice.
 MOST_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
+# Slices are hashed to tasks, so they must be small enough for a task to get a few by chance.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -76,17 +78,19 @@ def plan_slices(
     slice_rows: int | None = None,
     row_count: int | None = None,
 ) -> Slicing | None:
-    """Find the keys with rows for two slices or more, and where to cut them; None without any.
+    """Find the hot keys and where to cut them; None without any.
 
-    A slice gets between one and two times `slice_rows`, by default half of what an ordinary task
-    of a shuffle gets. `rows` is scanned up to twice, so it should come from a stored table.
+    A key is hot if it alone would fill an ordinary task of a shuffle or, where `slice_rows` is
+    given, two slices of that size. `rows` is scanned up to twice, so it should be stored.
     """
     spark = rows.sparkSession
     total = rows.count() if row_count is None else row_count
+    fewest_slices = 2
     if slice_rows is None:
-        slice_rows = max(MIN_SLICE_ROWS.of(spark), total // (2 * shuffle_partitions(spark)))
+        task_rows = max(HOT_KEY_ROWS.of(spark), total // shuffle_partitions(spark))
+        slice_rows, fewest_slices = task_rows // _SLICES_PER_TASK, _SLICES_PER_TASK
     slice_rows = max(slice_rows, math.ceil(total / MOST_SLICES), 1)
-    if total < 2 * slice_rows:
+    if total < fewest_slices * slice_rows:
         return None
 
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
@@ -102,7 +106,7 @@ def plan_slices(
     cuts = F.transform(
         F.sequence(F.lit(1), slices - 1), lambda cut: sample[(cut * size / slices).cast("int")]
     )
-    found = samples.where(slices >= 2).select(*keys, cuts.alias(_CUTS)).toArrow()
+    found = samples.where(slices >= fewest_slices).select(*keys, cuts.alias(_CUTS)).toArrow()
     if not found.num_rows:
         return None
     most_cuts = pc.max(pc.list_value_length(found[_CUTS])).as_py()

@@ -43,10 +43,15 @@ class Tables:
         return replay(self.spark, self.path(name), SCHEMAS[name])
 
 
+def read_list(spark: SparkSession, path: str, columns: schema.Schema) -> DataFrame:
+    """A hand-kept list, from Parquet or from a `.csv` file with a header."""
+    if path.endswith(".csv"):
+        return read_csv(spark, path, columns)
+    return schema.require_schema(spark.read.parquet(path), columns)
+
+
 def read_weights(spark: SparkSession, path: str | None) -> DataFrame:
-    """A list of tournament weights from Parquet or a `.csv` file; an empty one without a path."""
+    """The list of tournament weights; an empty one without a path."""
     if path is None:
         return schema.empty_table(spark, schema.WEIGHTS)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, schema.WEIGHTS)
-    return schema.require_schema(spark.read.parquet(path), schema.WEIGHTS)
+    return read_list(spark, path, schema.WEIGHTS)

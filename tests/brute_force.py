@@ -153,6 +153,17 @@ class BruteForce:
     def featured_matches(self):
         return pick(self.rated, *MATCH, *FEATURES)
 
+    def featured_matches_normalized(self):
+        names = f"""
+            FROM ({cleaning_sql.NORMALIZED_TEAM_NAMES})
+            JOIN ({cleaning_sql.NORMALIZED_TOURNAMENTS}) USING (row_id)
+            SELECT row_id, home_key AS home_team, away_key AS away_team,
+                tournament_name AS tournament, importance AS match_importance
+            WHERE NOT same_team"""
+        renamed = {row["row_id"]: row for row in run_sql(self.folder, names)}
+        matches = [m | renamed[m["row_id"]] for m in self.matches if m["row_id"] in renamed]
+        return pick(featured(matches), *MATCH, *FEATURES)
+
     def export_training_csv(self):
         rows = self.featured_matches()
         return [{name: None if v == "" else v for name, v in row.items()} for row in rows]

@@ -19,7 +19,7 @@ from tests.made_up import arrow_table
 TINY_LIMITS = {
     limits.BROADCAST_BYTES.key: "0",
     limits.HASHED_ROWS.key: "1",
-    limits.MIN_SLICE_ROWS.key: "1",
+    limits.HOT_KEY_ROWS.key: "1",
     limits.TASK_LINKS.key: "100",
     limits.LEG_MATCHES.key: "110",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "24",
