@@ -1,6 +1,6 @@
 """The commands that answer questions: experiments on the model, and the ready-made queries."""
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -38,10 +38,9 @@ def register(commands) -> None:
     options.add_lake(parser)
     options.add_period(parser, None, date.today())
 
-    options.add_command(commands, "queries", list_queries)
-
     parser = options.add_command(commands, "query", query)
-    parser.add_argument("name", choices=all_queries(), metavar="NAME", help="see `queries`")
+    parser.formatter_class, parser.epilog = RawDescriptionHelpFormatter, _list_of_queries()
+    parser.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
     parser.add_argument("--tables", required=True, help="the folder of the input tables")
     parser.add_argument("--output", help="a new folder for the result; without it rows are shown")
 
@@ -73,12 +72,6 @@ def explain(spark: SparkSession, arguments: Namespace) -> None:
     report.orderBy("place").show(truncate=False)
 
 
-def list_queries(spark: SparkSession, arguments: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, function in all_queries().items():
-        print(f"{name:30}{function.__doc__.splitlines()[0]}")
-
-
 def query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[arguments.name](spark, arguments.tables)
@@ -86,3 +79,8 @@ def query(spark: SparkSession, arguments: Namespace) -> None:
         result.write.parquet(arguments.output)
     else:
         result.show()
+
+
+def _list_of_queries() -> str:
+    lines = (f"  {name:30}{function.__doc__}" for name, function in all_queries().items())
+    return "\n".join(["queries:", *lines])

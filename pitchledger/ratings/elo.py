@@ -14,7 +14,7 @@ from pitchledger.operators.sides import BothSides, per_side
 from pitchledger.ratings.legs import AFTER, Legs
 from pitchledger.ratings.pools import team_pools
 from pitchledger.scaling.joins import lookup
-from pitchledger.scaling.limits import LEG_MATCHES, shuffle_partitions
+from pitchledger.scaling.limits import LEG_MATCHES, task_count
 from pitchledger.scaling.scratch import materialize
 from pitchledger.scaling.slices import LAST_SLICE, SLICE, plan_slices
 from pitchledger.schema import PLAYING_ORDER, TEAMS
@@ -32,7 +32,6 @@ LEDGER = (
     "match_importance",
 )
 SNAPSHOT = {"team": "string", "elo": "double", "match_count": "bigint", "last_date": "date"}
-_MATCHES_PER_TASK = 1_000_000
 
 
 def rate_matches(
@@ -84,7 +83,7 @@ def rate_matches(
         starts = opening.join(pools, "team").withColumn("leg", F.lit(0))
 
     spark, match_count = matches.sparkSession, matches.count()
-    tasks = max(shuffle_partitions(spark), match_count // _MATCHES_PER_TASK)
+    tasks = task_count(spark, match_count, fewest_rows=10_000, most_rows=1_000_000)
     slicing = plan_slices(games, pool, order, leg_matches or LEG_MATCHES.of(spark), match_count)
     if slicing is None:
         games = games.withColumn("leg", F.lit(0))
@@ -95,7 +94,7 @@ def rate_matches(
         if opening is not None:
             playing = per_side(cut, [*pool, "leg"], team=TEAMS).drop("side").distinct()
             guess = playing.join(opening, [*scope, "team"])
-        settled = Legs(cut, pool, order, tasks).settle(guess, most_sweeps)
+        settled = Legs(cut, pool, order, tasks).settle(guess, slicing.most_cuts, most_sweeps)
         starts = settled if starts is None else starts.unionByName(settled)
     return Legs(games, pool, order, tasks).play(starts, keep).withColumns(gap_features())
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.elo import INITIAL_RATING, SLOPE, expected_score
 from pitchledger.operators.head_to_head import meetings, summed_tallies
 from pitchledger.operators.sides import per_side
-from pitchledger.ratings.pools import team_pools
+from pitchledger.scaling.components import connected_components
 from pitchledger.scaling.joins import lookup
 from pitchledger.scaling.limits import TASK_LINKS, shuffle_partitions
 from pitchledger.scaling.scratch import RollingTable, materialize
@@ -45,9 +45,10 @@ def equilibrium_ratings(matches: DataFrame, tolerance: float = 0.1) -> DataFrame
     largest_surplus = tolerance * PULL
     count = F.col("meeting_count")
     a_points = ((count + F.col("a_wins") - F.col("b_wins")) / 2).alias("a_points")
-    pooled = lookup(meetings(matches), team_pools(matches).toDF("team_a", "pool"), ["team_a"])
-    pairs = pooled.groupBy("pool", *PAIR).agg(*summed_tallies())
-    pairs = materialize(pairs.select("pool", *PAIR, count, a_points))
+    pairs = meetings(matches).groupBy(*PAIR).agg(*summed_tallies())
+    pairs = materialize(pairs.select(*PAIR, count, a_points))
+    pools = connected_components(pairs.select(*PAIR)).toDF("team_a", "pool")
+    pairs = materialize(lookup(pairs, pools, ["team_a"]))
 
     pair_count, half_task = pairs.count(), math.ceil(TASK_LINKS.of(spark) / 2)
     bundles = max(shuffle_partitions(spark), math.ceil(pair_count / half_task))

@@ -59,7 +59,6 @@ class Legs:
 
         added = [StructField(name, DoubleType()) for name in _RATED]
         schema = StructType([*rows[passed_on].schema, *added, StructField("turn", LongType())])
-        # Rating is costly per row, so the tasks are fixed instead of merged by their size in bytes.
         played = (
             rows.repartition(self.tasks, *leg)
             .sortWithinPartitions(*leg, *self.order)
@@ -68,7 +67,9 @@ class Legs:
         )
         return played.withColumn("turn", F.col("leg") * F.lit(_TURNS_PER_LEG) + F.col("turn"))
 
-    def settle(self, starts: DataFrame | None, most_sweeps: int | None = None) -> DataFrame:
+    def settle(
+        self, starts: DataFrame | None, last_leg: int, most_sweeps: int | None = None
+    ) -> DataFrame:
         """Sweep until each team's `start` in each leg is right, or for `most_sweeps` at most.
 
         The first guess, `starts`, must be right for the first leg in which a team plays. Legs
@@ -78,7 +79,9 @@ class Legs:
         stints = self._stints(starts)
         for sweep in itertools.count(1):
             stints = table.advance(self._with_corrected_starts(stints))
-            first_moved = stints.where(F.col("start") != F.col("guess")).agg(F.min(leg)).first()[0]
+            # No start depends on the last leg, so it needs no sweep of its own.
+            moved = stints.where((F.col("start") != F.col("guess")) & (leg < last_leg))
+            first_moved = moved.agg(F.min(leg)).first()[0]
             if first_moved is None or sweep == most_sweeps:
                 return stints.select(*self.pool, "leg", "team", "start")
             open_legs = replace(self, games=self.games.where(leg >= first_moved))

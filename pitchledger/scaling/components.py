@@ -6,7 +6,7 @@ which shrinks the graph by a constant factor however long its chains are (Bögeh
 Todor, "In-database connected component analysis", 2020). The bounded rest is shrunk once more.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -29,13 +29,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     while links.count() > limit:
         merges.append(materialize(_choose_leaders(links, seed=len(merges))))
-        links = _rename(_rename(links, "node", merges[-1]), "component", merges[-1])
+        links = _rename(links, links.columns, merges[-1])
         links = links.where(F.col("node") != F.col("component")).distinct()
         links = materialize(_shrink_within_tasks(links, limit))
 
+    # The loop has left at most `limit` links.
     components = materialize(_shrink_within_tasks(links.coalesce(1), limit))
     for leaders in reversed(merges):
-        components = materialize(_rename(leaders, "component", components))
+        components = materialize(_rename(leaders, ["component"], components))
     return components
 
 
@@ -51,10 +52,14 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
 
 
-def _rename(links: DataFrame, end: str, components: DataFrame) -> DataFrame:
-    """Replace one end of each link by its component, where it has one."""
-    joined = lookup(links, components.toDF(end, "new_name"), [end])
-    return joined.withColumn(end, F.coalesce("new_name", end)).select(*links.columns)
+def _rename(links: DataFrame, ends: Sequence[str], components: DataFrame) -> DataFrame:
+    """Replace these ends of each link by their components, where they have one."""
+    # The old names stay until all joins are done, since they tell the links of a hub apart.
+    joined = links
+    for end in ends:
+        joined = lookup(joined, components.toDF(end, f"new_{end}"), [end])
+    renamed = {end: F.coalesce(f"new_{end}", end) for end in ends}
+    return joined.withColumns(renamed).select(*links.columns)
 
 
 def _shrink_within_tasks(links: DataFrame, limit: int) -> DataFrame:

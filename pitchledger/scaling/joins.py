@@ -43,8 +43,8 @@ def salted_join(
     """Join a table with few rows per key, spreading the hot keys of `rows` over several tasks.
 
     Only the table rows of hot keys are copied, once per slice. No slice is empty, so every copy
-    finds a partner and a full outer join is right as well. `spread_by` names columns that tell the
-    rows of a key apart, so that the search for hot keys need not read them all.
+    finds a partner and a full outer join is right as well. Rows that are equal in `spread_by`, by
+    default in all columns, stay together; aggregate many equal rows before joining them.
     """
     salted = rows.withColumn("_salt", F.xxhash64(*(spread_by or rows.columns)))
     slicing = plan_slices(salted, keys, ["_salt"])

@@ -3,6 +3,7 @@
 Each can be set on the session, for instance with `--conf spark.pitchledger.legMatches=5000000`.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -36,3 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Tasks for work that is costly per row, which adaptive execution would merge by bytes.
+
+    The session's number is used as long as each task gets from `fewest_rows` to `most_rows`.
+    """
+    worthwhile = min(shuffle_partitions(spark), math.ceil(rows / fewest_rows))
+    return max(worthwhile, math.ceil(rows / most_rows), 1)

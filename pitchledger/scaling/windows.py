@@ -6,12 +6,14 @@ Keys are never null, and the order columns are unique within a key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchledger.scaling.slices import PERIOD, SLICE, plan_slices
+from pitchledger.sources.reports import report_table
 
 
 class Running(NamedTuple):
@@ -127,23 +129,23 @@ def totals_before_each_day(daily: DataFrame, day: str) -> DataFrame:
     """Given one row of integer totals per day, replace each by its sum over all earlier days.
 
     Days are summed within their year. The years' totals, at most one row per calendar year, are
-    collected and enter the plan as constants, so no window spans the table.
+    collected and sent back as opening balances, so no window spans the table.
     """
-    names = [name for name in daily.columns if name != day]
-    by_year = daily.groupBy(F.year(day).alias("_year")).agg(*(F.sum(n).alias(n) for n in names))
-    years = {row["_year"]: row for row in by_year.collect()}
-    first, last = min(years, default=0), max(years, default=0)
-    in_year = _all_before([F.year(day)], day)
+    names, year = [name for name in daily.columns if name != day], F.year(day).alias("_year")
+    years = sorted(daily.groupBy(year).agg(*map(F.sum, names)).collect())
+    openings, so_far = [], [0] * len(names)
+    for this_year, *totals in years:
+        openings.append((this_year, *so_far))
+        so_far = list(map(add, so_far, totals))
+    columns = {"_year": "int", **{f"_opening_{name}": "bigint" for name in names}}
+    balances = F.broadcast(report_table(daily.sparkSession, openings, columns))
 
     def total_before(name: str) -> Column:
-        opening = [0]
-        for year in range(first, last):
-            opening.append(opening[-1] + (years[year][name] if year in years else 0))
-        at_new_year = F.from_json(F.lit(str(opening)), "array<bigint>")[F.year(day) - first]
-        return at_new_year + F.coalesce(F.sum(name).over(in_year), F.lit(0))
+        in_year = F.sum(name).over(_all_before(["_year"], day))
+        return (F.col(f"_opening_{name}") + F.coalesce(in_year, F.lit(0))).alias(name)
 
-    return daily.select(day, *(total_before(name).alias(name) for name in names))
+    return daily.select("*", year).join(balances, "_year").select(day, *map(total_before, names))
 
 
-def _all_before(keys: Sequence[Column | str], order: str) -> WindowSpec:
+def _all_before(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

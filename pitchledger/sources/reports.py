@@ -1,4 +1,4 @@
-"""Small reports, with one row per setting tried, as DataFrames."""
+"""Small tables, with one row per setting, version or year, as DataFrames."""
 
 from collections.abc import Sequence
 

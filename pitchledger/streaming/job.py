@@ -35,8 +35,10 @@ class StreamJob(ABC):
         return stream
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        """What to keep of a batch before it is stored for `apply`. Unlike `prepare`, it is free to
-        group and de-duplicate without building up state."""
+        """What to keep of a batch before it is stored for `apply`.
+
+        Unlike `prepare`, this can group and de-duplicate without building up state.
+        """
         return batch
 
     @abstractmethod
