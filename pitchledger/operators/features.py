@@ -1,6 +1,8 @@
 """The featured table: each match with both teams' form, record and ratings before it was played."""
 
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pitchledger.operators.sides import per_match, team_timeline
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.scaling.joins import join_one_to_one, prefilter
 from pitchledger.scaling.parallel import in_parallel
+from pitchledger.scaling.scratch import materialize
 from pitchledger.scaling.windows import last_rows, latest_per_key
 from pitchledger.schema import FEATURED, MATCH, PAIR, PLAYING_ORDER, RATING_FEATURES, SIDES
 
@@ -37,7 +40,7 @@ class History:
     tallies: DataFrame
 
     @classmethod
-    def of(cls, rated: DataFrame, earlier: "History | None" = None) -> "History":
+    def of(cls, rated: DataFrame, earlier: Self | None = None) -> Self:
         """The history after matches that carry their ratings, as `with_features` returns them."""
         recent = team_timeline(rated, elo=AFTER).drop("side")
         tallies = meetings(rated, "formated_date")
@@ -50,13 +53,18 @@ class History:
             tallies.groupBy(*PAIR).agg(last_meeting, *summed_tallies()),
         )
 
-    def needed_for(self, matches: DataFrame) -> "History":
+    def needed_for(self, matches: DataFrame) -> Self:
         """Leave out teams and pairs that do not play in a small batch of matches."""
-        return History(
+        return type(self)(
             prefilter(self.recent, team_timeline(matches).select("team")),
             prefilter(self.tallies, meetings(matches).select(*PAIR)),
         )
 
+    def stored(self) -> Self:
+        """The same history, computed once for the several passes that features make over it."""
+        steps = (partial(materialize, part) for part in (self.recent, self.tallies))
+        return type(self)(*in_parallel(self.recent.sparkSession, *steps))
+
     def ratings(self) -> DataFrame:
         """Each `team` with its latest `elo`."""
         return latest_per_key(self.recent, ["team"], PLAYING_ORDER).select("team", "elo")

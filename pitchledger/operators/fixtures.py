@@ -5,6 +5,7 @@ latest state before their day. They add nothing to that state, so no fixture aff
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class Standings:
     defaults: FormDefaults
 
     @classmethod
-    def of(cls, ledger: DataFrame) -> "Standings":
+    def of(cls, ledger: DataFrame) -> Self:
         """Compute the standings once, for any number of lookups, from a stored `rating_ledger`."""
 
         def teams() -> DataFrame:

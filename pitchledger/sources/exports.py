@@ -10,7 +10,6 @@ _CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -36,13 +35,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` by CSV files with headers. Null and empty text look alike."""
-    rows.write.options(**_CSV_FORMAT, emptyValue="").mode("overwrite").csv(path)
+    rows.write.options(**_CSV_FORMAT).csv(path, mode="overwrite", emptyValue="", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read CSV files with headers, failing on a record or header that does not fit the schema."""
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, line_end: str | None = "\n"
+) -> DataFrame:
+    """Read CSV files with headers, failing on a record or header that does not fit the schema.
+
+    Without a `line_end` it is detected, but line breaks within values may then be altered.
+    """
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    return spark.read.schema(ddl(schema)).options(**_CSV_FORMAT, **strict).csv(path)
+    return spark.read.options(**_CSV_FORMAT, **strict).csv(path, ddl(schema), lineSep=line_end)
 
 
 def write_json(rows: DataFrame, path: str) -> None:

@@ -46,7 +46,7 @@ class Tables:
 def read_list(spark: SparkSession, path: str, columns: schema.Schema) -> DataFrame:
     """A hand-kept list, from Parquet or from a `.csv` file with a header."""
     if path.endswith(".csv"):
-        return read_csv(spark, path, columns)
+        return read_csv(spark, path, columns, line_end=None)
     return schema.require_schema(spark.read.parquet(path), columns)
 
 

@@ -1,13 +1,16 @@
 """Ratings and features on matches small enough to check by hand, and laws that they must obey."""
 
 import random
+from statistics import fmean
 
 import pytest
 
 from pitchledger.operators.cleaning import played_matches
 from pitchledger.operators.features import featured_table
 from pitchledger.operators.importance import with_importance
+from pitchledger.operators.sequence import with_rising_id
 from pitchledger.ratings.elo import rate_matches
+from pitchledger.ratings.reports import approximate_ratings
 from pitchledger.scaling.scratch import materialize
 from pitchledger.schema import DOWNLOAD, FEATURES, RATING_FEATURES, WEIGHTS
 from tests import brute_force
@@ -59,6 +62,13 @@ def test_a_worked_example(spark):
     ]
 
 
+def test_ids_rise_even_if_row_ids_span_all_of_bigint(spark):
+    places = [(2**63 - 1, "2020-01-01"), (-(2**63), "2020-01-02"), (0, "2020-01-02")]
+    rows = [{**record(day, "A", f"B{n}", 1, 0), "row_id": n} for n, day in places]
+    with_ids = with_rising_id(played_matches(frame(spark, rows, DOWNLOAD)))
+    assert [row["inc_id"] for row in brute_force.in_playing_order(rows_in(with_ids))] == [1, 2, 3]
+
+
 def test_no_feature_depends_on_the_match_itself_or_on_later_ones(spark):
     records, day = league(120, teams=5), "1908-05-01"
     # Swapping the scores changes who won but not the overall averages, which first matches use.
@@ -82,3 +92,17 @@ def test_a_pool_cut_into_legs_is_rated_to_the_last_digit(spark, leg_matches):
     names = ("row_id", *RATING_FEATURES, "home_elo_after", "away_elo_after")
     assert len({row["leg"] for row in rated}) >= 800 // leg_matches
     assert_same_rows(pick(rated, *names), pick(in_one_pass, *names))
+
+
+def test_each_sweep_brings_approximate_ratings_closer(spark):
+    matches = stored_matches(spark, league(1000, teams=30))
+    in_one_pass = brute_force.rate(brute_force.in_playing_order(rows_in(matches)))
+    exact = {row["row_id"]: row["home_elo"] for row in in_one_pass}
+    mean_errors = []
+    for sweeps in (1, 4):
+        rows = rows_in(approximate_ratings(matches, sweeps, leg_matches=50))
+        errors = [abs(row["home_elo"] - exact[row["row_id"]]) for row in rows]
+        assert len(rows) == len(exact)
+        assert not any(error for row, error in zip(rows, errors) if row["exact"])
+        mean_errors.append(fmean(errors))
+    assert 0 < mean_errors[1] < min(0.5, mean_errors[0] / 10)
