@@ -1,6 +1,7 @@
 """Match results to features, ratings and outcome predictions, on Spark."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -31,6 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pitchledger").setLevel(logging.INFO)
     spark = open_session(arguments.master, dict(arguments.conf), arguments.session_defaults)
     try:
         arguments.run(spark, arguments)

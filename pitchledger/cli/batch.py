@@ -1,6 +1,6 @@
 """The commands of the main chain: build, train, evaluate, predict, and all four in one run."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -10,7 +10,7 @@ from pitchledger.models.splits import TEST_PERIOD, TRAINING_PERIOD, Period
 from pitchledger.operators.merge import merge_by_outcome, merge_corrections
 from pitchledger.plans import outcomes
 from pitchledger.plans.end_to_end import STAGES, run_all_stages
-from pitchledger.plans.feature_build import build_from_csv, build_from_download
+from pitchledger.plans.feature_build import BuildOptions, build_from_csv, build_from_download
 from pitchledger.plans.lake import Lake
 from pitchledger.schema import ALIASES
 from pitchledger.sources import files
@@ -28,17 +28,7 @@ def register(commands) -> None:
     source.add_argument("--csv", help=_CSV_HELP)
     source.add_argument("--parquet", help="a typed download: row_id and the nine match columns")
     options.add_lake(parser)
-    options.add_weights(parser)
-    parser.add_argument(
-        "--aliases",
-        help="alias_id, former_name and new_name; builds the features under normalized names",
-    )
-    parser.add_argument(
-        "--merge",
-        choices=MERGE_RULES,
-        default="by-outcome",
-        help="whether a corrected outcome adds a row (the default) or replaces the old one",
-    )
+    _add_build_options(parser)
 
     parser = options.add_command(commands, "train", train)
     options.add_lake(parser)
@@ -54,7 +44,7 @@ def register(commands) -> None:
     parser = options.add_command(commands, "run", run)
     parser.add_argument("--csv", required=True, help=_CSV_HELP)
     options.add_lake(parser)
-    options.add_weights(parser)
+    _add_build_options(parser)
     options.add_period(parser, TRAINING_PERIOD.start, TEST_PERIOD.end)
     options.add_day(parser, "--test-from", "the first day not to train on", TEST_PERIOD.start)
     parser.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="the last stage")
@@ -64,12 +54,11 @@ def register(commands) -> None:
 def build(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a download into the match table and rebuild features, training CSV and ratings."""
     lake, weights = Lake(spark, arguments.lake), read_weights(spark, arguments.weights)
-    merge = MERGE_RULES[arguments.merge]
-    aliases = read_list(spark, arguments.aliases, ALIASES) if arguments.aliases else None
+    choices = _build_options_of(spark, arguments)
     if arguments.csv:
-        build_from_csv(lake, read_lines(spark, arguments.csv), weights, merge, aliases)
+        build_from_csv(lake, read_lines(spark, arguments.csv), weights, choices)
     else:
-        build_from_download(lake, spark.read.parquet(arguments.parquet), weights, merge, aliases)
+        build_from_download(lake, spark.read.parquet(arguments.parquet), weights, choices)
     print(f"{lake.read_featured().count()} featured matches in {lake.featured}")
 
 
@@ -103,11 +92,38 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
         training,
         test,
         options.boosting_of(arguments),
+        _build_options_of(spark, arguments),
         arguments.stop_after,
     )
     print(f"finished: {', '.join(done)}" if done else "nothing left to do")
 
 
+def _add_build_options(parser: ArgumentParser) -> None:
+    options.add_weights(parser)
+    parser.add_argument(
+        "--aliases",
+        help="alias_id, former_name and new_name; builds the features under normalized names",
+    )
+    parser.add_argument(
+        "--merge",
+        choices=MERGE_RULES,
+        default="by-outcome",
+        help="whether a corrected outcome adds a row (the default) or replaces the old one",
+    )
+    parser.add_argument(
+        "--rating-sweeps",
+        type=int,
+        help="accept close ratings for very large pools after this many sweeps (default: exact)",
+    )
+
+
+def _build_options_of(spark: SparkSession, arguments: Namespace) -> BuildOptions:
+    aliases = read_list(spark, arguments.aliases, ALIASES) if arguments.aliases else None
+    return BuildOptions(MERGE_RULES[arguments.merge], aliases, arguments.rating_sweeps)
+
+
 def _run_name(spark: SparkSession, arguments: Namespace, *periods: Period) -> str:
-    inputs = filter(None, (arguments.csv, arguments.weights))
-    return files.fingerprint(spark, inputs, periods, options.boosting_of(arguments))
+    """A name that changes with any input file or option that the outputs depend on."""
+    inputs = filter(None, (arguments.csv, arguments.weights, arguments.aliases))
+    choices = (arguments.merge, arguments.rating_sweeps, options.boosting_of(arguments))
+    return files.fingerprint(spark, inputs, periods, choices)

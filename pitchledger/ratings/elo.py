@@ -58,13 +58,15 @@ def rate_matches(
         step: how far one match can move a rating; `match_importance` by default.
         home_bonus: points by which the home team is expected to play above its rating.
         leg_matches: the size of a leg, in place of the session's limit.
-        most_sweeps: stop correcting the legs early. Ratings with `leg` above 0 are then close
-            instead of exact.
+        most_sweeps: stop correcting the legs early. Ratings with a higher `leg` than this are
+            then close instead of exact.
 
     Returns:
         One row per match: `keep`, `home_elo` and `away_elo` before it, `elo_diff`, `expected_prob`
         and its unrounded `expected`, `home_elo_after`, `away_elo_after`, `leg` and `turn`.
     """
+    if most_sweeps is not None and most_sweeps < 1:
+        raise ValueError("at least one sweep is needed")
     pools = team_pools(matches) if pools is None else pools
     # Two pools whose numbers collide are just rated in the same task.
     pools = pools.select("team", F.xxhash64("pool").alias("pool"))
@@ -77,31 +79,26 @@ def rate_matches(
     )
     games = lookup(games, pools.withColumnRenamed("team", "home_team"), ["home_team"])
 
-    starts = None
-    if opening is not None:
-        opening = opening.select(*scope, "team", F.col("elo").alias("start"))
-        starts = opening.join(pools, "team").withColumn("leg", F.lit(0))
-
     spark, match_count = matches.sparkSession, matches.count()
     tasks = task_count(spark, match_count, fewest_rows=10_000, most_rows=1_000_000)
     slicing = plan_slices(games, pool, order, leg_matches or LEG_MATCHES.of(spark), match_count)
     if slicing is None:
         games = games.withColumn("leg", F.lit(0))
+        starts = _opening_per_leg(games, scope, opening)
     else:
         games = slicing.with_last_slice(slicing.assign(games)).withColumnRenamed(SLICE, "leg")
-        games = materialize(games)
-        cut, guess = games.where(F.col(LAST_SLICE) > 0), None
+        games, is_cut = materialize(games), F.col(LAST_SLICE) > 0
+        cut = Legs(games.where(is_cut), pool, order, tasks)
+        first_guess = _opening_per_leg(cut.games, scope, opening)
+        starts = cut.settle(first_guess, slicing.most_cuts, most_sweeps)
         if opening is not None:
-            playing = per_side(cut, [*pool, "leg"], team=TEAMS).drop("side").distinct()
-            guess = playing.join(opening, [*scope, "team"])
-        settled = Legs(cut, pool, order, tasks).settle(guess, slicing.most_cuts, most_sweeps)
-        starts = settled if starts is None else starts.unionByName(settled)
+            starts = starts.unionByName(_opening_per_leg(games.where(~is_cut), scope, opening))
     return Legs(games, pool, order, tasks).play(starts, keep).withColumns(gap_features())
 
 
-def rating_ledger(matches: DataFrame) -> DataFrame:
+def rating_ledger(matches: DataFrame, most_sweeps: int | None = None) -> DataFrame:
     """Every result with the ratings around it: the source of snapshots and of fixture features."""
-    return rate_matches(matches, LEDGER).drop("leg", "expected")
+    return rate_matches(matches, LEDGER, most_sweeps=most_sweeps).drop("leg", "expected")
 
 
 def rating_history(rated: DataFrame, keep: Sequence[str] = (), **more: BothSides) -> DataFrame:
@@ -131,3 +128,14 @@ def updated_ratings(opening: DataFrame, rated: DataFrame) -> DataFrame:
         F.sum("match_count").alias("match_count"),
         F.max("last_date").alias("last_date"),
     )
+
+
+def _opening_per_leg(
+    games: DataFrame, scope: Sequence[str], opening: DataFrame | None
+) -> DataFrame | None:
+    """Give each leg the opening ratings of its own teams only, however many its pool has."""
+    if opening is None:
+        return None
+    playing = per_side(games, [*scope, "pool", "leg"], team=TEAMS).drop("side").distinct()
+    ratings = opening.select(*scope, "team", F.col("elo").alias("start"))
+    return playing.join(ratings, [*scope, "team"])

@@ -11,6 +11,7 @@ than the legs: a few legs only bound the size of a task, and dozens also save ti
 """
 
 import itertools
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -32,6 +33,7 @@ _RATED = (*BEFORE, "expected", *AFTER)
 _TURNS_PER_LEG = 2**44
 # Ten to a higher power would overflow a double.
 _MOST_DECADES = 308.0
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,7 @@ class Legs:
             first_moved = moved.agg(F.min(leg)).first()[0]
             if first_moved is None or sweep == most_sweeps:
                 return stints.select(*self.pool, "leg", "team", "start")
+            _log.info("sweep %d leaves legs %d to %d open", sweep, first_moved, last_leg)
             open_legs = replace(self, games=self.games.where(leg >= first_moved))
             replayed = open_legs._stints(stints.where(leg >= first_moved))
             stints = stints.where(leg < first_moved).drop("start").unionByName(replayed)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.scaling.limits import BROADCAST_BYTES, HASHED_ROWS, shuffle_partitions
+from pitchledger.scaling.limits import BROADCAST_BYTES
 from pitchledger.scaling.slices import LAST_SLICE, SLICE, plan_slices
 
 _ROW_OVERHEAD_BYTES, _FIELD_BYTES = 32, 8
@@ -57,15 +57,13 @@ def salted_join(
 
 
 def join_one_to_one(rows: DataFrame, parts: Sequence[DataFrame], key: str) -> DataFrame:
-    """Widen stored rows by narrow `parts`, each of which has one row per value of a unique `key`.
+    """Widen rows by narrow `parts`, each of which has one row per value of a unique `key`.
 
-    All sides grow alike, so none is broadcast and one partitioning serves every join. Where a
-    task's share of a part fits in memory it is hashed, which spares sorting the wide rows.
+    All sides grow alike, so none is broadcast. One partitioning and one sort of the wide rows serve
+    every join, and unlike a hash table a sort can spill.
     """
-    spark = rows.sparkSession
-    fits_task = rows.count() <= HASHED_ROWS.of(spark) * shuffle_partitions(spark)
     for part in parts:
-        rows = rows.join(part.hint("shuffle_hash" if fits_task else "merge"), key)
+        rows = rows.join(part.hint("merge"), key)
     return rows
 
 

@@ -23,8 +23,6 @@ class Limit:
 
 # The largest lookup table, measured in memory, that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.pitchledger.broadcastBytes", 64 * 2**20)
-# The most rows of a few columns that one task of a join holds in a hash table.
-HASHED_ROWS = Limit("spark.pitchledger.hashedRows", 1_000_000)
 # A key with fewer rows than this is left whole, whatever its share of the table.
 HOT_KEY_ROWS = Limit("spark.pitchledger.hotKeyRows", 40_000)
 # The most links between teams that one task holds in memory.
@@ -43,6 +41,7 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
     """Tasks for work that is costly per row, which adaptive execution would merge by bytes.
 
     The session's number is used as long as each task gets from `fewest_rows` to `most_rows`.
+    There are never fewer than two, so a small table takes the same plan as a large one.
     """
     worthwhile = min(shuffle_partitions(spark), math.ceil(rows / fewest_rows))
-    return max(worthwhile, math.ceil(rows / most_rows), 1)
+    return max(worthwhile, math.ceil(rows / most_rows), 2)

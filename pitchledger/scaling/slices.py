@@ -4,6 +4,7 @@ As in Spark's own range partitioning, a sample of bounded size only chooses wher
 lands in exactly one slice, and keys that are not hot stay whole, in slice 0.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ MOST_SLICES = 20_000
 SAMPLES_PER_SLICE = 32
 # Slices are hashed to tasks, so they must be small enough for a task to get a few by chance.
 _SLICES_PER_TASK = 4
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -110,4 +112,5 @@ def plan_slices(
     if not found.num_rows:
         return None
     most_cuts = pc.max(pc.list_value_length(found[_CUTS])).as_py()
+    _log.info("cutting %d hot values of %s into up to %d slices", len(found), keys, most_cuts + 1)
     return Slicing(keys, order, spark.createDataFrame(found), most_cuts)

@@ -7,6 +7,7 @@ import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -36,11 +37,7 @@ def write_marker(spark: SparkSession, path: str) -> None:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], *settings: object) -> str:
-    """A short digest of the paths' names, sizes and times of change, and of some settings."""
-    digest = hashlib.sha256(repr(settings).encode())
-    for path in paths:
-        system, location = locate(spark, path)
-        status, content = system.getFileStatus(location), system.getContentSummary(location)
-        facts = (status.getModificationTime(), content.getFileCount(), content.getLength())
-        digest.update(repr((status.getPath().toString(), facts)).encode())
-    return digest.hexdigest()[:16]
+    """A short digest of the name, size and time of change of every file, and of some settings."""
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    of_files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha256(repr((of_files, settings)).encode()).hexdigest()[:16]

@@ -5,6 +5,7 @@ if it was stored before, and every read of state sees the table as that batch fi
 repeated batch completes what is missing and changes nothing else.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -20,6 +21,8 @@ from pitchledger.schema import MATCH_KEY, SENDING_ORDER, Schema
 from pitchledger.sources import files
 from pitchledger.sources.versioned import VersionedTable
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together in `folder`, so that they stay in step."""
@@ -78,6 +81,7 @@ class StreamJob(ABC):
             batch = self.reduce(batch)
             batch.write.parquet(path)
             self.apply(self.spark.read.schema(batch.schema).parquet(path), f"batch-{batch_id}")
+        _log.info("%s: stored batch %d in %s", type(self).__name__, batch_id, self.folder)
 
 
 class ResultsJob(StreamJob):

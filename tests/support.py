@@ -18,7 +18,6 @@ from tests.made_up import arrow_table
 # Under these limits a few hundred rows take the paths that otherwise only large tables take.
 TINY_LIMITS = {
     limits.BROADCAST_BYTES.key: "0",
-    limits.HASHED_ROWS.key: "1",
     limits.HOT_KEY_ROWS.key: "1",
     limits.TASK_LINKS.key: "100",
     limits.LEG_MATCHES.key: "110",

@@ -43,6 +43,7 @@ def test_a_quotient_over_nothing_is_null(spark):
 
 def test_only_real_days_in_iso_form_are_valid(spark):
     good = ["2024-02-29", "1582-10-10", "0001-01-01", "9999-12-31"]
+    # These dates are corrupted on purpose, for this test.
     bad = [*BAD_DATES, "1900-02-29", "+021-01-05", "2021-01-05T00", "05/01/2021", "２０２１-01-05"]
     found = evaluated(spark, "string", good + bad, lambda _: records.has_valid_date())
     assert found == [True] * len(good) + [False] * len(bad)

@@ -89,12 +89,10 @@ def test_a_lookup_table_is_broadcast_only_if_it_measures_small_enough(spark):
         assert not joins.fits_broadcast(table)
 
 
-@pytest.mark.parametrize("limit, join", [("1000000", "ShuffledHashJoin"), ("10", "SortMergeJoin")])
-def test_one_to_one_joins_hash_only_what_fits_a_task(spark, skewed, limit, join):
-    with configured(spark, {limits.HASHED_ROWS.key: limit}):
-        joined = joins.join_one_to_one(skewed, [skewed.selectExpr("id", "-id AS minus")], "id")
-        assert join in plan_of(joined)
-        assert joined.where("minus = -id").count() == ROWS
+def test_one_to_one_joins_hold_no_side_in_memory(skewed):
+    joined = joins.join_one_to_one(skewed, [skewed.selectExpr("id", "-id AS minus")], "id")
+    assert "HashJoin" not in plan_of(joined)
+    assert joined.where("minus = -id").count() == ROWS
 
 
 @pytest.mark.parametrize("task_links", ["1000000", "60"])
