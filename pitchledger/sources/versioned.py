@@ -8,7 +8,6 @@ appends write only the batch; reading lays them over the last full copy. One wri
 import re
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +17,10 @@ from pitchledger.scaling.windows import latest_per_key
 from pitchledger.schema import Schema, ddl, empty_table, require_schema
 from pitchledger.sources import files
 
-FULL, CHANGES = "full", "changes"
-_HELD_BY = ("first_version", "last_version")
+# What a version's folder holds: every row, one batch, or all batches since the last full copy.
+FULL, CHANGES, COMBINED = "full", "changes", "combined"
+# Changes to more than this share of the rows are cheaper to read as a new full copy.
+_REWRITE_SHARE = 0.25
 
 
 class Version(NamedTuple):
@@ -38,8 +39,8 @@ class Version(NamedTuple):
 class VersionedTable:
     """A table with a declared schema and, for upserts, non-null key columns.
 
-    After `compact_after` batches of changes the next one is stored as a full copy, which keeps
-    reading cheap however long a stream runs.
+    More than `compact_after` folders of changes are combined into one, which keeps reading cheap
+    however long a stream runs. The full copy is only written again once much of it has changed.
     """
 
     def __init__(
@@ -87,14 +88,9 @@ class VersionedTable:
         return self._state(versions[:stop])
 
     def written_by(self, label: str) -> DataFrame:
-        """What the batch with this label wrote: its own rows, or a full copy that includes them."""
+        """The rows of the batch with this label, and any other current rows stored with them."""
         return self._scan(next(v for v in reversed(self.versions()) if v.label == label))
 
-    def rows_in_full_copy(self) -> int:
-        """How many rows the last full copy has, which Parquet knows without reading them."""
-        versions = _since_full_copy(self.versions())
-        return self._scan(versions[0]).count() if versions else 0
-
     def read_all_versions(self) -> DataFrame:
         """Every stored row once, with the `first_version` and `last_version` that hold it.
 
@@ -102,10 +98,21 @@ class VersionedTable:
         """
         versions = self.versions()
         if not versions:
-            return empty_table(self.spark, {**self.schema, **dict.fromkeys(_HELD_BY, "int")})
-        starts = [version.number for version in versions if version.kind == FULL]
-        stretches = (versions[start:stop] for start, stop in pairwise([*starts, len(versions)]))
-        return reduce(DataFrame.unionByName, map(self._with_lifetimes, stretches))
+            raise LookupError(f"{self.path} has no versions")
+        last_use = {part: v.number for v in versions for part in _parts(versions[: v.number + 1])}
+        held = (self._numbered(p).withColumn("last_version", F.lit(n)) for p, n in last_use.items())
+        rows = reduce(DataFrame.unionByName, held)
+        if not self.keys:
+            return rows
+        # A key has at most one row per version, which bounds this window.
+        of_key = Window.partitionBy(*self.keys).orderBy("first_version")
+        before_next = F.lead("first_version").over(of_key) - 1
+        return rows.withColumn("last_version", F.least("last_version", before_next))
+
+    def is_worth_rewriting(self, changes: DataFrame) -> bool:
+        """Whether these stored changes are many, compared with the last full copy."""
+        parts = _parts(self.versions())
+        return not parts or changes.count() > _REWRITE_SHARE * self._scan(parts[0]).count()
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Store `rows` in place of everything before, unless the last batch had this label."""
@@ -120,9 +127,13 @@ class VersionedTable:
         versions = self.versions()
         if any(version.label == label for version in versions):
             return
-        kind = CHANGES if versions else FULL
-        if len(_since_full_copy(versions)) > self.compact_after:
-            rows, kind = self._overlay(self._state(versions), rows.select(*self.schema)), FULL
+        rows, batches = require_schema(rows, self.schema), _parts(versions)[1:]
+        if len(batches) < self.compact_after:
+            kind = CHANGES if versions else FULL
+        elif self.is_worth_rewriting(self._scan(*batches)):
+            rows, kind = self._overlay(self._state(versions), rows), FULL
+        else:
+            rows, kind = self._overlay(self._changes(batches), rows), COMBINED
         self._store(rows, Version(len(versions), kind, label))
 
     def _store(self, rows: DataFrame, version: Version) -> None:
@@ -135,34 +146,24 @@ class VersionedTable:
     def _state(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             return empty_table(self.spark, self.schema)
-        full_copy, *batches = _since_full_copy(versions)
-        if not self.keys or not batches:
-            return self._scan(full_copy, *batches)
-        return self._overlay(self._scan(full_copy), self._latest_changes(batches))
+        full_copy, *batches = _parts(versions)
+        stored = self._scan(full_copy)
+        return self._overlay(stored, self._changes(batches)) if batches else stored
 
-    def _latest_changes(self, batches: Sequence[Version]) -> DataFrame:
-        if len(batches) == 1:
+    def _changes(self, batches: Sequence[Version]) -> DataFrame:
+        if len(batches) == 1 or not self.keys:
             return self._scan(*batches)
-        return latest_per_key(self._numbered(batches), self.keys, ["_version"]).drop("_version")
-
-    def _with_lifetimes(self, stretch: Sequence[Version]) -> DataFrame:
-        """The rows of a full copy and its changes. A key has at most one row in each of these."""
-        last = F.lit(stretch[-1].number)
-        if self.keys and len(stretch) > 1:
-            of_key = Window.partitionBy(*self.keys).orderBy("_version")
-            last = F.coalesce(F.lead("_version").over(of_key) - 1, last)
-        held_by = dict(zip(_HELD_BY, (F.col("_version"), last)))
-        return self._numbered(stretch).withColumns(held_by).drop("_version")
-
-    def _numbered(self, versions: Sequence[Version]) -> DataFrame:
-        numbered = (self._scan(v).withColumn("_version", F.lit(v.number)) for v in versions)
-        return reduce(DataFrame.unionByName, numbered)
+        changes = reduce(DataFrame.unionByName, map(self._numbered, batches))
+        return latest_per_key(changes, self.keys, ["first_version"]).drop("first_version")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if self.keys:
             stored = stored.join(changes.select(*self.keys), self.keys, "left_anti")
         return stored.unionByName(changes).select(*self.schema)
 
+    def _numbered(self, version: Version) -> DataFrame:
+        return self._scan(version).withColumn("first_version", F.lit(version.number))
+
     def _scan(self, *versions: Version) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(*map(self._folder, versions))
 
@@ -170,6 +171,13 @@ class VersionedTable:
         return f"{self.path}/{version.name}"
 
 
-def _since_full_copy(versions: Sequence[Version]) -> Sequence[Version]:
-    start = max((version.number for version in versions if version.kind == FULL), default=0)
-    return versions[start:]
+def _parts(versions: Sequence[Version]) -> list[Version]:
+    """The versions whose folders make up the last one: a full copy, then changes in order."""
+    parts = []
+    for version in versions:
+        if version.kind == FULL:
+            parts = []
+        elif version.kind == COMBINED:
+            parts = parts[:1]
+        parts.append(version)
+    return parts
