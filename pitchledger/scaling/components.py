@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are names.
+"""Connected components of a graph whose nodes are names or numbers.
 
 Each task first shrinks the links it reads to one link per node, without a shuffle. While more links
 remain than a task may hold, every node merges into the neighbour with the lowest random priority,
@@ -20,7 +20,7 @@ from pitchledger.scaling.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given two columns of linked names, return each `node` with its `component`.
+    """Given two columns of linked nodes, return each `node` with its `component`.
 
     A component is named after one of its nodes; which one is not fixed. The result is stored.
     """
@@ -63,10 +63,12 @@ def _rename(links: DataFrame, ends: Sequence[str], components: DataFrame) -> Dat
 
 
 def _shrink_within_tasks(links: DataFrame, limit: int) -> DataFrame:
-    return links.mapInArrow(partial(_shrink, limit=limit), "node string, component string")
+    kind = links.dtypes[0][1]
+    return links.mapInArrow(partial(shrink_links, limit=limit), f"node {kind}, component {kind}")
 
 
-def _shrink(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def shrink_links(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task, replace every `limit` links by one per node, with the same components."""
     held, held_links = [], 0
     for batch in batches:
         if held and held_links + batch.num_rows > limit:

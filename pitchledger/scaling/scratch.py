@@ -24,7 +24,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the session names, made ready for `DataFrame.checkpoint` as well.
 
-    Only a local session that names none gets a temporary folder.
+    Only a local session that names none gets a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     with _lock:
@@ -32,10 +32,17 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not named and context.master.split("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="pitchledger-"))
+            context.setCheckpointDir(named or _local_folder(spark))
         return named or context.getCheckpointDir()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    own_folder = tempfile.mkdtemp(prefix="pitchledger-")
+    system, location = files.locate(spark, f"file:{own_folder}")
+    system.deleteOnExit(location)
+    return location.toString()
+
+
 def application_folder(spark: SparkSession) -> str:
     """The folder that holds everything temporary of this application."""
     shared = checkpoint_folder(spark)
@@ -60,9 +67,9 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and return them as read from a temporary table."""
-    return RollingTable().advance(rows)
+    return RollingTable().advance(rows, compression)
 
 
 class RollingTable:
@@ -71,11 +78,11 @@ class RollingTable:
     def __init__(self) -> None:
         self._own_folder: str | None = None
 
-    def advance(self, rows: DataFrame) -> DataFrame:
+    def advance(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Store the next step, which may be computed from the last, and then remove the last."""
         spark = rows.sparkSession
         folder = scratch_folder(spark, "table")
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
         if self._own_folder:
             system, location = files.locate(spark, self._own_folder)
             system.delete(location, True)
