@@ -158,10 +158,10 @@ def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     def among(wanted: bytes) -> np.ndarray:
         return np.frombuffer(raw.translate(bytes(n in wanted for n in range(256))), bool)
 
-    leads_word = among(_WORD_STARTS)[1:]
-    line_feed = leads_word & (data[:-1] == ord("\n"))
     cut = np.zeros(len(data) + 1, bool)
-    cut[: len(leads_word)] = line_feed | leads_word & (data[:-1] == SPACE)
-    cut[1 : len(data)] |= line_feed | among(_ALPHANUMERIC)[:-1] & among(_STOPS)[1:]
     cut[text_offsets] = True
+    leads_word = (among(_WORD_STARTS) & ~cut[:-1])[1:]
+    line_feed = leads_word & (data[:-1] == ord("\n"))
+    cut[: len(leads_word)] |= line_feed | leads_word & (data[:-1] == SPACE)
+    cut[1 : len(data)] |= line_feed | among(_ALPHANUMERIC)[:-1] & among(_STOPS)[1:]
     return np.flatnonzero(cut)
