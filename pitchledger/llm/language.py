@@ -3,7 +3,7 @@
 A text is a unit vector of TF-IDF weights over its hashed character 1-, 2- and 3-grams. One centroid
 would blur the registers, scripts and lengths of a language, so each language's vectors are clustered
 by spherical k-means. A text takes the language of the centroid with the highest cosine, and is
-rejected if it lies further from it than that centroid's own training texts do.
+rejected if it lies further from it than that language's training texts lie from theirs.
 """
 
 from dataclasses import dataclass, replace
@@ -33,8 +33,8 @@ class LanguageSettings:
     """How the model is fitted.
 
     The `centroids` of a language are clustered from at most `per_language` of its texts. Document
-    frequencies and radii come from all labelled texts: a centroid's radius is the cosine distance
-    that holds `coverage` of the texts it attracts, plus `slack`.
+    frequencies and radii come from all labelled texts: a language's radius is the cosine distance
+    within which each of its centroids has `coverage` of the texts it attracts, plus `slack`.
     """
 
     centroids: int = 4
@@ -122,11 +122,13 @@ class LanguageModel:
 
         best = {self.languages[n]: n for n in np.argsort(own, kind="stable")}
         kept = sorted({*best.values(), *np.flatnonzero(2 * own > everything)})
+        # A centroid of few texts lies closer to them than to new ones, so the widest one counts.
+        widest = {self.languages[n]: radii[n] for n in sorted(kept, key=radii.take)}
         return replace(
             self,
             centroids=np.ascontiguousarray(self.centroids[:, kept]),
             languages=[self.languages[n] for n in kept],
-            radii=(radii[kept] + settings.slack).tolist(),
+            radii=[float(widest[self.languages[n]]) + settings.slack for n in kept],
         )
 
 
