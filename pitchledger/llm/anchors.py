@@ -7,10 +7,10 @@ so every fingerprint has a *home* anchor at most one bit away. Each fingerprint
 anchor within the radius plus the threshold, where it meets all close fingerprints that are at home
 there. An anchor is home to at most 64 fingerprints, so none can be hot, and no link is missed.
 
-At a threshold of 2 a fingerprint visits 684 anchors. To spare the shuffle most of them, anchors with
-the same leading bits form a *cell*: a fingerprint travels once to each cell, about 40 in all, and is
-copied to that cell's anchors on arrival. It skips the cells below that of its home, since partners
-from there come to it.
+At a threshold of 2 a fingerprint visits 684 anchors. To spare the shuffle most of them, anchors
+with the same leading bits form a *cell*: a fingerprint travels once to each cell, about 40 in all,
+and is copied to that cell's anchors on arrival. It skips the cells below that of its home, since
+partners from there come to it.
 """
 
 import math
@@ -86,7 +86,9 @@ class Covering:
         index, route = matches_in(self._route_syndromes, syndromes(words))
         return index, self.cells_of(words)[index] ^ self._moves[self._route_moves[route]]
 
-    def anchors_visited(self, words: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def anchors_visited(
+        self, words: np.ndarray, cells: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each word's index with each anchor within its reach in the cell given beside it."""
         move = np.searchsorted(self._moves, self.cells_of(words) ^ cells)
         index, flip = matches_in(self._routes, syndromes(words) * len(self._moves) + move)

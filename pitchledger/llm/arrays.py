@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 Batches = Iterator[pa.RecordBatch]
 SPACE = ord(" ")
@@ -30,7 +31,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def unpack(values: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def unpack(values: pa.Array, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """Binary values without nulls as one array of numbers, and each value's offset in it."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()

@@ -46,7 +46,8 @@ def remove_boilerplate(
     Lines end at a line feed and are compared without the blanks around them. Blank lines always
     stay, and so does a document that loses all its lines. A null text stays null and has no lines.
     A null site adds nothing to any line's spread, but its documents are cleaned like the others.
-    Repeated rows are cleaned alike.
+    Repeated rows are cleaned alike. A whole text that is copied across enough sites is
+    boilerplate throughout, so remove copies first if one of them should stay.
     """
     lines = materialize(line_occurrences(docs, site))
     boilerplate = materialize(widespread_lines(lines, spread))

@@ -98,7 +98,8 @@ def closest_passage(item: Sequence[str], words: Iterable[str]) -> tuple[int, int
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, bytes]]]:
     """The items in at least one block, each no larger than `block_bytes` plus its last item."""
-    distinct = items.select(F.col("item_id").cast("bigint").alias("doc_id"), text_bytes()).distinct()
+    item_id = F.col("item_id").cast("bigint")
+    distinct = items.select(item_id.alias("doc_id"), text_bytes()).distinct()
     sized = materialize(distinct.withColumn("size", F.octet_length("text") + 8))
     if (sized.agg(F.sum("size")).first()[0] or 0) <= block_bytes:
         blocks = [sized]

@@ -62,8 +62,9 @@ class DomainClassifier:
         """For each id: `doc_id`, `n_tokens`, and `posterior`, an array in the order of `domains`.
 
         Tokens are separated by white space. Naive Bayes grows overconfident with length, so a text
-        counts as `evidence_words` of its average word at most; that leaves mixed texts between their
-        domains. A text without known words gets the priors. Rows that share an id are one document.
+        counts as `evidence_words` of its average word at most; that leaves mixed texts between
+        their domains. A text without known words gets the priors. Rows that share an id are one
+        document.
         """
         places = range(len(self.domains))
         sums = (
@@ -85,7 +86,7 @@ class DomainClassifier:
 
 
 def _word_buckets(docs: DataFrame) -> DataFrame:
-    """One row for each word, and at least one for each document; `bucket` is null without a word."""
+    """A row for each word, and one at least for each document; without a word `bucket` is null."""
     words = docs.withColumn("word", F.explode(F.split(F.lower("text"), r"\s+")))
     bucket = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)))
     return words.withColumn("bucket", bucket).drop("text", "word")

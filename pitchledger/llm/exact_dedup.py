@@ -2,20 +2,20 @@
 
 The index (Fagin, Nievergelt, Pippenger and Strong, 1979) lies in two Parquet tables:
 
-- `directory` maps the leading bits of a text's hash key, its *slot*, to a *bucket*, which is a range
-  of keys named by the first of them. A bucket with too many keys is split in two, and if it had
-  only one slot, the directory is doubled first.
+- `directory` maps the leading bits of a text's hash key, its *slot*, to a *bucket*, which is a
+  range of keys named by the first of them. A bucket with too many keys is split in two, and if it
+  had only one slot, the directory is doubled first.
 - `entries` has one row for each distinct text. Each task owns a range of buckets and writes their
   entries in key order. Different texts under one key form a *chain*.
 
-A hash alone never makes two texts equal. A text is moved only if another one has its key, copies are
-then merged by their bytes before any shuffle, and however many they are they take one entry.
+A hash alone never makes two texts equal. A text is moved only if another one has its key, copies
+are then merged by their bytes before any shuffle, and however many they are they take one entry.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.llm.rows import (
@@ -51,7 +51,8 @@ def find_copies(
     folder = folder or scratch_folder(docs.sparkSession, "index")
     key = F.shiftrightunsigned(F.xxhash64("folded"), 64 - key_bits).alias("key")
     texts = docs.select(doc_id(), F.xxhash64(text()).alias("raw_hash"), text())
-    rows = materialize(_folded(texts).select(*_ROW, key, F.sha2("folded", 256).alias("text_sha256")))
+    digest = F.sha2("folded", 256).alias("text_sha256")
+    rows = materialize(_folded(texts).select(*_ROW, key, digest))
 
     def texts_under(keys: DataFrame) -> DataFrame:
         wanted = join_skewed(rows, keys.select("key"), "key", "doc_id", "left_semi")

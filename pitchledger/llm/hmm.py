@@ -1,8 +1,8 @@
 """A hidden Markov model over symbol sequences, trained by Baum-Welch (Rabiner, 1989).
 
 In each round every task runs the forward-backward recursion over its own sequences, Spark adds up
-the expected counts, and only the sums, which have the size of the model, are collected. Within a task
-many sequences advance in step, so that the work is done by matrix products.
+the expected counts, and only the sums, which have the size of the model, are collected. Within a
+task many sequences advance in step, so that the work is done by matrix products.
 """
 
 from collections.abc import Iterable, Iterator

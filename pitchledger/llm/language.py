@@ -1,9 +1,9 @@
 """Identifying a text's language by the nearest of several centroids per language.
 
 A text is a unit vector of TF-IDF weights over its hashed character 1-, 2- and 3-grams. One centroid
-would blur the registers, scripts and lengths of a language, so each language's vectors are clustered
-by spherical k-means. A text takes the language of the centroid with the highest cosine, and is
-rejected if it lies further from it than that language's training texts lie from theirs.
+would blur the registers, scripts and lengths of a language, so each language's vectors are
+clustered by spherical k-means. A text takes the language of the centroid with the highest cosine,
+and is rejected if it lies further from it than that language's training texts lie from theirs.
 """
 
 from dataclasses import dataclass, replace

@@ -1,12 +1,12 @@
 """Judging documents by co-training (Blum and Mitchell, 1998).
 
 For each label, quality and toxicity, one classifier sees only what a text says and another only the
-page's metadata and shape. Both start from the labelled documents. In each round they score the whole
-corpus, and each hands documents that it is sure of to the other as new examples. At the end their
-calibrated log odds are added, as those of independent witnesses.
+page's metadata and shape. Both start from the labelled documents. In each round they score the
+whole corpus, and each hands documents that it is sure of to the other as new examples. At the end
+their calibrated log odds are added, as those of independent witnesses.
 
-Only the bounded set of examples is ever shuffled, as hashed features. Each classifier is fitted in a
-task of its own, and only its weights are collected.
+Only the bounded set of examples is ever shuffled, as hashed features. Each classifier is fitted in
+a task of its own, and only its weights are collected.
 """
 
 import math
@@ -193,7 +193,8 @@ def _with_features(labelled: DataFrame, docs: DataFrame, metadata: tuple[str, ..
     )
     sees_content = F.col("classifier") < len(TARGETS)
     features = F.when(sees_content, F.col("views.content")).otherwise(F.col("views.metadata"))
-    return views.join(F.broadcast(labelled), "doc_id").withColumn("features", features).drop("views")
+    examples = views.join(F.broadcast(labelled), "doc_id")
+    return examples.withColumn("features", features).drop("views")
 
 
 def _tags(metadata: tuple[str, ...]) -> Column:

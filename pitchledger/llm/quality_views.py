@@ -8,6 +8,8 @@ from typing import Self
 
 import numpy as np
 
+from pitchledger.llm.arrays import SPACE
+
 FEATURE_BITS = 22
 FEATURES = 2**FEATURE_BITS
 
@@ -17,7 +19,7 @@ _STEM_BYTES = (4, 5, 6)
 
 _BLANK, _WORD, _MARK = range(3)
 _KINDS = bytes(
-    _BLANK if n <= ord(" ") else _MARK if chr(n) in string.punctuation else _WORD for n in range(256)
+    _BLANK if n <= SPACE else _MARK if chr(n) in string.punctuation else _WORD for n in range(256)
 )
 # The classes of bytes whose shares describe the layout of a page.
 _CLASSES = (string.ascii_uppercase, string.digits, string.punctuation, ".,", " \t", "\n")

@@ -76,7 +76,7 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List for every document the benchmark items in it, with up to a fifth of their words edited."""
+    """List the benchmark items in every document, with up to a fifth of their words edited."""
     docs, items = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
     return contamination_report(docs, items)
 
@@ -108,7 +108,7 @@ def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shard_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the corpus as equal shards, and give each document's place and checksum as read back."""
+    """Write the corpus as equal shards; give each document's place and checksum as read back."""
     docs = read_table(spark, sf_dir, "documents")
     return write_shards(docs, scratch_folder(spark, "shards"), SHARDS).select(
         "doc_id",

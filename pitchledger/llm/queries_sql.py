@@ -9,7 +9,8 @@ WITH lines AS (
         FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
     )
 ), spread AS (
-    SELECT content, content <> '' AND count(DISTINCT source) >= 5 AS goes FROM lines GROUP BY content
+    SELECT content, content <> '' AND count(DISTINCT source) >= 5 AS goes
+    FROM lines GROUP BY content
 ), cleaned AS (
     SELECT doc_id,
         coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT goes), '') AS text,

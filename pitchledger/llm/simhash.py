@@ -66,7 +66,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
 def _fingerprint_batches(batches: Batches, shingle_words: int) -> Batches:
     for batch in batches:
         found = b"".join(_fingerprint(text.as_py(), shingle_words) for text in batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.frombuffer(found, "i8")})
+        column = pa.array(np.frombuffer(found, np.int64))
+        yield batch.drop_columns("text").append_column("fingerprint", column)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

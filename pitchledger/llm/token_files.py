@@ -68,8 +68,8 @@ def write_token_files(
             .applyInArrow(lambda rows: _write_file(rows, uri), "path string")
         )
         written.write.format("noop").mode("append").save()
-    ranks = pa.table({"rank": np.arange(len(by_rank)), "token_id": by_rank, "count": counts[by_rank]})
-    spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
+    ranks = {"rank": np.arange(len(by_rank)), "token_id": by_rank, "count": counts[by_rank]}
+    spark.createDataFrame(pa.table(ranks)).coalesce(1).write.parquet(f"{folder}/ranks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +131,9 @@ def _write_file(rows: pa.Table, uri: str) -> pa.Table:
 
     store, folder = FileSystem.from_uri(uri)
     unfinished, path = f"{folder}/.{uuid.uuid4().hex}.part", f"{folder}/{start:020d}.bin"
+    header = struct.pack(HEADER, MAGIC, start, len(rows))
     with store.open_output_stream(unfinished) as file:
-        for section in (struct.pack(HEADER, MAGIC, start, len(rows)), entries.tobytes(), control, data):
+        for section in (header, entries.tobytes(), control, data):
             file.write(section)
     store.move(unfinished, path)
     return pa.table({"path": [path]})

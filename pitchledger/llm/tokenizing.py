@@ -2,8 +2,8 @@
 
 The library spends most of its time on words that it has seen before. A byte-level BPE tokenizer
 never lets a token span certain places in a text, so texts are cut there, the library encodes each
-distinct piece once per task, and the ids are put together again. They equal those of the whole text.
-Other kinds of tokenizer get whole texts.
+distinct piece once per task, and the ids are put together again. They equal those of the whole
+text. Other kinds of tokenizer get whole texts.
 """
 
 import json
@@ -32,7 +32,7 @@ _WORD_STARTS = bytes([*_ALPHANUMERIC, *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 class Vocabulary:
-    """A tokenizer file, held as text so that it travels with the job, and the id that ends texts."""
+    """A tokenizer file's content, which travels with the job, and the id that ends each text."""
 
     def __init__(self, path: str, end_id: int) -> None:
         if not 0 <= end_id < 2**24:

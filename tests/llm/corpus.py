@@ -30,7 +30,9 @@ def prose(seed: object, words: int = 60, lang: str = "en") -> str:
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(words))
 
 
-def documents(texts: Iterable[str | None], lang: str | None = "en", first_id: int = 0) -> list[dict]:
+def documents(
+    texts: Iterable[str | None], lang: str | None = "en", first_id: int = 0
+) -> list[dict]:
     """One row for each text, with rising ids."""
     return [
         {"doc_id": number, "text": text, "lang": lang, "source": f"site{number % 7}"}
@@ -56,7 +58,7 @@ def odd_documents() -> list[dict]:
         "12345 !?",
         "one",
         "Two WORDS",
-        "ÉCOLE İ ß x y 😀 漢字 \x00 \x1c",
+        "ÉCOLE İ ß\u00a0x\u2003y 😀 漢字 \x00 \x1c",
         "\n".join(prose(n, 400) for n in range(100)),
     ]
     rows = documents(texts, first_id=9000)

@@ -33,7 +33,7 @@ def cleaned_exactly(rows: list[dict], min_sites: int) -> list[dict]:
 def test_lines_go_by_their_sites_and_not_by_their_frequency(spark, limits):
     rows = corpus.odd_documents() + corpus.documents(["Accept cookies"], first_id=9100)
     for n in range(60):
-        lines = ["Accept cookies", corpus.prose(n, 5), "", f"menu of site {n % 6}", " Accept cookies\r"]
+        lines = ["Accept cookies", corpus.prose(n, 5), "", f"menu {n % 6}", " Accept cookies\r"]
         lines += [f"on {sites} sites" for sites in (3, 4, 5) if n % 6 < sites]
         rows.append({"doc_id": n, "text": "\n".join(lines), "lang": None, "source": f"s{n % 6}"})
     rows.append({"doc_id": None, "text": "on 3 sites\non 5 sites", "lang": None, "source": None})
@@ -43,7 +43,7 @@ def test_lines_go_by_their_sites_and_not_by_their_frequency(spark, limits):
         found = rows_in(remove_boilerplate(docs, spread=Spread(min_sites=4)))
     expected = cleaned_exactly(rows, 4)
     assert_same_rows(pick(found, *expected[0]), expected)
-    assert corpus.by_id(found)[0]["text"] == f"{corpus.prose(0, 5)}\n\nmenu of site 0\non 3 sites"
+    assert corpus.by_id(found)[0]["text"] == f"{corpus.prose(0, 5)}\n\nmenu 0\non 3 sites"
     assert corpus.carries_extra_columns(found)
 
 
@@ -63,4 +63,5 @@ def test_exact_counts_correct_the_sketches_near_the_threshold(spark):
 def test_sketches_of_two_crawls_merge_into_those_of_their_union(spark):
     lines = boilerplate.line_occurrences(corpus.table(spark, corpus.documents(["x"] * 6)), "source")
     crawls = (boilerplate.site_sketches(lines.where(part)) for part in ("doc_id < 4", "doc_id > 1"))
-    assert boilerplate.merge_sketches(*crawls).select(F.hll_sketch_estimate("sketch")).first()[0] == 6
+    merged = boilerplate.merge_sketches(*crawls)
+    assert merged.select(F.hll_sketch_estimate("sketch")).first()[0] == 6

@@ -30,13 +30,13 @@ def by_table(item: list[str], words: list[str]) -> tuple[int, int]:
 
 
 def items_of(spark, texts: list[str | None]):
-    return corpus.table(spark, [{"item_id": n, "text": text} for n, text in enumerate(texts)], ITEMS)
+    return corpus.table(spark, [{"item_id": n, "text": t} for n, t in enumerate(texts)], ITEMS)
 
 
 @settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=150), st.text("abcd", max_size=200))
 def test_the_bit_parallel_distance_equals_the_table(item, text):
-    assert decontamination.closest_passage(list(item), list(text)) == by_table(list(item), list(text))
+    assert decontamination.closest_passage(item, text) == by_table(item, text)
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 500])
@@ -51,7 +51,8 @@ def test_exactly_the_passages_within_the_budget_are_found(spark, block_bytes):
         for _ in range(draw.randint(0, len(words) // 5 + 2)):
             place = draw.randrange(len(words))
             words[place : place + draw.randint(0, 1)] = ["changed"] * draw.randint(0, 1)
-        before, after = corpus.prose(-number, number % 3 * 9), corpus.prose(number / 3, number % 2 * 9)
+        before = corpus.prose(-number, number % 3 * 9)
+        after = corpus.prose(number / 3, number % 2 * 9)
         texts.append(f"{before} {', \n'.join(words).upper()}! {after}")
 
     expected = [
@@ -75,8 +76,10 @@ def test_odd_rows_and_items_get_a_verdict_each(spark, tiny_limits):
 
     report = rows_in(decontamination.contamination_report(docs, items))
     assert len(report) == len(rows)
-    assert {r["doc_id"]: r["item_ids"] for r in report if r["contaminated"]} == {9007: [3, 5], None: [4]}
-    assert {(len(r["item_ids"]), r["min_edits"]) for r in report if not r["contaminated"]} == {(0, None)}
+    found = {row["doc_id"]: row["item_ids"] for row in report if row["contaminated"]}
+    assert found == {9007: [3, 5], None: [4]}
+    clean = (row for row in report if not row["contaminated"])
+    assert {(len(row["item_ids"]), row["min_edits"]) for row in clean} == {(0, None)}
 
     kept = rows_in(decontamination.drop_contaminated(docs, items))
     assert len(kept) == len(rows) - 2 and not {9007, None} & set(corpus.by_id(kept))

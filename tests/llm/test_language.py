@@ -32,7 +32,7 @@ def test_held_out_texts_get_their_language_and_foreign_ones_are_rejected(spark,
     texts = [corpus.prose(("new", n), 80, lang).upper() for lang in spoken for n in range(10)]
     rows = corpus.documents([*texts, "αυτό δεν είναι γνωστή γλώσσα " * 20], lang="misleading")
     *known, foreign = corpus.in_id_order(rows_in(model.identify(corpus.table(spark, rows))))
-    assert [row["nearest"] for row in known] == [name for name in spoken.values() for _ in range(10)]
+    assert [row["nearest"] for row in known] == [spoken[lang] for lang in spoken for _ in range(10)]
     assert not any(row["rejected"] for row in known)
     assert (foreign["rejected"], foreign["language"]) == (True, "und")
     assert foreign["nearest"] in model.languages

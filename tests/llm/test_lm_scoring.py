@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ def test_the_forward_recursion_sums_over_all_paths():
 def test_expected_counts_over_partitions_are_those_of_all_paths(spark, segment_tokens):
     first, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((3, 4))
     for whole in SEQUENCES:
-        for symbols in (whole[n : n + segment_tokens] for n in range(0, len(whole), segment_tokens)):
+        for symbols in batched(whole, segment_tokens):
             paths = paths_of(symbols)
             for path, chance in zip(paths, np.array([*paths.values()]) / sum(paths.values())):
                 first[path[0]] += chance

@@ -64,7 +64,8 @@ def test_clean_documents_stay_and_the_others_go(scores):
     assert all(row["keep"] for row in unlabelled(scores, "clean"))
     assert all(row["score"] < 0.5 for row in unlabelled(scores, "spam"))
     assert all(row["toxic_score"] > 0.5 < row["score"] for row in unlabelled(scores, "toxic"))
-    assert not any(row["keep"] for k in ("spam", "new spam", "toxic") for row in unlabelled(scores, k))
+    for kind in ("spam", "new spam", "toxic"):
+        assert not any(row["keep"] for row in unlabelled(scores, kind))
 
 
 def test_one_view_teaches_the_other_a_kind_of_spam_that_no_label_shows(docs, labels, scores):

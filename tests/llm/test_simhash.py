@@ -54,15 +54,18 @@ def expected():
         for group in groups
         for value in group
     }
-    ids = [row["doc_id"] for row in ROWS]
-    return [{"doc_id": n, "fingerprint": prints[n], "component_id": smallest[prints[n]]} for n in ids]
+    return [
+        {"doc_id": n, "fingerprint": prints[n], "component_id": smallest[prints[n]]}
+        for n in (row["doc_id"] for row in ROWS)
+    ]
 
 
 @pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["broadcast", "salted"])
 def test_fingerprints_and_groups_are_those_of_all_pairs(spark, expected, limits):
     with configured(spark, limits):
         found = rows_in(near_copy_groups(corpus.crowded(corpus.table(spark, ROWS))))
-    assert_same_rows([{**row, "fingerprint": row["fingerprint"] % 2**64} for row in found], expected)
+    unsigned = [{**row, "fingerprint": row["fingerprint"] % 2**64} for row in found]
+    assert_same_rows(unsigned, expected)
 
 
 def test_one_row_of_each_group_stays(spark, expected):
@@ -72,8 +75,11 @@ def test_one_row_of_each_group_stays(spark, expected):
     assert corpus.carries_extra_columns(kept)
 
 
-@pytest.mark.parametrize("distance, cell_homes", [(1, 10**6), (2, 10**6), (2, 20), (2, 1), (3, 500)])
-def test_anchors_miss_no_link_and_invent_none(spark, distance, cell_homes):
+@pytest.mark.parametrize(
+    "distance, cell_homes", [(1, 10**6), (2, 10**6), (2, 20), (2, 1), (3, 500)]
+)
+def test_anchors_miss_no_link_and_invent_none(spark, monkeypatch, distance, cell_homes):
+    monkeypatch.setattr(anchors, "task_count", lambda *_: 7)
     draw = random.Random(distance)
 
     def near(value: int, bits: int) -> int:
