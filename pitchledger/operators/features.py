@@ -11,7 +11,7 @@ from pitchledger.functions.elo import AFTER
 from pitchledger.operators.baselines import FormDefaults, form_defaults
 from pitchledger.operators.form import FORM_MATCHES, form_before
 from pitchledger.operators.head_to_head import meetings, record_before_matches, summed_tallies
-from pitchledger.operators.sequence import with_rising_id
+from pitchledger.operators.sequence import with_consecutive_id
 from pitchledger.operators.sides import per_match, team_timeline
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.scaling.joins import join_one_to_one, prefilter
@@ -73,16 +73,18 @@ class History:
 def featured_table(matches: DataFrame, rated: DataFrame | None = None) -> DataFrame:
     """The model's table, exactly one row per stored match, from these matches alone.
 
-    `rated` is their result of `rate_matches`, if the caller needs it too.
+    `rated` is their `rating_ledger`, if the caller needs it too. Where that says which ratings are
+    `exact`, the table says so in one more column.
     """
-    numbered, defaults, branches = in_parallel(
+    ids, defaults, branches = in_parallel(
         matches.sparkSession,
-        lambda: with_rising_id(matches),
+        lambda: with_consecutive_id(matches.select(*PLAYING_ORDER)).drop("formated_date"),
         lambda: form_defaults(matches),
         lambda: _feature_branches(matches, rated=rated),
     )
-    featured = join_one_to_one(numbered, branches, "row_id").withColumns(filled_form(defaults))
-    return featured.select(*matches.columns, *(name for name in FEATURED if name not in MATCH))
+    featured = join_one_to_one(matches, [*branches, ids], "row_id")
+    added = (n for n in (*FEATURED, "exact") if n not in MATCH and n in featured.columns)
+    return featured.withColumns(filled_form(defaults)).select(*matches.columns, *added)
 
 
 def with_features(
@@ -128,4 +130,5 @@ def _feature_branches(
         return rate_matches(matches, ["row_id"], opening=history and history.ratings(), pools=pools)
 
     by_team, by_pair, by_pool = in_parallel(matches.sparkSession, form, record, ratings)
-    return [by_team, by_pair, by_pool.select("row_id", *RATING_FEATURES, *AFTER)]
+    marks = ["exact"] if rated is not None and "exact" in rated.columns else []
+    return [by_team, by_pair, by_pool.select("row_id", *RATING_FEATURES, *AFTER, *marks)]

@@ -7,8 +7,6 @@ from pitchledger.scaling.joins import lookup
 from pitchledger.scaling.scratch import materialize
 from pitchledger.scaling.windows import totals_before_each_day, with_position
 
-_LARGEST_ID = 2**63 - 1
-
 
 def with_consecutive_id(matches: DataFrame) -> DataFrame:
     """Add `inc_id` from 1 without gaps: the matches of earlier days plus the place in the day."""
@@ -17,18 +15,3 @@ def with_consecutive_id(matches: DataFrame) -> DataFrame:
     offset = lookup(matches, totals_before_each_day(daily, *day), day)
     numbered = with_position(offset, day, ["row_id"], "_place")
     return numbered.select(*matches.columns, (F.col("_earlier") + F.col("_place")).alias("inc_id"))
-
-
-def with_rising_id(matches: DataFrame) -> DataFrame:
-    """Add a positive `inc_id` that rises in playing order and may have gaps.
-
-    Day and `row_id` are packed into one number, which needs no shuffle. Only ids spread too widely
-    for that are numbered consecutively.
-    """
-    day, row_id = F.unix_date("formated_date").cast("bigint"), F.col("row_id")
-    bounds = matches.agg(F.min(day), F.max(day), F.min(row_id), F.max(row_id)).first()
-    first_day, last_day, first_id, last_id = (bound or 0 for bound in bounds)
-    ids_per_day = last_id - first_id + 1
-    if (last_day - first_day + 1) * ids_per_day > _LARGEST_ID:
-        return with_consecutive_id(matches)
-    return matches.withColumn("inc_id", (day - first_day) * ids_per_day + (row_id - first_id) + 1)

@@ -5,14 +5,16 @@ between what it scored and what its rating let one expect; ratings are kept to t
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.elo import gap_features, home_points
+from pitchledger.functions.elo import AFTER, gap_features, home_points
 from pitchledger.operators.sides import BothSides, per_side
-from pitchledger.ratings.legs import AFTER, Legs
+from pitchledger.ratings.legs import Legs, Variant
 from pitchledger.ratings.pools import team_pools
+from pitchledger.ratings.sweeps import rate_cut_pools
 from pitchledger.scaling.joins import lookup
 from pitchledger.scaling.limits import LEG_MATCHES, task_count
 from pitchledger.scaling.scratch import materialize
@@ -32,6 +34,8 @@ LEDGER = (
     "match_importance",
 )
 SNAPSHOT = {"team": "string", "elo": "double", "match_count": "bigint", "last_date": "date"}
+# Approximate ratings depend on where pools are cut, so this does not come from the session.
+APPROXIMATE_LEG_MATCHES = 1_000_000
 
 
 def rate_matches(
@@ -42,8 +46,7 @@ def rate_matches(
     scope: Sequence[str] = (),
     opening: DataFrame | None = None,
     pools: DataFrame | None = None,
-    step: Column | None = None,
-    home_bonus: Column | None = None,
+    variants: Sequence[Variant] = (Variant(),),
     leg_matches: int | None = None,
     most_sweeps: int | None = None,
 ) -> DataFrame:
@@ -55,15 +58,16 @@ def rate_matches(
         scope: columns for each value of which teams have a separate rating.
         opening: the `scope` columns, `team` and `elo` of teams that do not start afresh.
         pools: the result of `team_pools` for these matches or more, if it is at hand.
-        step: how far one match can move a rating; `match_importance` by default.
-        home_bonus: points by which the home team is expected to play above its rating.
-        leg_matches: the size of a leg, in place of the session's limit.
+        variants: the ways in which to rate the matches. A home bonus needs `is_neutral`.
+        leg_matches: the size of a leg. It changes no exact rating, and is then the session's limit
+            by default; with `most_sweeps` it is `APPROXIMATE_LEG_MATCHES`.
         most_sweeps: stop correcting the legs early. Ratings with a higher `leg` than this are
-            then close instead of exact.
+            then close instead of `exact`.
 
     Returns:
-        One row per match: `keep`, `home_elo` and `away_elo` before it, `elo_diff`, `expected_prob`
-        and its unrounded `expected`, `home_elo_after`, `away_elo_after`, `leg` and `turn`.
+        One row per match and `variant`: `keep`, `home_elo` and `away_elo` before it, `elo_diff`,
+        `expected_prob` and its unrounded `expected`, `home_elo_after`, `away_elo_after`, `leg`,
+        `turn` and `exact`.
     """
     if most_sweeps is not None and most_sweeps < 1:
         raise ValueError("at least one sweep is needed")
@@ -71,34 +75,43 @@ def rate_matches(
     # Two pools whose numbers collide are just rated in the same task.
     pools = pools.select("team", F.xxhash64("pool").alias("pool"))
     pool = [*scope, "pool"]
+    has_bonus = any(variant.home_bonus for variant in variants)
     games = matches.select(
         *dict.fromkeys([*keep, *scope, *order, *TEAMS]),
         home_points().alias("points"),
-        (F.col("match_importance") if step is None else step).cast("double").alias("step"),
-        (F.lit(0) if home_bonus is None else home_bonus).cast("double").alias("bonus"),
+        F.col("match_importance").cast("double").alias("importance"),
+        (1.0 - F.col("is_neutral") if has_bonus else F.lit(0.0)).alias("at_home"),
     )
     games = lookup(games, pools.withColumnRenamed("team", "home_team"), ["home_team"])
 
     spark, match_count = matches.sparkSession, matches.count()
-    tasks = task_count(spark, match_count, fewest_rows=10_000, most_rows=1_000_000)
-    slicing = plan_slices(games, pool, order, leg_matches or LEG_MATCHES.of(spark), match_count)
+    tasks = task_count(spark, match_count * len(variants), fewest_rows=10_000, most_rows=1_000_000)
+    approximate = most_sweeps is not None
+    leg_matches = leg_matches or (APPROXIMATE_LEG_MATCHES if approximate else LEG_MATCHES.of(spark))
+    slicing = plan_slices(games, pool, order, leg_matches, match_count, may_grow=not approximate)
     if slicing is None:
-        games = games.withColumn("leg", F.lit(0))
-        starts = _opening_per_leg(games, scope, opening)
+        whole, cut = games.withColumns({"leg": F.lit(0), LAST_SLICE: F.lit(0)}), None
     else:
         games = slicing.with_last_slice(slicing.assign(games)).withColumnRenamed(SLICE, "leg")
         games, is_cut = materialize(games), F.col(LAST_SLICE) > 0
-        cut = Legs(games.where(is_cut), pool, order, tasks)
-        first_guess = _opening_per_leg(cut.games, scope, opening)
-        starts = cut.settle(first_guess, slicing.most_cuts, most_sweeps)
-        if opening is not None:
-            starts = starts.unionByName(_opening_per_leg(games.where(~is_cut), scope, opening))
-    return Legs(games, pool, order, tasks).play(starts, keep).withColumns(gap_features())
+        whole, cut = games.where(~is_cut), games.where(is_cut)
+
+    legs = Legs(whole, pool, order, variants, tasks)
+    rated = legs.play(_opening_per_leg(whole, scope, opening), keep)
+    if cut is not None:
+        legs, guess = replace(legs, games=cut), _opening_per_leg(cut, scope, opening)
+        rated = rated.unionByName(rate_cut_pools(legs, guess, keep, most_sweeps))
+    exact = F.col("leg") <= most_sweeps if approximate else F.lit(True)
+    return rated.withColumns({**gap_features(), "exact": exact})
 
 
 def rating_ledger(matches: DataFrame, most_sweeps: int | None = None) -> DataFrame:
-    """Every result with the ratings around it: the source of snapshots and of fixture features."""
-    return rate_matches(matches, LEDGER, most_sweeps=most_sweeps).drop("leg", "expected")
+    """Every result with the ratings around it: the source of snapshots and of fixture features.
+
+    With `most_sweeps` it has one more column, `exact`, which is false for approximate ratings.
+    """
+    ledger = rate_matches(matches, LEDGER, most_sweeps=most_sweeps)
+    return ledger.drop("leg", "variant", "expected", *([] if most_sweeps else ["exact"]))
 
 
 def rating_history(rated: DataFrame, keep: Sequence[str] = (), **more: BothSides) -> DataFrame:
@@ -120,6 +133,14 @@ def final_ratings(rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return rating_history(rated, scope).groupBy(*scope, "team").agg(*latest_rating())
 
 
+def ledger_snapshot(ledger: DataFrame) -> DataFrame:
+    """The `final_ratings` of a ledger. If that says which ratings are `exact`, so do these."""
+    if "exact" not in ledger.columns:
+        return final_ratings(ledger)
+    teams = rating_history(ledger, ["exact"]).groupBy("team")
+    return teams.agg(*latest_rating(), F.every("exact").alias("exact"))
+
+
 def updated_ratings(opening: DataFrame, rated: DataFrame) -> DataFrame:
     """`final_ratings` over two stretches: that behind `opening`, and the later one in `rated`."""
     both = opening.select(*SNAPSHOT).unionByName(final_ratings(rated))
@@ -136,6 +157,7 @@ def _opening_per_leg(
     """Give each leg the opening ratings of its own teams only, however many its pool has."""
     if opening is None:
         return None
-    playing = per_side(games, [*scope, "pool", "leg"], team=TEAMS).drop("side").distinct()
+    leg = [*scope, "pool", "leg", LAST_SLICE]
+    playing = per_side(games, leg, team=TEAMS).drop("side").distinct()
     ratings = opening.select(*scope, "team", F.col("elo").alias("start"))
     return playing.join(ratings, [*scope, "team"])

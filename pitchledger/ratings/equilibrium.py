@@ -6,11 +6,12 @@ pull of one hundredth per point towards 1500, is zero: a Bradley-Terry model wit
 The solver moves along two directions at a time, each team's own Newton step and the step before,
 by the lengths that are best for the local quadratic. On a quadratic that is the preconditioned
 conjugate gradient method. Pools of bounded size are solved inside tasks, many at once; larger ones
-by the same steps as joins and aggregations.
+by the same steps as joins and aggregations. Both end within the tolerance of the one solution, but
+not on the same digits.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from pitchledger.functions.elo import INITIAL_RATING, SLOPE, expected_score
 from pitchledger.operators.head_to_head import meetings, summed_tallies
 from pitchledger.operators.sides import per_side
 from pitchledger.scaling.components import connected_components
-from pitchledger.scaling.joins import lookup
+from pitchledger.scaling.joins import fits_broadcast, lookup, plan_salted_join
 from pitchledger.scaling.limits import TASK_LINKS, shuffle_partitions
 from pitchledger.scaling.scratch import RollingTable, materialize
 from pitchledger.scaling.slices import LAST_SLICE, plan_slices
@@ -32,6 +33,7 @@ PULL = 1 / 100
 # Up to this length a step is certain to improve the fit, although it is chosen for a quadratic.
 _LONGEST_STEP = 100.0
 _MOST_STEPS = 10_000
+_VECTORS = ("above", "own", "last")
 
 
 class NotConverged(RuntimeError):
@@ -57,7 +59,8 @@ def equilibrium_ratings(matches: DataFrame, tolerance: float = 0.1) -> DataFrame
         return _solve_in_tasks(pairs, bundles, largest_surplus)
     pairs, is_large = oversize.with_last_slice(pairs), F.col(LAST_SLICE) > 0
     small = _solve_in_tasks(pairs.where(~is_large), bundles, largest_surplus)
-    return small.unionByName(_solve_by_joins(pairs.where(is_large), largest_surplus))
+    large = materialize(pairs.where(is_large).drop("pool", LAST_SLICE))
+    return small.unionByName(_solve_by_joins(large, largest_surplus))
 
 
 def _step_lengths(
@@ -105,11 +108,10 @@ def _solve_bundle(pairs: pa.Table, largest_surplus: float) -> pa.Table:
 def _solve_by_joins(pairs: DataFrame, largest_surplus: float) -> DataFrame:
     """The steps of `_solve_bundle` on tables.
 
-    Teams hold their rating `above` 1500 and the two moves, `own` and `last`. Pairs hold the same
-    three as differences between their two teams, so only `own` has to be joined to them.
+    The stored pairs never change. Each step writes only the teams, which hold their rating `above`
+    1500 and the two moves, `own` and `last`.
     """
-    moves = ("own", "last")
-    team_table, pair_table = RollingTable(), RollingTable()
+    moves, table = ("own", "last"), RollingTable()
     count, expected = F.col("meeting_count"), expected_score(F.col("above"))
     excess = F.col("a_points") - count * expected
     stiffness = (count * SLOPE * expected * (1 - expected)).alias("stiffness")
@@ -117,39 +119,52 @@ def _solve_by_joins(pairs: DataFrame, largest_surplus: float) -> DataFrame:
     def products(weight: Column) -> list[Column]:
         return [F.sum(weight * F.col(one) * F.col(other)) for one in moves for other in moves]
 
-    at_rest = {"above": F.lit(0.0), "last": F.lit(0.0)}
-    pairs = pairs.select(*PAIR, count, "a_points").withColumns(at_rest)
-    teams = per_side(pairs, [], team=PAIR).withColumns(at_rest)
+    summary = [
+        F.max(F.abs("surplus")).alias("worst"),
+        F.array(*(F.sum(F.col(move) * F.col("surplus")) for move in moves)).alias("gains"),
+        F.array(*(F.max(F.abs(move)) for move in moves)).alias("reaches"),
+        F.array(*products(F.lit(PULL))).alias("pulls"),
+    ]
+    surplus = F.sum("excess") - PULL * F.max("above")
+    per_team = [
+        F.sum(count).alias("match_count"),
+        *(F.max(name).alias(name) for name in ("above", "last")),
+        surplus.alias("surplus"),
+        (surplus / (F.sum("stiffness") + PULL)).alias("own"),
+    ]
+    carried = {name: [f"{end}_{name}" for end in PAIR] for name in ("above", "last")}
+
+    names = per_side(pairs, [], team=PAIR).select("team").distinct()
+    teams = table.advance(names.withColumns(dict.fromkeys(_VECTORS, F.lit(0.0))))
+    with_gaps = _plan_joins(pairs, teams)
     for _ in range(_MOST_STEPS):
-        sides = per_side(pairs, [count, stiffness], team=PAIR, excess=(excess, -excess))
-        surplus = F.sum("excess") - PULL * F.sum("above")
-        teams = team_table.advance(
-            sides.unionByName(teams.select("team", *at_rest), allowMissingColumns=True)
-            .groupBy("team")
-            .agg(
-                F.sum(count).alias("match_count"),
-                *(F.sum(name).alias(name) for name in at_rest),
-                surplus.alias("surplus"),
-                (surplus / (F.sum("stiffness") + PULL)).alias("own"),
-            )
+        sides = per_side(
+            with_gaps(teams), [count, stiffness], team=PAIR, excess=(excess, -excess), **carried
         )
-        worst, gains, reaches, pulls = teams.agg(
-            F.max(F.abs("surplus")),
-            F.array(*(F.sum(F.col(move) * F.col("surplus")) for move in moves)),
-            F.array(*(F.max(F.abs(move)) for move in moves)),
-            F.array(*products(F.lit(PULL))),
-        ).first()
-        if worst <= largest_surplus:
+        teams, totals = table.advance_and_measure(sides.groupBy("team").agg(*per_team), *summary)
+        if totals["worst"] <= largest_surplus:
             rating = (INITIAL_RATING + F.col("above")).alias("rating")
             return teams.select("team", "match_count", rating)
 
-        for end in PAIR:
-            pairs = lookup(pairs, teams.select("team", "own").toDF(end, f"{end}_move"), [end])
-        own_gap = (F.col("team_a_move") - F.col("team_b_move")).alias("own")
-        pairs = pair_table.advance(pairs.select(*PAIR, count, "a_points", *at_rest, own_gap))
-        curvatures = np.add(pairs.agg(*products(stiffness)).first(), pulls).reshape(2, 2)
-        own, last = _step_lengths(gains, curvatures, reaches).tolist()
+        of_pairs = with_gaps(teams).agg(*products(stiffness)).first()
+        curvatures = np.add(of_pairs, totals["pulls"]).reshape(2, 2)
+        own, last = _step_lengths(totals["gains"], curvatures, totals["reaches"]).tolist()
         step = own * F.col("own") + last * F.col("last")
-        moved = {"above": F.col("above") + step, "last": step}
-        teams, pairs = teams.withColumns(moved), pairs.withColumns(moved)
+        teams = teams.withColumns({"above": F.col("above") + step, "last": step})
     raise NotConverged(f"no equilibrium after {_MOST_STEPS} steps")
+
+
+def _plan_joins(pairs: DataFrame, teams: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Choose once how pairs get the vectors of their two teams, and the gaps between these."""
+    small = fits_broadcast(teams)
+    salted = {} if small else {end: plan_salted_join(pairs, [end], PAIR) for end in PAIR}
+    gaps = {name: F.col(f"team_a_{name}") - F.col(f"team_b_{name}") for name in _VECTORS}
+
+    def with_gaps(teams: DataFrame) -> DataFrame:
+        rows = pairs
+        for end in PAIR:
+            side = teams.select("team", *_VECTORS).toDF(end, *(f"{end}_{n}" for n in _VECTORS))
+            rows = rows.join(F.broadcast(side), end) if small else salted[end](rows, side)
+        return rows.withColumns(gaps)
+
+    return with_gaps

@@ -1,165 +1,135 @@
-"""Rating legs side by side, where a leg is a run of consecutive matches of one pool.
+"""The Elo update over legs, where a leg is a run of consecutive matches of one pool.
 
-Most pools are a single leg. A large one is cut in time, and each leg then needs the ratings that
-the legs before it end with. Instead of waiting for them, all legs are played at once from guessed
-ratings, and each sweep corrects the guesses from its outcome, as in the parareal method (Lions,
-Maday and Turinici, 2001). When a sweep changes no guess, every leg starts exactly where the one
-before ended, so the result is that of one ordered pass, to the last digit.
-
-Sweep k settles leg k at the latest. Ratings forget their past, so the sweeps grow much more slowly
-than the legs: a few legs only bound the size of a task, and dozens also save time.
+Most pools are a single leg, which streams through a task that holds only its teams' ratings. A
+large one is cut in time into several, and `sweeps` finds the ratings with which each of them
+starts.
 """
 
-import itertools
-import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from pitchledger.functions.elo import AFTER, BEFORE, INITIAL_RATING, POINTS_PER_DECADE, SLOPE
-from pitchledger.operators.sides import per_side
-from pitchledger.scaling.scratch import RollingTable
+from pitchledger.functions.elo import AFTER, BEFORE, INITIAL_RATING, POINTS_PER_DECADE
 from pitchledger.schema import TEAMS
 
 # What a match brings to its leg.
-GAME = (*TEAMS, "points", "step", "bonus")
+GAME = (*TEAMS, "points", "importance", "at_home")
 _RATED = (*BEFORE, "expected", *AFTER)
 _TURNS_PER_LEG = 2**44
 # Ten to a higher power would overflow a double.
 _MOST_DECADES = 308.0
-_log = logging.getLogger(__name__)
+
+
+class Variant(NamedTuple):
+    """A way to rate: the step as a percentage of a match's importance, and the home advantage."""
+
+    k_percent: int = 100
+    home_bonus: int = 0
 
 
 @dataclass(frozen=True)
 class Legs:
-    """Matches with the `GAME` columns and a `leg` number, rated apart for each value of `pool`."""
+    """Matches with the `GAME` columns and a `leg` number, rated apart for each value of `pool`.
+
+    A task keeps one rating per team for each of the `variants`, so they cost no further shuffle.
+    """
 
     games: DataFrame
     pool: Sequence[str]
     order: Sequence[str]
+    variants: Sequence[Variant]
     tasks: int
 
     def play(self, starts: DataFrame | None, keep: Sequence[str]) -> DataFrame:
-        """Rate every leg in order, streaming its matches and holding only its teams' ratings.
-
-        `starts` gives a `team` its `start` rating in a leg; other teams start afresh. Beside the
-        ratings the result has `turn`, a number that rises along each team's matches.
-        """
+        """Rate every leg in order. `starts` gives a `team` its `start` rating in a leg."""
         leg = [*self.pool, "leg"]
-        passed_on = list(dict.fromkeys([*keep, "leg"]))
         rows = self.games.withColumn("start", F.lit(None).cast("double"))
         if starts is not None:
             # Their order columns are null, so they sort ahead of the matches of their leg.
             ahead = starts.select(*leg, F.col("team").alias("home_team"), "start")
             rows = rows.unionByName(ahead, allowMissingColumns=True)
-
-        added = [StructField(name, DoubleType()) for name in _RATED]
-        schema = StructType([*rows[passed_on].schema, *added, StructField("turn", LongType())])
-        played = (
+        rate = partial(play_in_order, leg=leg, keep=keep, variants=self.variants)
+        return (
             rows.repartition(self.tasks, *leg)
             .sortWithinPartitions(*leg, *self.order)
             .select(*dict.fromkeys([*leg, *GAME, "start", *keep]))
-            .mapInArrow(partial(_play, leg=leg, passed_on=passed_on), schema)
-        )
-        return played.withColumn("turn", F.col("leg") * F.lit(_TURNS_PER_LEG) + F.col("turn"))
-
-    def settle(
-        self, starts: DataFrame | None, last_leg: int, most_sweeps: int | None = None
-    ) -> DataFrame:
-        """Sweep until each team's `start` in each leg is right, or for `most_sweeps` at most.
-
-        The first guess, `starts`, must be right for the first leg in which a team plays. Legs
-        before the first one whose guesses moved are final, and later sweeps leave them out.
-        """
-        table, leg = RollingTable(), F.col("leg")
-        stints = self._stints(starts)
-        for sweep in itertools.count(1):
-            stints = table.advance(self._with_corrected_starts(stints))
-            # No start depends on the last leg, so it needs no sweep of its own.
-            moved = stints.where((F.col("start") != F.col("guess")) & (leg < last_leg))
-            first_moved = moved.agg(F.min(leg)).first()[0]
-            if first_moved is None or sweep == most_sweeps:
-                return stints.select(*self.pool, "leg", "team", "start")
-            _log.info("sweep %d leaves legs %d to %d open", sweep, first_moved, last_leg)
-            open_legs = replace(self, games=self.games.where(leg >= first_moved))
-            replayed = open_legs._stints(stints.where(leg >= first_moved))
-            stints = stints.where(leg < first_moved).drop("start").unionByName(replayed)
-
-    def _stints(self, starts: DataFrame | None) -> DataFrame:
-        """Per team and leg: the `guess` it began with, and the rating it `reached` from there.
-
-        `retained` is about the share of an error in the guess that is still left at the end.
-        """
-        played = self.play(starts, [*self.pool, *TEAMS, "step"])
-        # A team rated one point too high gains a little less, so each match shrinks the error.
-        expected = F.col("expected")
-        retained = F.exp(-F.abs("step") * SLOPE * expected * (1 - expected)).alias("retained")
-        sides = per_side(
-            played, [*self.pool, "leg", "turn", retained], team=TEAMS, before=BEFORE, after=AFTER
-        )
-        return sides.groupBy(*self.pool, "team", "leg").agg(
-            F.min_by("before", "turn").alias("guess"),
-            F.max_by("after", "turn").alias("reached"),
-            F.product("retained").alias("retained"),
+            .mapInArrow(rate, self.rated_schema(keep))
         )
 
-    def _with_corrected_starts(self, stints: DataFrame) -> DataFrame:
-        team = [*self.pool, "team"]
-        schema = StructType([*stints.schema, StructField("start", DoubleType())])
-        in_order = stints.repartition(*team).sortWithinPartitions(*team, "leg")
-        return in_order.mapInArrow(partial(_hand_over, team=team), schema)
+    def rated_schema(self, keep: Sequence[str]) -> StructType:
+        """What `play_in_order` returns."""
+        ratings = ", ".join(f"{name} double" for name in _RATED)
+        added = StructType.fromDDL(f"leg int, variant int, {ratings}, turn bigint")
+        return StructType([*self.games.select(*keep).schema, *added])
 
 
-def _play(
-    batches: Iterator[pa.RecordBatch], leg: list[str], passed_on: list[str]
+def play_in_order(
+    batches: Iterable[pa.RecordBatch],
+    leg: Sequence[str],
+    keep: Sequence[str],
+    variants: Sequence[Variant],
+    openings: Sequence[Mapping[str, float]] | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """The Elo update, over rows sorted by leg. A row without an away team sets a rating."""
-    ratings, turns = {}, 0
-    for batch, firsts in _with_first_of_group(batches, leg):
-        rated = []
-        rows = zip(firsts, *_values(batch, [*GAME, "start"]))
-        for opens_leg, home, away, points, step, bonus, start in rows:
-            if opens_leg:
-                ratings = {}
-            if away is None:
-                ratings[home] = start
-                continue
-            host, guest = ratings.get(home, INITIAL_RATING), ratings.get(away, INITIAL_RATING)
-            decades = (guest - (host + bonus)) / POINTS_PER_DECADE
-            expected = 1.0 / (1.0 + 10.0**decades) if decades < _MOST_DECADES else 0.0
-            host_after = _two_decimals(host + step * (points - expected))
-            guest_after = _two_decimals(guest + step * ((1.0 - points) - (1.0 - expected)))
-            ratings[home], ratings[away] = host_after, guest_after
-            rated += (host, guest, expected, host_after, guest_after)
-
-        matches = batch.select(passed_on).filter(batch["away_team"].is_valid())
-        columns = np.fromiter(rated, np.float64, len(rated)).reshape(-1, len(_RATED)).T
-        turn = turns + np.arange(matches.num_rows)
-        turns += matches.num_rows
-        yield pa.record_batch([*matches.columns, *columns, turn], [*passed_on, *_RATED, "turn"])
-
-
-def _hand_over(batches: Iterator[pa.RecordBatch], team: list[str]) -> Iterator[pa.RecordBatch]:
-    """Start each leg where the team's last one would have ended, had that started right."""
-    carried = None
-    for batch, firsts in _with_first_of_group(batches, team):
-        starts = []
-        rows = zip(firsts, *_values(batch, ["guess", "reached", "retained"]))
-        for first_stint, guess, reached, retained in rows:
-            start = guess if first_stint else carried
-            carried = _two_decimals(reached + retained * (start - guess))
-            starts.append(start)
-        yield batch.append_column("start", pa.array(starts, pa.float64()))
-
-
-def _with_first_of_group(
-    batches: Iterator[pa.RecordBatch], group: Sequence[str]
+    """Rate rows that are sorted by leg, once for each variant.
+
+    Teams start from the variant's `openings`, or from the `start` of a row without an away team.
+    Beside the ratings the result has `turn`, a number that rises along each team's matches.
+    """
+    openings = openings or [{} for _ in variants]
+    ratings_of, turns = [{} for _ in variants], 0
+    for batch, firsts in with_first_of_group(batches, leg):
+        is_match = batch["away_team"].is_valid()
+        matches = batch.select([*keep, "leg"]).filter(is_match)
+        first_turn = matches["leg"].to_numpy().astype(np.int64) * _TURNS_PER_LEG + turns
+        turns += len(matches)
+        sides = values_of(batch, [*TEAMS, "points"])
+        starts = batch["start"].drop_null().to_pylist() if is_match.false_count else []
+        for number, (variant, ratings, opening) in enumerate(zip(variants, ratings_of, openings)):
+            steps = (batch["importance"].to_numpy(False) * variant.k_percent / 100).tolist()
+            bonuses = (batch["at_home"].to_numpy(False) * variant.home_bonus).tolist()
+            rated = _update(ratings, opening, zip(firsts, *sides, steps, bonuses), iter(starts))
+            yield pa.record_batch(
+                [
+                    *matches.columns,
+                    np.full(len(matches), number, np.int32),
+                    *np.fromiter(rated, np.float64, len(rated)).reshape(-1, len(_RATED)).T,
+                    first_turn + np.arange(len(matches)),
+                ],
+                [*keep, "leg", "variant", *_RATED, "turn"],
+            )
+
+
+def _update(
+    ratings: dict[str, float], opening: Mapping[str, float], rows: Iterable, starts: Iterator[float]
+) -> list[float]:
+    """Apply rows to the ratings, and return the `_RATED` values of their matches end to end."""
+    rated = []
+    for opens_leg, home, away, points, step, bonus in rows:
+        if opens_leg:
+            ratings.clear()
+            ratings.update(opening)
+        if away is None:
+            ratings[home] = next(starts)
+            continue
+        host, guest = ratings.get(home, INITIAL_RATING), ratings.get(away, INITIAL_RATING)
+        decades = (guest - (host + bonus)) / POINTS_PER_DECADE
+        expected = 1.0 / (1.0 + 10.0**decades) if decades < _MOST_DECADES else 0.0
+        host_after = two_decimals(host + step * (points - expected))
+        guest_after = two_decimals(guest + step * ((1.0 - points) - (1.0 - expected)))
+        ratings[home], ratings[away] = host_after, guest_after
+        rated += (host, guest, expected, host_after, guest_after)
+    return rated
+
+
+def with_first_of_group(
+    batches: Iterable[pa.RecordBatch], group: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
     """Pair each batch of sorted rows with flags for the rows at which a new group begins."""
     previous = None
@@ -171,12 +141,13 @@ def _with_first_of_group(
         yield batch, [not continues, *changes.tolist()]
 
 
-def _two_decimals(rating: float) -> float:
+def two_decimals(rating: float) -> float:
     """The same as `round(rating, 2)`, which is slower and only needed for what looks like a tie."""
     hundredths = rating * 100.0
     nearest = round(hundredths)
     return nearest / 100 if -0.5 < hundredths - nearest < 0.5 else round(rating, 2)
 
 
-def _values(batch: pa.RecordBatch, names: Sequence[str]) -> list[list]:
+def values_of(batch: pa.RecordBatch, names: Sequence[str]) -> list[list]:
+    """Some columns as lists. Going through NumPy is much faster than converting them directly."""
     return [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]

@@ -1,6 +1,6 @@
 """Joins that choose their plan by measured sizes, and that spread a hot key over several tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +46,25 @@ def salted_join(
     finds a partner and a full outer join is right as well. Rows that are equal in `spread_by`, by
     default in all columns, stay together; aggregate many equal rows before joining them.
     """
-    salted = rows.withColumn("_salt", F.xxhash64(*(spread_by or rows.columns)))
-    slicing = plan_slices(salted, keys, ["_salt"])
-    if slicing is None:
-        return rows.join(table, list(keys), how)
-    every_slice = F.explode(F.sequence(F.lit(0), LAST_SLICE))
-    copies = slicing.with_last_slice(table).withColumn(SLICE, every_slice)
-    joined = slicing.assign(salted).join(copies, [*keys, SLICE], how)
-    return joined.drop("_salt", SLICE, LAST_SLICE)
+    return plan_salted_join(rows, keys, spread_by or rows.columns, how)(rows, table)
+
+
+def plan_salted_join(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Find the hot keys once, for any number of `salted_join`s of these rows or of wider ones."""
+    salt = F.xxhash64(*spread_by)
+    slicing = plan_slices(rows.withColumn("_salt", salt), keys, ["_salt"])
+
+    def join(rows: DataFrame, table: DataFrame) -> DataFrame:
+        if slicing is None:
+            return rows.join(table, list(keys), how)
+        every_slice = F.explode(F.sequence(F.lit(0), LAST_SLICE))
+        copies = slicing.with_last_slice(table).withColumn(SLICE, every_slice)
+        joined = slicing.assign(rows.withColumn("_salt", salt)).join(copies, [*keys, SLICE], how)
+        return joined.drop("_salt", SLICE, LAST_SLICE)
+
+    return join
 
 
 def join_one_to_one(rows: DataFrame, parts: Sequence[DataFrame], key: str) -> DataFrame:

@@ -5,6 +5,7 @@ column, and has a size that the planner knows. Everything lies in one folder tha
 under `spark.checkpoint.dir` and that goes away when the application ends.
 """
 
+import json
 import tempfile
 import threading
 import uuid
@@ -12,7 +13,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.sources import files
 
@@ -89,6 +91,13 @@ class RollingTable:
         self._own_folder = folder
         return spark.read.schema(rows.schema).parquet(folder)
 
+    def advance_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+        """As `advance`, with some named aggregates of the rows that cost no job of their own."""
+        seen = Observation()
+        # Arrays reach Python from an observation only as text.
+        stored = self.advance(rows.observe(seen, F.to_json(F.struct(*aggregates)).alias("all")))
+        return stored, json.loads(seen.get["all"])
+
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:

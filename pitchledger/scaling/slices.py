@@ -79,11 +79,15 @@ def plan_slices(
     order: Sequence[str],
     slice_rows: int | None = None,
     row_count: int | None = None,
+    may_grow: bool = True,
 ) -> Slicing | None:
     """Find the hot keys and where to cut them; None without any.
 
     A key is hot if it alone would fill an ordinary task of a shuffle or, where `slice_rows` is
     given, two slices of that size. `rows` is scanned up to twice, so it should be stored.
+
+    Slices grow where a table would have more than `MOST_SLICES`. A caller whose results depend on
+    the cuts rules that out with `may_grow`, and gets an error instead.
     """
     spark = rows.sparkSession
     total = rows.count() if row_count is None else row_count
@@ -91,7 +95,10 @@ def plan_slices(
     if slice_rows is None:
         task_rows = max(HOT_KEY_ROWS.of(spark), total // shuffle_partitions(spark))
         slice_rows, fewest_slices = task_rows // _SLICES_PER_TASK, _SLICES_PER_TASK
-    slice_rows = max(slice_rows, math.ceil(total / MOST_SLICES), 1)
+    smallest = max(math.ceil(total / MOST_SLICES), 1)
+    if slice_rows < smallest and not may_grow:
+        raise ValueError(f"{total} rows need slices of at least {smallest}, not {slice_rows}")
+    slice_rows = max(slice_rows, smallest)
     if total < fewest_slices * slice_rows:
         return None
 

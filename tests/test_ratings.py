@@ -1,6 +1,8 @@
 """Ratings and features on matches small enough to check by hand, and laws that they must obey."""
 
+import logging
 import random
+import re
 from statistics import fmean
 
 import pytest
@@ -8,14 +10,16 @@ import pytest
 from pitchledger.operators.cleaning import played_matches
 from pitchledger.operators.features import featured_table
 from pitchledger.operators.importance import with_importance
-from pitchledger.operators.sequence import with_rising_id
+from pitchledger.operators.sequence import with_consecutive_id
+from pitchledger.ratings import sweeps
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.ratings.reports import approximate_ratings
+from pitchledger.scaling import slices
 from pitchledger.scaling.scratch import materialize
 from pitchledger.schema import DOWNLOAD, FEATURES, RATING_FEATURES, WEIGHTS
 from tests import brute_force
 from tests.made_up import numbered, record
-from tests.support import assert_same_rows, configured, frame, pick, rows_in
+from tests.support import assert_same_rows, configured, frame, pick, plan_of, rows_in
 
 
 def stored_matches(spark, records: list[dict]):
@@ -65,7 +69,7 @@ def test_a_worked_example(spark):
 def test_ids_rise_even_if_row_ids_span_all_of_bigint(spark):
     places = [(2**63 - 1, "2020-01-01"), (-(2**63), "2020-01-02"), (0, "2020-01-02")]
     rows = [{**record(day, "A", f"B{n}", 1, 0), "row_id": n} for n, day in places]
-    with_ids = with_rising_id(played_matches(frame(spark, rows, DOWNLOAD)))
+    with_ids = with_consecutive_id(played_matches(frame(spark, rows, DOWNLOAD)))
     assert [row["inc_id"] for row in brute_force.in_playing_order(rows_in(with_ids))] == [1, 2, 3]
 
 
@@ -99,10 +103,47 @@ def test_each_sweep_brings_approximate_ratings_closer(spark):
     in_one_pass = brute_force.rate(brute_force.in_playing_order(rows_in(matches)))
     exact = {row["row_id"]: row["home_elo"] for row in in_one_pass}
     mean_errors = []
-    for sweeps in (1, 4):
-        rows = rows_in(approximate_ratings(matches, sweeps, leg_matches=50))
+    for count in (1, 4):
+        rows = rows_in(approximate_ratings(matches, count, leg_matches=50))
         errors = [abs(row["home_elo"] - exact[row["row_id"]]) for row in rows]
         assert len(rows) == len(exact)
         assert not any(error for row, error in zip(rows, errors) if row["exact"])
         mean_errors.append(fmean(errors))
     assert 0 < mean_errors[1] < min(0.5, mean_errors[0] / 10)
+
+
+def test_approximate_ratings_do_not_depend_on_the_session(spark):
+    matches, found = stored_matches(spark, league(1000, teams=30)), []
+    for tasks in ("4", "32"):
+        settings = {"spark.sql.shuffle.partitions": tasks, "spark.pitchledger.legMatches": tasks}
+        with configured(spark, settings):
+            found.append(rows_in(approximate_ratings(matches, sweeps=2, leg_matches=50)))
+    assert not all(row["exact"] for row in found[0])
+    assert_same_rows(*found)
+
+
+def test_a_leg_size_that_results_depend_on_is_never_changed_silently(spark, monkeypatch):
+    monkeypatch.setattr(slices, "MOST_SLICES", 3)
+    with pytest.raises(ValueError, match="need slices of at least"):
+        approximate_ratings(stored_matches(spark, league(100, teams=30)), leg_matches=10)
+
+
+def test_sweeps_replay_only_open_legs_and_never_move_the_matches(spark, monkeypatch, caplog):
+    # In the second pool every team plays twice in a row, so few guesses can move.
+    chain = [record(f"{1000 + n}-01-01", f"T{n}", f"T{n + 1}", 1, 1) for n in range(1000)]
+    matches, plans = stored_matches(spark, league(400, teams=12) + chain), []
+    correct_starts = sweeps._correct_starts
+
+    def watched(stints, *others):
+        plans.append(plan_of(stints))
+        return correct_starts(stints, *others)
+
+    monkeypatch.setattr(sweeps, "_correct_starts", watched)
+    with caplog.at_level(logging.INFO, sweeps.__name__):
+        rate_matches(matches, ["row_id"], leg_matches=80)
+    open_legs = [entry.args[1] for entry in caplog.records if entry.name == sweeps.__name__]
+    assert open_legs and max(open_legs) <= 400 // 80
+    assert open_legs == sorted(set(open_legs), reverse=True)
+    for plan in plans:
+        shuffles = re.findall(r"\) Exchange\nInput.*points#.*\nArguments: .*, (\w+), \[", plan)
+        assert "InMemoryTableScan" in plan and set(shuffles) == {"REPARTITION_BY_NUM"}
