@@ -22,7 +22,6 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="a Spark setting; may be repeated",
     )
-    parser.set_defaults(session_defaults={})
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for group in (batch, reports, streams):
         group.register(commands)
@@ -34,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pitchledger").setLevel(logging.INFO)
-    spark = open_session(arguments.master, dict(arguments.conf), arguments.session_defaults)
+    spark = open_session(arguments.master, dict(arguments.conf))
     try:
         arguments.run(spark, arguments)
     except (MissingOutput, ValueError) as refusal:

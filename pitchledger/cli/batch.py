@@ -10,11 +10,17 @@ from pitchledger.models.splits import TEST_PERIOD, TRAINING_PERIOD, Period
 from pitchledger.operators.merge import merge_by_outcome, merge_corrections
 from pitchledger.plans import outcomes
 from pitchledger.plans.end_to_end import STAGES, run_all_stages
-from pitchledger.plans.feature_build import BuildOptions, build_from_csv, build_from_download
+from pitchledger.plans.feature_build import (
+    BuildOptions,
+    Ingest,
+    build_from_csv,
+    build_from_download,
+    ingest_files,
+)
 from pitchledger.plans.lake import Lake
 from pitchledger.schema import ALIASES
 from pitchledger.sources import files
-from pitchledger.sources.csv_text import read_lines
+from pitchledger.sources.csv_files import CsvFiles
 from pitchledger.sources.tables import read_list, read_weights
 
 MERGE_RULES = {"by-outcome": merge_by_outcome, "corrections": merge_corrections}
@@ -56,7 +62,7 @@ def build(spark: SparkSession, arguments: Namespace) -> None:
     lake, weights = Lake(spark, arguments.lake), read_weights(spark, arguments.weights)
     choices = _build_options_of(spark, arguments)
     if arguments.csv:
-        build_from_csv(lake, read_lines(spark, arguments.csv), weights, choices)
+        build_from_csv(lake, _ingest_of(arguments), weights, choices)
     else:
         build_from_download(lake, spark.read.parquet(arguments.parquet), weights, choices)
     print(f"{lake.read_featured().count()} featured matches in {lake.featured}")
@@ -87,7 +93,7 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
     done = run_all_stages(
         Lake(spark, arguments.lake),
         _run_name(spark, arguments, training, test),
-        lambda: read_lines(spark, arguments.csv),
+        _ingest_of(arguments),
         read_weights(spark, arguments.weights),
         training,
         test,
@@ -100,6 +106,11 @@ def run(spark: SparkSession, arguments: Namespace) -> None:
 
 def _add_build_options(parser: ArgumentParser) -> None:
     options.add_weights(parser)
+    parser.add_argument(
+        "--skip-bad-files",
+        action="store_true",
+        help="quarantine a CSV file with a bad header instead of refusing the download",
+    )
     parser.add_argument(
         "--aliases",
         help="alias_id, former_name and new_name; builds the features under normalized names",
@@ -117,6 +128,11 @@ def _add_build_options(parser: ArgumentParser) -> None:
     )
 
 
+def _ingest_of(arguments: Namespace) -> Ingest:
+    path, skip_bad_files = arguments.csv, arguments.skip_bad_files
+    return lambda lake: ingest_files(lake, CsvFiles.read(lake.spark, path), skip_bad_files)
+
+
 def _build_options_of(spark: SparkSession, arguments: Namespace) -> BuildOptions:
     aliases = read_list(spark, arguments.aliases, ALIASES) if arguments.aliases else None
     return BuildOptions(MERGE_RULES[arguments.merge], aliases, arguments.rating_sweeps)

@@ -11,27 +11,20 @@ from pitchledger.plans.lake import Lake
 from pitchledger.plans.outcomes import saved_predictor
 from pitchledger.schema import DOWNLOAD, FEED, FORECASTS, require_schema
 from pitchledger.sources.exports import read_table
-from pitchledger.sources.replay import watch_folder, watch_text
+from pitchledger.sources.replay import watch_files, watch_folder
 from pitchledger.sources.tables import read_weights
+from pitchledger.streaming.chain import LivePredictions
 from pitchledger.streaming.fixtures import FixturePredictions, OpenFixtures
-from pitchledger.streaming.ingest import CsvIngest, FeedQuarantine, LiveMatchTable
+from pitchledger.streaming.ingest import CsvFileIngest, FeedQuarantine, LiveMatchTable
 from pitchledger.streaming.job import ResultsJob, StreamJob
 from pitchledger.streaming.monitoring import DailyFeedCounts, ForecastAccuracy
 from pitchledger.streaming.records import LiveForm, LiveHeadToHead
 from pitchledger.streaming.rerating import LiveFeatures, LiveRatings
 
-# The state has an entry for every match that was ever reported, so it belongs on disk.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 def register(commands) -> None:
     """Add `stream` with one command per job."""
     parser = commands.add_parser("stream", help="Keep a table current as files arrive.")
-    parser.set_defaults(session_defaults=STATE_ON_DISK)
     jobs = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
 
     _add_job(jobs, "matches", matches, options.add_weights, _add_history)
@@ -42,6 +35,7 @@ def register(commands) -> None:
     _add_job(jobs, "open-fixtures", open_fixtures)
     _add_job(jobs, "daily-counts", daily_counts)
     _add_job(jobs, "predictions", predictions, options.add_lake)
+    _add_job(jobs, "chain", chain, options.add_lake, options.add_weights, _add_history)
     _add_job(jobs, "forecast-accuracy", forecast_accuracy, _add_forecasts)
     _add_job(jobs, "csv", csv, options.add_weights)
     _add_job(jobs, "features", features, options.add_weights)
@@ -92,6 +86,13 @@ def predictions(spark: SparkSession, arguments: Namespace) -> None:
     _follow_feed(job, arguments)
 
 
+def chain(spark: SparkSession, arguments: Namespace) -> None:
+    """A lake's model's prediction for every open fixture, revised as the feed brings results."""
+    weights = read_weights(spark, arguments.weights)
+    predict = saved_predictor(Lake(spark, arguments.lake))
+    _follow_results(LivePredictions(spark, arguments.folder, weights, predict), arguments)
+
+
 def forecast_accuracy(spark: SparkSession, arguments: Namespace) -> None:
     """Each outside model's accuracy per month, from its forecasts and the feed."""
     forecasts = watch_folder(spark, arguments.forecasts, FORECASTS, arguments.files_per_batch)
@@ -100,8 +101,8 @@ def forecast_accuracy(spark: SparkSession, arguments: Namespace) -> None:
 
 def csv(spark: SparkSession, arguments: Namespace) -> None:
     """The distinct played matches in arriving CSV files."""
-    job = CsvIngest(spark, arguments.folder, read_weights(spark, arguments.weights))
-    _follow(job, arguments, watch_text(spark, arguments.input, arguments.files_per_batch))
+    job = CsvFileIngest(spark, arguments.folder, read_weights(spark, arguments.weights))
+    _follow(job, arguments, watch_files(spark, arguments.input, arguments.files_per_batch))
 
 
 def features(spark: SparkSession, arguments: Namespace) -> None:

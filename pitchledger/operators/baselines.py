@@ -10,6 +10,8 @@ from pitchledger.scaling.scratch import materialize
 from pitchledger.scaling.windows import totals_before_each_day
 from pitchledger.schema import DRAW
 
+TOTALS = {"match_count": "bigint", "decisive_count": "bigint", "goal_sum": "bigint"}
+
 
 class FormDefaults(NamedTuple):
     """The form of a team before its first match; all None if there are no matches to go by."""
@@ -25,19 +27,28 @@ def overall_baselines(matches: DataFrame) -> DataFrame:
     The default win rate is the share of matches that either side won, and the default for goals
     scored counts the goals of both sides. Only the default for goals conceded is per side.
     """
-    count, goals = F.col("match_count"), F.col("goal_sum")
     totals = matches.agg(
         *_totals(),
         _sum("home_score").alias("home_goal_sum"),
         _sum("away_score").alias("away_goal_sum"),
     )
-    return totals.withColumns(
-        {
-            "default_win_rate": round_half_even(F.try_divide("decisive_count", count)),
-            "default_goals": round_half_even(F.try_divide(goals, count)),
-            "default_conceded": rounded_quotient(goals, count * 2),
-        }
-    )
+    return _with_defaults(totals)
+
+
+def match_totals(matches: DataFrame) -> DataFrame:
+    """One row of the `TOTALS`, which can be added up over parts of a table."""
+    return matches.agg(*_totals())
+
+
+def defaults_from(totals: DataFrame) -> FormDefaults:
+    """The defaults that follow from any number of rows of `match_totals`."""
+    baselines = _with_defaults(summed_totals(totals))
+    return FormDefaults(*baselines.select(*FormDefaults._fields).first())
+
+
+def summed_totals(totals: DataFrame) -> DataFrame:
+    """Any number of rows of `match_totals` as one."""
+    return totals.agg(*(_sum(name).alias(name) for name in TOTALS))
 
 
 def form_defaults(matches: DataFrame) -> FormDefaults:
@@ -58,6 +69,17 @@ def daily_baselines(matches: DataFrame) -> DataFrame:
     )
 
 
+def _with_defaults(totals: DataFrame) -> DataFrame:
+    count, goals = F.col("match_count"), F.col("goal_sum")
+    return totals.withColumns(
+        {
+            "default_win_rate": round_half_even(F.try_divide("decisive_count", count)),
+            "default_goals": round_half_even(F.try_divide(goals, count)),
+            "default_conceded": rounded_quotient(goals, count * 2),
+        }
+    )
+
+
 def _totals() -> list[Column]:
     return [
         F.count("*").alias("match_count"),

@@ -39,8 +39,11 @@ class Standings:
     defaults: FormDefaults
 
     @classmethod
-    def of(cls, ledger: DataFrame) -> Self:
-        """Compute the standings once, for any number of lookups, from a stored `rating_ledger`."""
+    def of(cls, ledger: DataFrame, defaults: FormDefaults | None = None) -> Self:
+        """Compute the standings once, for any number of lookups, from a stored `rating_ledger`.
+
+        Given the `defaults`, the ledger need only hold the matches of the teams to be looked up.
+        """
 
         def teams() -> DataFrame:
             states = form_after(team_timeline(ledger, elo=AFTER))
@@ -48,8 +51,10 @@ class Standings:
             states = states.select("team", *PLAYING_ORDER, *FORM_COLUMNS, "elo", until)
             return materialize(states.where(F.col("until") > F.col("formated_date")))
 
-        states, defaults = in_parallel(ledger.sparkSession, teams, lambda: form_defaults(ledger))
-        return cls(states, meetings(ledger, *PLAYING_ORDER), defaults)
+        states, averages = in_parallel(
+            ledger.sparkSession, teams, lambda: defaults or form_defaults(ledger)
+        )
+        return cls(states, meetings(ledger, *PLAYING_ORDER), averages)
 
     def features_for(self, fixtures: DataFrame) -> DataFrame:
         """Each stored fixture's `row_id`, day and teams, with the twelve features."""

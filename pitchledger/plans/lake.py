@@ -10,6 +10,9 @@ from pitchledger.scaling.scratch import scratch_folder
 from pitchledger.sources.exports import read_table
 from pitchledger.sources.versioned import VersionedTable
 
+# The featured table of a build has a folder for each value of this.
+YEAR = "match_year"
+
 
 class Lake:
     """The folders under one root, on any file system that the cluster shares.
@@ -23,6 +26,7 @@ class Lake:
 
         self.records = f"{root}/records"
         self.quarantined_lines = f"{root}/quarantine/lines"
+        self.quarantined_text = f"{root}/quarantine/text"
         self.quarantined_rows = f"{root}/quarantine/rows"
         self.match_table = VersionedTable(spark, f"{root}/matches", MERGED)
         self.fixtures = f"{root}/fixtures"
@@ -57,4 +61,6 @@ class Lake:
     def read_featured(self, period: Period | None = None) -> DataFrame:
         """The stored featured table, or its matches of one period."""
         featured = read_table(self.spark, self.featured)
-        return featured.where(period.holds_match()) if period else featured
+        if period and YEAR in featured.columns:
+            featured = featured.where(featured[YEAR].between(period.start.year, period.end.year))
+        return (featured.where(period.holds_match()) if period else featured).drop(YEAR)

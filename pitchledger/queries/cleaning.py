@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.operators import aliases, cleaning, importance, quality, venues
-from pitchledger.plans.feature_build import ingest_lines
+from pitchledger.plans.feature_build import ingest_files, ingest_lines
 from pitchledger.plans.lake import Lake
 from pitchledger.queries.inputs import Inputs
 from pitchledger.scaling.parallel import in_parallel
 from pitchledger.schema import MATCH_KEY, RECORD, TEAMS
+from pitchledger.sources.csv_files import CsvFiles, verdicts
 from pitchledger.sources.exports import write_table
 
 
@@ -18,6 +19,12 @@ def ingest_results_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parsed.select("line_id", "file_name", "accepted", *RECORD)
 
 
+def ingest_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each record of whole CSV files with its status; records and quarantine are written."""
+    files = CsvFiles.of_contents(Inputs(spark, sf_dir).read("result_files"))
+    return verdicts(ingest_files(Lake.temporary(spark), files, skip_bad_files=True))
+
+
 def clean_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The played matches, each once, with outcome, goal total, venue flag and importance."""
     return Inputs(spark, sf_dir).matches()

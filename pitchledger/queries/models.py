@@ -17,7 +17,7 @@ from pitchledger.models.splits import TEST_PERIOD, TRAINING_PERIOD
 from pitchledger.operators.cleaning import unplayed_fixtures
 from pitchledger.plans import experiments, outcomes
 from pitchledger.plans.end_to_end import run_all_stages
-from pitchledger.plans.feature_build import store_featured
+from pitchledger.plans.feature_build import ingest_lines
 from pitchledger.plans.lake import Lake
 from pitchledger.queries.inputs import Inputs
 from pitchledger.ratings.elo import LEDGER, rating_ledger
@@ -96,8 +96,8 @@ def results_to_predictions(
 ) -> DataFrame:
     """Go from CSV text to fixture predictions in two sittings, the first ending after training."""
     inputs, lake = Inputs(spark, sf_dir), Lake.temporary(spark)
-    read_lines = partial(inputs.read, "result_lines")
-    run = partial(run_all_stages, lake, "first", read_lines, inputs.weights(), settings=settings)
+    ingest = partial(ingest_lines, lines=inputs.read("result_lines"))
+    run = partial(run_all_stages, lake, "first", ingest, inputs.weights(), settings=settings)
     run(stop_after="training")
     run()
 
@@ -181,7 +181,7 @@ def _train_anew(inputs: Inputs, settings: Boosting) -> Lake:
 
 def _featured_lake(inputs: Inputs, model: str | None = None) -> Lake:
     lake = Lake.temporary(inputs.spark, model)
-    store_featured(lake, inputs.model_table())
+    exports.write_table(inputs.model_table().sortWithinPartitions("formated_date"), lake.featured)
     return lake
 
 

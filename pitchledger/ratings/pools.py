@@ -15,15 +15,29 @@ from pitchledger.schema import TEAMS
 POOLS = {"team": "string", "pool": "string"}
 
 
-def team_pools(matches: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Each `team` with its `pool`, named after any one member.
+def team_pools(matches: DataFrame) -> DataFrame:
+    """Each `team` with its `pool`, named after any one member."""
+    return connected_components(matches.select(*TEAMS)).toDF(*POOLS)
 
-    `known` is an earlier result, which then stands in for the matches behind it.
+
+def pools_linked_by(matches: DataFrame, known: DataFrame) -> DataFrame:
+    """Each `team` in a pool that the stored matches touch, with its `pool` now and its `old_pool`.
+
+    `known` has the pools before these matches. In the search a known pool stands in for all its
+    teams, so the search grows with the matches alone.
     """
-    links = matches.select(*TEAMS)
-    if known is not None:
-        links = links.union(known.select(*POOLS))
-    return connected_components(links).toDF(*POOLS)
+    playing = matches.select(F.explode(F.array(*TEAMS)).alias("team"))
+    of_playing = materialize(known.join(playing, "team", "left_semi").select(*POOLS))
+    links = matches.select(*TEAMS).distinct()
+    for side in TEAMS:
+        links = lookup(links, of_playing.toDF(side, f"{side}_pool"), [side])
+    ends = (F.coalesce(f"{side}_pool", side).alias(side) for side in TEAMS)
+    merged = connected_components(links.select(*ends)).toDF("old_pool", "pool")
+
+    members = lookup(known.select(*POOLS).toDF("team", "old_pool"), merged, ["old_pool"], "inner")
+    old_names = of_playing.select(F.col("pool").alias("old_pool")).distinct()
+    newcomers = merged.join(old_names, "old_pool", "left_anti").toDF(*POOLS)
+    return members.unionByName(newcomers, allowMissingColumns=True)
 
 
 def describe_pools(matches: DataFrame) -> DataFrame:

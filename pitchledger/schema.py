@@ -27,6 +27,7 @@ RECORD: Schema = {
 DOWNLOAD: Schema = {"row_id": "bigint", **RECORD}
 FEED: Schema = {"message_id": "bigint", "sent_at": "timestamp", **RECORD}
 CSV_LINES: Schema = {"line_id": "bigint", "file_name": "string", "line": "string"}
+CSV_FILES: Schema = {"file_id": "bigint", "file_name": "string", "content": "string"}
 ALIASES: Schema = {"alias_id": "bigint", "former_name": "string", "new_name": "string"}
 WEIGHTS: Schema = {"entry_no": "bigint", "tournament": "string", "weight": "int"}
 FORECASTS: Schema = {

@@ -23,18 +23,21 @@ DEFAULT_SETTINGS = {
 
 
 def open_session(
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
-    defaults: Mapping[str, str] | None = None,
+    master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Open a session; without `master` it is the one that `spark-submit` was given.
 
-    `settings` overrule everything else. `defaults` apply only where nothing else is configured.
+    `settings` overrule everything else.
     """
     builder = SparkSession.builder.appName("pitchledger")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in {**DEFAULT_SETTINGS, **(defaults or {})}.items():
+    set_defaults(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of the settings for which nothing is configured."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

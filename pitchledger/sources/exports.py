@@ -27,6 +27,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """As `write_table`, with a folder for each value of an integer column."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", column)
+    if not any(name.startswith(column) for name in files.list_names(rows.sparkSession, path)):
+        # Without rows there would be no file to tell the schema.
+        rows.drop(column).limit(0).write.parquet(f"{path}/{column}=0")
+    mark_complete(rows.sparkSession, path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read what `write_table` wrote, refusing a table that is not complete."""
     require_complete(spark, path)

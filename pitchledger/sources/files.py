@@ -4,6 +4,7 @@ They go through Hadoop, so a path can be anything that the cluster can read.
 """
 
 import hashlib
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,15 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it has.
+
+    The last character is escaped in any case, so that a list of these never mixes patterns with
+    plain paths.
+    """
+    return re.sub(r"[\\*?\[\]{}]|.$", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = locate(spark, path)

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pitchledger.scaling.scratch import scratch_folder
@@ -17,14 +16,11 @@ def watch_folder(
     return _reader(spark, files_per_batch).schema(ddl(schema)).parquet(folder)
 
 
-def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the lines of arriving text files. A stream cannot number them: `line_id` is null."""
-    lines = _reader(spark, files_per_batch).text(folder)
-    return lines.select(
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
-    )
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the `path` of each file that arrives with any content, without reading it."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    files = _reader(spark, files_per_batch).format("binaryFile").schema(listing).load(folder)
+    return files.select("path")
 
 
 def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -> DataFrame:

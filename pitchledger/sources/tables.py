@@ -13,6 +13,7 @@ SCHEMAS = {
     "earlier_matches": schema.DOWNLOAD,
     "match_feed": schema.FEED,
     "result_lines": schema.CSV_LINES,
+    "result_files": schema.CSV_FILES,
     "forecasts": schema.FORECASTS,
     "team_aliases": schema.ALIASES,
     "tournament_weights": schema.WEIGHTS,

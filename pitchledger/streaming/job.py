@@ -18,9 +18,17 @@ from pitchledger.operators.cleaning import SCORES, with_result_columns
 from pitchledger.scaling.scratch import materialize, scratch_folder, scratch_scope
 from pitchledger.scaling.windows import latest_per_key
 from pitchledger.schema import MATCH_KEY, SENDING_ORDER, Schema
+from pitchledger.session import set_defaults
 from pitchledger.sources import files
 from pitchledger.sources.versioned import VersionedTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# The state has an entry for every match that was ever reported, so it belongs on disk, and a batch
+# should save only what it changed.
+_STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _log = logging.getLogger(__name__)
 
 
@@ -53,7 +61,11 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start after the last finished batch: until all input is read, or `every` so often."""
+        """Start after the last finished batch: until all input is read, or `every` so often.
+
+        This makes RocksDB the session's state store, unless the session has chosen one.
+        """
+        set_defaults(self.spark, _STATE_ON_DISK)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

@@ -10,7 +10,8 @@ from operator import itemgetter
 from statistics import fmean
 
 from pitchledger.queries import cleaning_sql, forecasts_sql, inputs_sql, streams_sql
-from pitchledger.schema import FEATURES, MATCH, RATING_FEATURES
+from pitchledger.schema import FEATURES, MATCH, RATING_FEATURES, RECORD
+from tests import plain_csv
 from tests.support import pick, run_sql
 
 END_OF_2024 = date(2024, 12, 31)
@@ -202,6 +203,16 @@ class BruteForce:
         matches = run_sql(self.folder, streams_sql.LIVE_MATCH_TABLE)
         return snapshot(rate(sorted(matches, key=itemgetter("date", "home_team", "away_team"))))
 
+    def live_fixture_features(self):
+        matches = run_sql(self.folder, streams_sql.LIVE_MATCH_TABLE)
+        matches.sort(key=itemgetter("date", "home_team", "away_team"))
+        rows = featured_fixtures(run_sql(self.folder, streams_sql.OPEN_FIXTURES), matches)
+        return pick(rows, "formated_date", "home_team", "away_team", *FEATURES)
+
+    def ingest_csv_files(self):
+        rows = plain_csv.parse_files(run_sql(self.folder, "FROM result_files"))
+        return pick(rows, "file_id", "line_no", "status", *RECORD)
+
     def elo_resume_from_snapshot(self):
         saved = careers(through_2024(self.rated))
         return [

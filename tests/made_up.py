@@ -77,6 +77,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "earlier_matches": numbered(earlier),
         "match_feed": feed,
         "result_lines": _lines(rng, records),
+        "result_files": csv_files(random.Random(seed)),
         "forecasts": _forecasts(rng, records + feed),
         "team_aliases": _aliases(),
         "tournament_weights": numbered(weights, "entry_no"),
@@ -194,6 +195,29 @@ def _lines(rng: random.Random, records: list[dict]) -> list[dict]:
     return numbered(rows, "line_id")
 
 
+def csv_files(rng: random.Random) -> list[dict]:
+    """Whole CSV files with all kinds of headers, and with quotes that pair up misleadingly."""
+    header, good = ",".join(RECORD), "2020-01-01,A0,A1,1,0,Cup,Port,A0,FALSE"
+    cities = ['"two\nlines"', f'"a\r\n\n{good}\n{header}\n""b"""']
+    cities += ['"open', 'stray"', '"x"y', '"\n"']
+    lines = [good, "", good.replace(",1,", ",one,"), *(good.replace("Port", c) for c in cities)]
+    lines += ['2020-01-02,"A\n0","A\n1",NA,,Cup,Port,"",true', 'x",A0,TRUE', '"', '",,,,,,,,"']
+    lines += [',,,,,,",,', ',,,,,,",,\n,,,,,,",,\n,,,,,,",,']
+    contents = [
+        rng.choice(["", "\ufeff"]) + end.join([header, *rng.choices(lines, k=40)]) + last_end
+        for end in ("\n", "\r\n")
+        for last_end in ("", end, f'{end}2020-01-01,"broken{end}off')
+    ]
+    swapped = header.replace("home_team,away_team", '"away_team","home_team"')
+    long_field = good.replace("Port", '"' + "line\n" * 2500 + '"')
+    contents += [f"{swapped}\n{good}", f',{header},note\n7,{good},"a\nb"\n{good}\n', header]
+    contents += [f"{header}\n{long_field}\n{good}", "", "\n", f"{good}\n{good}"]
+    bad_headers = [f"{header},city", header[5:], header.upper(), f'{header},"']
+    contents += [f"{first}\r\n{lines[3]}\n\n{good}\n" for first in bad_headers]
+    files = [{"file_name": f"part {n:02}.csv", "content": text} for n, text in enumerate(contents)]
+    return numbered(files, "file_id")
+
+
 def _aliases() -> list[dict]:
     renames = [(f"Chain {n:02}", f"CHAIN  {n + 1:02}") for n in range(11)]
     renames += [(f"Club {n}", f"Club {(n - 1) % 4 + 4}") for n in range(4, 8)]

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ TINY_LIMITS = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "24",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+_LISTED_COLUMNS = Path(__file__).with_name("query_columns.txt").read_text()
+QUERY_COLUMNS = dict(line.split(": ") for line in _LISTED_COLUMNS.splitlines())
 _printing = threading.Lock()
 
 
@@ -79,9 +82,17 @@ def run_all(steps: Iterable[Callable], run: Callable) -> dict[Callable, Future]:
         return {step: threads.submit(run, step) for step in steps}
 
 
+def query_rows(query: Callable, *arguments) -> list[dict]:
+    """The rows of a query, after checking the names, types and order of its listed columns."""
+    result = query(*arguments)
+    columns = ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+    assert columns == QUERY_COLUMNS.get(query.__name__, columns)
+    return rows_in(result)
+
+
 def run_queries(spark: SparkSession, folder: str, queries: Iterable[Callable]) -> dict:
     """The future rows of each query. An error only surfaces in the test that asks for the rows."""
-    return run_all(queries, lambda query: rows_in(query(spark, folder)))
+    return run_all(queries, lambda query: query_rows(query, spark, folder))
 
 
 def run_sql(folder: str, statement: str) -> list[dict]:

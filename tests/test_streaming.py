@@ -15,12 +15,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.queries import inputs_sql, streams_sql
+from pitchledger.queries import cleaning_sql, inputs_sql, streams_sql
 from pitchledger.queries.inputs import Inputs
+from pitchledger.ratings import pools
 from pitchledger.schema import DOWNLOAD, FEATURES, FEED, MATCH, TEAMS
 from pitchledger.sources.replay import watch_folder
 from pitchledger.sources.tables import SCHEMAS
 from pitchledger.sources.versioned import CHANGES
+from pitchledger.streaming.chain import LivePredictions
 from pitchledger.streaming.fixtures import FixturePredictions, OpenFixtures
 from pitchledger.streaming.ingest import CsvIngest, FeedQuarantine, LiveMatchTable
 from pitchledger.streaming.job import ResultsJob, StreamJob
@@ -66,7 +68,13 @@ def announced_features(tables: str) -> list[dict]:
     return pick(rows, "message_id", "formated_date", *TEAMS, "elo_diff", *SHOWN_AS, "predicted")
 
 
+def live_features(tables: str) -> list[dict]:
+    rows = brute_force.BruteForce(tables).live_fixture_features()
+    return [{**row, **{n: row[f] for n, f in SHOWN_AS.items()}, "predicted": 1} for row in rows]
+
+
 CASES = {
+    LivePredictions: Case(live_features, lambda inputs: (inputs.weights(), show_features)),
     LiveFeatures: Case(
         lambda tables: brute_force.BruteForce(tables).featured_matches(), weighted, ("raw_matches",)
     ),
@@ -143,6 +151,20 @@ def test_a_restart_loses_and_repeats_nothing(restarted, awkward_tables, job_clas
     assert_same_rows(restarted[job_class].result(), CASES[job_class].expected(awkward_tables))
 
 
+def test_faulty_lines_and_records_each_reach_their_quarantine(spark, awkward_tables, tmp_path):
+    inputs = Inputs(spark, awkward_tables)
+    job = CsvIngest(spark, str(tmp_path), inputs.weights())
+    job.catch_up(inputs.stream("result_lines"))
+
+    parsed = f"FROM ({cleaning_sql.PARSED_LINES})"
+    lines = f"FROM result_lines WHERE line_id IN (SELECT line_id {parsed} WHERE NOT accepted)"
+    assert_same_rows(rows_in(job.malformed.read()), run_sql(awkward_tables, lines))
+    unusable = f"accepted AND (({inputs_sql.IS_RESULT}) OR ({inputs_sql.IS_FIXTURE})) IS NOT TRUE"
+    records = run_sql(awkward_tables, f"SELECT line_id AS row_id {parsed} WHERE {unusable}")
+    assert records
+    assert_same_rows(pick(rows_in(job.rejected.read()), "row_id"), records)
+
+
 def test_history_cannot_be_loaded_after_the_feed(spark, awkward_tables, tmp_path):
     job = LiveForm(spark, str(tmp_path))
     (tmp_path / "checkpoint").mkdir()
@@ -163,19 +185,50 @@ class TestRecentNews:
         made_up.record("2025-02-01", "A1", "Newcomer", 2, 2),
     ]
 
-    def test_ratings(self, spark, tmp_path):
+    def test_ratings(self, spark, tmp_path, monkeypatch):
         sent = [{**row, "sent_at": 0} for row in made_up.numbered(self.news, "message_id")]
         tables = {"raw_matches": made_up.numbered(self.history), "match_feed": sent}
         inputs = Inputs(spark, made_up.write_tables(tmp_path, tables))
         deliver(tmp_path / "feed", sent, FEED)
         job = LiveRatings(spark, str(tmp_path / "job"), inputs.weights())
         job.load_history(inputs.played())
+        searched, search = [], pools.connected_components
+
+        def watched_search(links: DataFrame) -> DataFrame:
+            searched.extend(name for link in links.collect() for name in link)
+            return search(links)
+
+        monkeypatch.setattr(pools, "connected_components", watched_search)
         ratings = job.catch_up(watch_folder(spark, str(tmp_path / "feed"), FEED))
 
         expected = brute_force.BruteForce(inputs.folder).stream_elo_ratings()
         assert_same_rows(rows_in(ratings), expected)
         assert job.ledger.versions()[-1].kind == CHANGES
         assert job.ledger.written_by("batch-0").count() == 3
+        assert sorted(name[0] for name in set(searched)) == ["A", "N"]
+
+    def test_predictions(self, spark, tmp_path):
+        announced = [
+            made_up.record(day, *teams, None, None)
+            for day, *teams in [("2025-03-01", "A2", "A3"), ("2025-03-01", "B0", "B3")]
+            + [("2025-02-01", "A1", "Newcomer")]
+        ]
+        # The first result swaps the score of a stored match, which leaves the averages as they are.
+        swapped = made_up.record("2025-01-03", "A0", "A4", 1, 3)
+        sent = made_up.numbered([*announced, swapped, self.news[1]], "message_id")
+        sent = [{**row, "sent_at": 0} for row in sent]
+        history = {"raw_matches": made_up.numbered(self.history)}
+        inputs = Inputs(spark, made_up.write_tables(tmp_path, history))
+        job = LivePredictions(spark, str(tmp_path / "job"), inputs.weights(), show_features)
+        job.load_history(inputs.played())
+        for first, end in [(0, 3), (3, 4), (4, 5)]:
+            deliver(tmp_path / "feed", sent[first:end], FEED)
+            stored = rows_in(job.catch_up(watch_folder(spark, str(tmp_path / "feed"), FEED)))
+            (so_far := tmp_path / f"after{end}").mkdir()
+            tables = made_up.write_tables(so_far, {**history, "match_feed": sent[:end]})
+            assert_same_rows(stored, live_features(tables))
+        revised = job.predictions.written_by("batch-1").collect()
+        assert {row.home_team for row in revised} == {"A1", "A2"}
 
     def test_features(self, spark, tmp_path):
         # The first row arrives last, and repeats a record that is stored under a higher id.
