@@ -45,10 +45,13 @@ def close_links(fingerprints: DataFrame, distance: int, cell_homes: int = 250_00
         raise ValueError(f"the distance must be between 0 and {LARGEST_DISTANCE} bits")
     spark, count = fingerprints.sparkSession, fingerprints.count()
     code = Covering(distance, _cell_bits(fingerprints, count, cell_homes))
+    tasks = task_count(spark, count, fewest_rows=2_000, most_rows=cell_homes)
     return (
         fingerprints.select("fingerprint")
+        # One file split holds millions of fingerprints, too many for one task to send on their way.
+        .repartition(tasks, "fingerprint")
         .mapInArrow(partial(_travel, code=code), "cell bigint, visitor boolean, fingerprint bigint")
-        .repartition(task_count(spark, count, 2_000, cell_homes), "cell")
+        .repartition(tasks, "cell")
         .sortWithinPartitions("visitor")
         .mapInArrow(
             partial(_meet, code=code, limit=TASK_LINKS.of(spark)), "node bigint, component bigint"

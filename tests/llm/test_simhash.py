@@ -79,7 +79,7 @@ def test_one_row_of_each_group_stays(spark, expected):
     "distance, cell_homes", [(1, 10**6), (2, 10**6), (2, 20), (2, 1), (3, 500)]
 )
 def test_anchors_miss_no_link_and_invent_none(spark, monkeypatch, distance, cell_homes):
-    monkeypatch.setattr(anchors, "task_count", lambda *_: 7)
+    monkeypatch.setattr(anchors, "task_count", lambda *_, **__: 7)
     draw = random.Random(distance)
 
     def near(value: int, bits: int) -> int:
