@@ -15,7 +15,7 @@ are then merged by their bytes before any shuffle, and however many they are the
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchledger.llm.rows import (
@@ -49,9 +49,8 @@ def find_copies(
     A bucket holds up to `bucket_keys` keys of `key_bits` bits. Neither changes the result.
     """
     folder = folder or scratch_folder(docs.sparkSession, "index")
-    key = F.shiftrightunsigned(F.xxhash64("folded"), 64 - key_bits).alias("key")
     texts = docs.select(doc_id(), F.xxhash64(text()).alias("raw_hash"), text())
-    digest = F.sha2("folded", 256).alias("text_sha256")
+    key, digest = _key(key_bits), F.sha2("folded", 256).alias("text_sha256")
     rows = materialize(_folded(texts).select(*_ROW, key, digest))
 
     def texts_under(keys: DataFrame) -> DataFrame:
@@ -83,6 +82,28 @@ def drop_copies(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return without_ids(docs, find_copies(docs, folder).where("NOT kept"))
 
 
+def look_up(arriving: DataFrame, indexed: DataFrame, folder: str) -> DataFrame:
+    """Each arriving row's `doc_id` with the `keep_id` of its text in an index; null if it is new.
+
+    `indexed` are the documents from which `find_copies` built the index in `folder`. Only those
+    that an arriving key points to are compared, byte for byte. Rows that share an id share their
+    answer.
+    """
+    spark = arriving.sparkSession
+    directory = Directory.read(spark, f"{folder}/directory")
+    rows = _folded(arriving.select(doc_id(), text()))
+    rows = directory.locate(rows.select("doc_id", _key(directory.key_bits), "folded"))
+    entries = spark.read.parquet(f"{folder}/entries")
+    hits = entries.join(rows.select("bucket", "key").distinct(), ["bucket", "key"], "left_semi")
+    pointers = materialize(hits.select("key", F.col("keep_id").alias("doc_id")))
+
+    pointed_to = join_narrow(indexed.select(doc_id(), text()), pointers, ["doc_id"], "inner")
+    known = _folded(pointed_to).select("key", "doc_id", "folded").toDF("key", "keep_id", "known")
+    equal = join_skewed(rows, materialize(known), "key", "doc_id", "inner").where("folded = known")
+    equal = equal.groupBy("doc_id").agg(F.max("keep_id").alias("keep_id"))
+    return join_narrow(arriving.select(doc_id()), materialize(equal), ["doc_id"], "left")
+
+
 @dataclass(frozen=True)
 class Directory:
     """The 2 ** `depth` slots, each with its `bucket` and the `local_depth` of that."""
@@ -115,6 +136,16 @@ class Directory:
                 directory = directory._doubled()
             directory = directory._split(overfull)
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Self:
+        """The directory that `write` stored."""
+        slots = spark.read.parquet(path)
+        return cls(slots.drop("key_bits"), *slots.groupBy().max("local_depth", "key_bits").first())
+
+    def write(self, path: str) -> None:
+        """Store the slots in a new folder."""
+        self.slots.withColumn("key_bits", F.lit(self.key_bits)).write.parquet(path)
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add the `bucket` and `local_depth` of each row's `key`."""
         slot = F.shiftright("key", self.key_bits - self.depth)
@@ -154,10 +185,14 @@ def _write_index(distinct_texts: DataFrame, directory: Directory, folder: str) -
         .select("bucket", "key", "link", "chained", "keep_id", "group_size", "folded")
     )
     entries.write.parquet(f"{folder}/entries")
-    directory.slots.write.parquet(f"{folder}/directory")
+    directory.write(f"{folder}/directory")
     return spark.read.schema(entries.schema).parquet(f"{folder}/entries")
 
 
+def _key(bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64("folded"), 64 - bits).alias("key")
+
+
 def _folded(texts: DataFrame) -> DataFrame:
     # `lower` is much faster than `translate`, but would also change letters beyond A to Z.
     is_ascii = F.octet_length("text") == F.length("text")

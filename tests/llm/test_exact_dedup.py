@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from pitchledger.llm.exact_dedup import drop_copies, find_copies
+from pitchledger.llm.exact_dedup import drop_copies, find_copies, look_up
 from tests.llm import corpus
 from tests.support import TINY_LIMITS, assert_same_rows, configured, rows_in
 
@@ -69,3 +69,11 @@ def test_the_last_row_of_each_text_stays(spark):
     wanted = {row["keep_id"] for row in by_dictionary(rows)}
     assert len(kept) == len(wanted) and set(corpus.by_id(kept)) == wanted
     assert corpus.carries_extra_columns(kept)
+
+
+def test_arriving_texts_are_looked_up_by_their_bytes(spark, tmp_path):
+    indexed = corpus.table(spark, ROWS)
+    find_copies(indexed, str(tmp_path), bucket_keys=3, key_bits=5)
+    arriving = corpus.documents(["hOT tEXT", None, "never seen", "École", "écolE "])
+    found = look_up(corpus.crowded(corpus.table(spark, arriving)), indexed, str(tmp_path))
+    assert dict(found.collect()) == {0: 119, 1: 9001, 2: None, 3: 202, 4: None}
