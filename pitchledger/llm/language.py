@@ -75,14 +75,14 @@ class LanguageModel:
             .groupBy("label")
             .applyInArrow(
                 lambda vectors: _cluster(vectors, settings),
-                "label string, number bigint, centroid array<float>",
+                "label string, number bigint, centroid array<float>, radius double",
             )
             .toArrow()
             .sort_by([("label", "ascending"), ("number", "ascending")])
         )
         rows = clusters["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
-        model = cls(idf, rows.T.copy(), clusters["label"].to_pylist(), [1.0] * len(rows))
-        return model._calibrated(labelled, settings)
+        languages, radii = clusters["label"].to_pylist(), clusters["radius"].to_pylist()
+        return cls(idf, rows.T.copy(), languages, radii)._calibrated(labelled, settings)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `nearest` language, cosine `score`, `rejected` and `language`.
@@ -122,7 +122,7 @@ class LanguageModel:
 
         best = {self.languages[n]: n for n in np.argsort(own, kind="stable")}
         kept = sorted({*best.values(), *np.flatnonzero(2 * own > everything)})
-        # A centroid of few texts lies closer to them than to new ones, so the widest one counts.
+        radii = np.maximum(radii, self.radii)
         widest = {self.languages[n]: radii[n] for n in sorted(kept, key=radii.take)}
         return replace(
             self,
@@ -201,15 +201,30 @@ def _cluster(vectors: pa.Table, settings: LanguageSettings) -> pa.Table:
     for _ in range(settings.rounds):
         nearest = cosines(centres).argmax(axis=0)
         centres = [centre_of(nearest == number) for number in np.unique(nearest)]
+    final = cosines(centres)
+    members = (own[final.argmax(axis=0) == number] for number, own in enumerate(final))
     return pa.table(
         {
             "label": pa.repeat(vectors["label"][0], len(centres)),
             "number": np.arange(len(centres)),
             "centroid": centres,
+            "radius": [_radius_if_new(own, settings.coverage) for own in members],
         }
     )
 
 
+def _radius_if_new(cosines: np.ndarray, coverage: float) -> float:
+    """How far a centroid's texts lie from it when each in turn is left out of it.
+
+    A centroid of few texts is closer to those than to new ones, which it would wrongly reject.
+    """
+    if len(cosines) < 2:
+        return 0.0
+    length = cosines.sum()
+    to_the_others = (length * cosines - 1) / np.sqrt(length**2 - 2 * length * cosines + 1)
+    return float(np.quantile(1 - to_the_others, coverage))
+
+
 def _compare(batches: Batches, idf: np.ndarray, centroids: np.ndarray) -> Batches:
     fold = WordFolding(keep_digits=False)
     for batch in batches:
