@@ -1,32 +1,34 @@
 """Finding benchmark items in documents, even where some of their words were edited.
 
 An item that may differ by k edits is cut into k + 1 pieces. Each edit spoils at most one piece, so
-every match holds at least one of them unchanged. One pass of an Aho-Corasick automaton finds all
-pieces in a text, and only the words around them are verified, by Myers' bit-parallel edit distance
-(1999). No match is missed, and no text is shuffled.
+every match holds at least one of them unchanged. A rolling hash finds all pieces in a text, and
+only the words around them are verified, by Myers' bit-parallel edit distance (1999). No match is
+missed, and no text is shuffled.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.arrays import SPACE, Batches, WordFolding
+from pitchledger.llm.arrays import SPACE, Batches, WordFolding, matches_in
 from pitchledger.llm.prefix_sums import PrefixSums
 from pitchledger.llm.rows import doc_id, text_bytes, without_ids
 from pitchledger.scaling.scratch import materialize
 
 _MATCH = ("doc_id", "item_id", "edits", "end_word")
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
 def find_items(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.2, block_bytes: int = 4 * 2**20
+    docs: DataFrame, items: DataFrame, error_rate: float = 0.2, block_bytes: int = 32 * 2**20
 ) -> DataFrame:
     """One row for each item found in each row: `doc_id`, `item_id`, `edits` and `end_word`.
 
@@ -42,10 +44,8 @@ def find_items(
         raise ValueError("the error rate must be at least 0 and below 1")
     texts = docs.select(doc_id(), text_bytes())
     columns = ", ".join(f"{name} bigint" for name in _MATCH)
-    found = [
-        materialize(texts.mapInArrow(partial(_search, items=block, rate=error_rate), columns))
-        for block in _blocks(items, block_bytes)
-    ]
+    matchers = (_Matcher(block, error_rate) for block in _blocks(items, block_bytes))
+    found = [materialize(texts.mapInArrow(partial(_search, matcher=m), columns)) for m in matchers]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -73,7 +73,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = 0.2
     return without_ids(docs, find_items(docs, items, error_rate))
 
 
-def closest_passage(item: Sequence[str], words: Iterable[str]) -> tuple[int, int]:
+def closest_passage(item: Sequence[Hashable], words: Iterable[Hashable]) -> tuple[int, int]:
     """The least edit distance between the item and any passage, and where the first such ends.
 
     Bit i of `rises` or `falls` says that the current column of the distance table goes up or down
@@ -112,44 +112,88 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, byte
         yield [(row.doc_id, bytes(row.text)) for row in block.collect()]
 
 
+class _Text(NamedTuple):
+    """A folded text, with the prefix sums of a polynomial hash at the spaces around its words."""
+
+    points: np.ndarray
+    sums: np.ndarray
+    inverse_powers: np.ndarray
+
+    def spelled(self) -> str:
+        """The words, between single spaces."""
+        return self.points.tobytes().decode("utf-32-le")
+
+    def hashes(self, firsts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """The hashes of the words from `firsts` to before `ends`, wherever in a text they lie."""
+        return ((self.sums[ends] - self.sums[firsts]) * self.inverse_powers[firsts]).view(np.int64)
+
+
+class _Reader:
+    """Folds and hashes texts, keeping the powers that the longest so far has needed."""
+
+    def __init__(self) -> None:
+        self._fold = WordFolding(keep_digits=True)
+        self._powers = self._inverse_powers = np.empty(0, np.uint64)
+
+    def __call__(self, text: bytes) -> _Text:
+        points = self._fold(text)
+        if len(points) > len(self._powers):
+            self._powers = np.full(len(points), _BASE, np.uint64).cumprod()
+            self._inverse_powers = np.full(len(points), _INVERSE_BASE, np.uint64).cumprod()
+        spaces = np.flatnonzero(points == SPACE)
+        sums = np.cumsum(points * self._powers[: len(points)])
+        return _Text(points, sums.take(spaces), self._inverse_powers.take(spaces))
+
+
 class _Matcher:
-    """The pieces of a block of items, ready to be looked for."""
+    """A block of items, and their pieces as a sorted array of hashes."""
 
     def __init__(self, items: Iterable[tuple[int, bytes]], rate: float) -> None:
-        self._fold = WordFolding(keep_digits=True)
-        self._items, origins = [], defaultdict(list)
-        for item_id, text in items:
-            if words := _as_text(self._fold(text)).split():
-                budget = min(math.floor(rate * len(words) + 1e-9), len(words) - 1)
-                for piece in range(budget + 1):
-                    first, end = (len(words) * n // (budget + 1) for n in (piece, piece + 1))
-                    origins[f" {' '.join(words[first:end])} "].append((len(self._items), end))
-                self._items.append((item_id, words, budget))
-        self._pieces = ahocorasick.Automaton()
-        for piece, places in origins.items():
-            self._pieces.add_word(piece, places)
-        self._pieces.make_automaton()
-
-    def matches(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        read, self._items = _Reader(), []
+        pieces = [np.empty((4, 0), np.int64)]
+        for item_id, raw in items:
+            text = read(raw)
+            if words := len(text.sums) - 1:
+                budget = min(math.floor(rate * words + 1e-9), words - 1)
+                cuts = words * np.arange(budget + 2) // (budget + 1)
+                hashes = text.hashes(cuts[:-1], cuts[1:])
+                number = np.full(budget + 1, len(self._items))
+                pieces.append(np.stack([hashes, number, cuts[:-1], np.diff(cuts)]))
+                self._items.append((item_id, text.spelled(), budget))
+        table = np.concatenate(pieces, axis=1)
+        self._hashes, self._numbers, self._firsts, lengths = table.take(table[0].argsort(), axis=1)
+        self._lengths = np.unique(lengths).tolist()
+        # One look at this table spares most runs of words the binary search.
+        bits = min(len(lengths).bit_length() + 10, 25)
+        self._shift, self._occupied = 64 - bits, np.zeros(2**bits, bool)
+        self._occupied[self._hashes >> self._shift] = True
+
+    def matches(self, text: _Text) -> Iterator[tuple[int, int, int]]:
         """The id, distance and end of the closest passage of each item that is in the text."""
-        points = self._fold(text)
-        folded = _as_text(points)
-        if not self._items or not (hits := list(self._pieces.iter(folded))):
-            return
-        words, starts = folded.split(), defaultdict(set)
-        ends = np.searchsorted(np.flatnonzero(points == SPACE), [at for at, _ in hits]).tolist()
-        for end, (_, places) in zip(ends, hits):
-            for item, end_in_item in places:
-                starts[item].add(end - end_in_item)
-        for item, candidates in starts.items():
-            item_id, item_words, budget = self._items[item]
-            verified = []
-            for first, stop in _windows(sorted(candidates), len(item_words), budget):
-                distance, end = closest_passage(item_words, words[first:stop])
+        candidates = self._candidates(text)
+        words = text.spelled().split() if candidates else []
+        for number, starts in candidates.items():
+            item_id, spelled, budget = self._items[number]
+            item, verified = spelled.split(), []
+            for first, stop in _windows(sorted(starts), len(item), budget):
+                distance, end = closest_passage(item, words[first:stop])
                 verified.append((distance, first + end))
             if min(verified)[0] <= budget:
                 yield item_id, *min(verified)
 
+    def _candidates(self, text: _Text) -> dict[int, set[int]]:
+        """For each item of which a piece occurs, the places where the item would then start."""
+        runs = np.zeros((len(self._lengths), len(text.sums)), np.int64)
+        for row, length in zip(runs, self._lengths):
+            row[:-length] = text.hashes(slice(-length), slice(length, None))
+        likely, starts = np.flatnonzero(self._occupied.take(runs >> self._shift)), defaultdict(set)
+        if len(likely):
+            hit, piece = matches_in(self._hashes, runs.take(likely))
+            firsts = likely[hit] % len(text.sums) - self._firsts[piece]
+            for number, first in zip(self._numbers[piece].tolist(), firsts.tolist()):
+                starts[number].add(first)
+        return starts
+
 
 def _windows(starts: Sequence[int], length: int, slack: int) -> list[list[int]]:
     """The stretches of words to verify, merged so that no word is read twice for one item."""
@@ -162,14 +206,13 @@ def _windows(starts: Sequence[int], length: int, slack: int) -> list[list[int]]:
     return windows
 
 
-def _as_text(points: np.ndarray) -> str:
-    return points.tobytes().decode("utf-32-le")
-
-
-def _search(batches: Batches, items: list[tuple[int, bytes]], rate: float) -> Batches:
-    matcher = _Matcher(items, rate)
+def _search(batches: Batches, matcher: _Matcher) -> Batches:
+    read = _Reader()
     for batch in batches:
-        rows = zip(batch["doc_id"].to_pylist(), batch["text"])
-        found = [(doc, *match) for doc, text in rows for match in matcher.matches(text.as_py())]
+        found = [
+            (doc, *match)
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"])
+            for match in matcher.matches(read(text.as_py()))
+        ]
         if found:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], list(_MATCH))
