@@ -3,7 +3,8 @@
 Operators take a DataFrame of documents with an integer `doc_id` and a string `text`. They scan it
 more than once, so it should be stored. Unless an operator says otherwise:
 
-- A null text counts as an empty one, and texts of any length are processed whole.
+- A null text counts as an empty one, and texts of any length are processed whole. A task needs
+  memory for some dozen copies of its longest text.
 - A null `doc_id` is an id like any other, which comes before all others.
 - Further columns are ignored. Where whole rows are returned they are passed through, except that a
   column which the operator adds replaces one of the same name.

@@ -22,7 +22,7 @@ from pitchledger.llm.arrays import SPACE, Batches, offsets_of, pack, sliced, str
 from pitchledger.llm.rows import doc_id, text_bytes
 
 # A task must see much text before remembering pieces pays, so small splits are read together.
-_DOCUMENTS_PER_TASK = 50_000
+_DOCUMENTS_PER_TASK, _MOST_SPLITS_PER_TASK = 50_000, 8
 _SLICE_BYTES, _CALL_BYTES, _MEMORY_BYTES = 6 * 2**20, 2**13, 64 * 2**20
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
@@ -47,9 +47,13 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Nothing is truncated, padded or added but the end id, which is all that an empty text has.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
     texts = docs.select(doc_id(), text_bytes())
-    return texts.coalesce(max(cores, docs.count() // _DOCUMENTS_PER_TASK)).mapInArrow(
+    tasks = max(
+        docs.sparkSession.sparkContext.defaultParallelism,
+        docs.count() // _DOCUMENTS_PER_TASK,
+        texts.rdd.getNumPartitions() // _MOST_SPLITS_PER_TASK,
+    )
+    return texts.coalesce(tasks).mapInArrow(
         partial(_tokenize, vocabulary=vocabulary), "doc_id bigint, n_tokens bigint, ids binary"
     )
 
