@@ -111,9 +111,9 @@ def _correct_starts(
 
 
 def _is_among(pool: Sequence[str], legs: Sequence[int]) -> Column:
-    # One array constant, unlike a list of values, compiles to the same code in every sweep.
-    names = F.split(F.lit(",".join(map(str, legs))), ",").cast("array<bigint>")
-    return F.array_contains(names, F.xxhash64(*pool, "leg"))
+    # As text, since a list of thousands of values would go to the JVM one by one.
+    columns = ", ".join(f"`{name}`" for name in pool)
+    return F.expr(f"xxhash64({columns}, leg) IN ({', '.join(f'{leg}L' for leg in legs)})")
 
 
 def _play_leg(

@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.scaling import limits
+from pitchledger.scaling.scratch import RollingTable
 from pitchledger.schema import Schema
 from pitchledger.sources.tables import SCHEMAS
 from tests.made_up import arrow_table
@@ -67,6 +69,19 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Collect the plans of all intermediate tables that are written during a block."""
+    plans, advance = [], RollingTable.advance
+
+    def watched(table: RollingTable, rows: DataFrame, *options) -> DataFrame:
+        plans.append(plan_of(rows))
+        return advance(table, rows, *options)
+
+    with mock.patch.object(RollingTable, "advance", watched):
+        yield plans
+
+
 def rows_in(table: DataFrame) -> list[dict]:
     """The rows of a DataFrame, with instants as UTC times without a zone."""
     rows = table.toArrow().to_pylist()

@@ -10,8 +10,9 @@ from pitchledger.queries import builds, cleaning, features, forecasts, models, r
 from pitchledger.queries.inputs import Inputs
 from pitchledger.scaling.slices import SLICE
 from pitchledger.schema import MATCH
-from tests.support import plan_of, run_all
+from tests.support import plan_of, run_all, stored_plans
 
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython")
 ROW_PER_MATCH = [
     cleaning.clean_matches,
     cleaning.conflicting_results,
@@ -31,8 +32,15 @@ ROW_PER_MATCH = [
 
 
 @pytest.fixture(scope="module")
-def plans(spark, sample_tables):
-    return run_all(ROW_PER_MATCH, lambda query: plan_of(query(spark, sample_tables)))
+def all_plans(spark, sample_tables):
+    with stored_plans() as on_the_way:
+        final = run_all(ROW_PER_MATCH, lambda query: plan_of(query(spark, sample_tables)))
+    return final, on_the_way
+
+
+@pytest.fixture(scope="module")
+def plans(all_plans):
+    return all_plans[0]
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +55,13 @@ def shuffles_in(plan: str) -> list[str]:
 @pytest.mark.parametrize("query", ROW_PER_MATCH)
 def test_no_step_pairs_all_rows_or_runs_in_one_task_or_row_by_row(plans, query):
     plan = plans[query].result()
-    for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert step not in plan
+    assert not [step for step in UNSCALABLE if step in plan]
+
+
+def test_nor_does_any_step_behind_an_intermediate_table(all_plans):
+    _, on_the_way = all_plans
+    assert len(on_the_way) > len(ROW_PER_MATCH)
+    assert not [step for step in UNSCALABLE for plan in on_the_way if step in plan]
 
 
 def test_cleaning_shuffles_once_and_removes_repeats_before_it(inputs):
