@@ -24,6 +24,8 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, target_bytes: int) ->
     for batch in batches:
         for stretch in stretches(pc.binary_length(batch[column]).to_numpy(), target_bytes):
             yield batch[stretch]
+            # Arrow's allocator would otherwise hold on to what the last slice needed.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

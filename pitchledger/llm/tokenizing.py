@@ -72,6 +72,9 @@ def _tokenize(batches: Batches, vocabulary: Vocabulary) -> Batches:
         offsets = offsets + np.arange(len(offsets))
         columns = [batch["doc_id"], np.diff(offsets), pack(ids, offsets)]
         yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+    # The worker process goes on to other tasks.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 def _can_cut(definition: dict) -> bool:
