@@ -16,6 +16,8 @@ FEATURES = 2**FEATURE_BITS
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _STEM_BYTES = (4, 5, 6)
+# A text dwells on a term that it repeats, at least once in so many tokens.
+_DWELLING_TOKENS = 250
 
 _BLANK, _WORD, _MARK = range(3)
 _KINDS = bytes(
@@ -28,7 +30,10 @@ _SHARE_STEPS = 2.0 ** np.arange(-10, 0, 1 / 3)
 
 
 def content_features(text: bytes) -> np.ndarray:
-    """What the text says: its words, their stems, and its runs of punctuation."""
+    """What the text says: its words, their stems, and its runs of punctuation.
+
+    A long text holds almost any term once, so a term that it dwells on gives a second feature.
+    """
     kinds = np.frombuffer(b"\0" + text.translate(_KINDS) + b"\0", np.uint8)
     edges = np.flatnonzero(kinds[1:] != kinds[:-1])
     is_token = kinds[edges[:-1] + 1] != _BLANK
@@ -39,7 +44,10 @@ def content_features(text: bytes) -> np.ndarray:
     heads = windows[starts] & _LOW_BYTES.take(lengths, mode="clip")
     tails = windows[starts + np.maximum(lengths - 8, 0)] * (lengths > 8)
     stems = [heads[lengths > size] & _LOW_BYTES[size] for size in _STEM_BYTES]
-    return _distinct(_hashed(np.concatenate([~heads + (tails * _SPREAD >> np.uint64(7)), *stems])))
+    whole = ~heads + (tails * _SPREAD >> np.uint64(7))
+    terms, counts = np.unique(_hashed(np.concatenate([whole, *stems])), return_counts=True)
+    dwelt_on = terms[counts >= max(2, len(starts) / _DWELLING_TOKENS)]
+    return np.concatenate([terms, _hashed(dwelt_on.astype(np.uint64))])
 
 
 def metadata_features(text: bytes, tags: Sequence[int]) -> np.ndarray:
@@ -61,11 +69,6 @@ def _hashed(values: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
-def _distinct(features: np.ndarray) -> np.ndarray:
-    features.sort()
-    return features[np.diff(features, prepend=-1) != 0]
-
-
 @dataclass(frozen=True)
 class Examples:
     """Labelled feature sets. `given` marks real labels, as against those from the other view."""

@@ -5,7 +5,12 @@ import pyarrow as pa
 import pytest
 
 from pitchledger.llm.quality import CoTraining, QualityModel
-from pitchledger.llm.quality_views import Examples, ViewClassifier, metadata_features
+from pitchledger.llm.quality_views import (
+    Examples,
+    ViewClassifier,
+    content_features,
+    metadata_features,
+)
 from tests.llm import corpus
 from tests.support import rows_in
 
@@ -117,6 +122,16 @@ def test_a_view_is_as_sure_as_it_is_right(chance):
     assert chances == pytest.approx([chance, 0.3], abs=0.05)
 
 
+def test_dwelling_on_a_word_is_told_from_mentioning_it():
+    # The insult is invented for the test. Every text holds it, but only the toxic ones repeat it.
+    labels = (np.arange(300) % 5 == 0).astype(np.int32)
+    texts = (corpus.prose(n, 200) + " grobnik" * (1 + 3 * toxic) for n, toxic in enumerate(labels))
+    features = [content_features(text.encode()) for text in texts]
+    view = ViewClassifier.calibrated(Examples(features[:200], labels[:200], np.ones(200, bool)))
+    weights = view.table()
+    assert [view.bias + weights[own].sum() > 0 for own in features[200:]] == list(labels[200:] == 1)
+
+
 def test_the_metadata_view_does_not_see_the_words():
     first, second = (metadata_features(text, [1]) for text in (b"Good day.", b"Boom hit."))
     assert first.tolist() == second.tolist()
