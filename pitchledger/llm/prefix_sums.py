@@ -2,6 +2,7 @@
 
 The ids are cut into consecutive ranges, one for each partition. One small aggregate gives every
 partition's total, these are added up, and each partition then counts on from its own opening sum.
+Rows that share an id, or have none, are taken by size, and a cut may fall among them too.
 """
 
 import math
@@ -10,24 +11,26 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.llm.rows import uniform_draw
 from pitchledger.scaling.limits import shuffle_partitions
 
 # These two bound all that is collected: the sample that places the cuts, and the totals.
 MOST_PARTITIONS = 100_000
 _SAMPLES_PER_PARTITION = 32
 
+# The id and the size with which a partition begins.
+Cut = tuple[int | None, int]
+
 
 @dataclass(frozen=True)
 class PrefixSums:
     """Where a table's ids are cut, and how many rows and how much size lie before each cut."""
 
     size: str
-    cuts: list[int]
+    cuts: list[Cut]
     rows_before: list[int]
     size_before: list[int]
 
@@ -42,11 +45,11 @@ class PrefixSums:
         wanted = max(shuffle_partitions(rows.sparkSession), math.ceil(total / partition_size))
         partitions = min(wanted, MOST_PARTITIONS)
         chance = F.col(size) * (_SAMPLES_PER_PARTITION * partitions / total)
-        drawn = rows.where(uniform_draw("cuts") < chance).select("doc_id").dropna().distinct()
-        sample = np.sort(drawn.toArrow()["doc_id"].to_numpy())
-        cuts = [int(ids[0]) for ids in np.array_split(sample, partitions)[1:] if len(ids)]
+        sample = rows.select("doc_id", size).where(F.rand(0) < chance).toArrow()
+        cuts = _even_cuts(sample, partitions)
 
-        totals = _with_part(rows, cuts).groupBy("part").agg(F.count("*"), F.sum(size)).collect()
+        parts = _with_part(rows, size, cuts).groupBy("part")
+        totals = parts.agg(F.count("*"), F.sum(size)).collect()
         counts, sizes = [0] * (len(cuts) + 1), [0] * (len(cuts) + 1)
         for part, count, part_size in totals:
             counts[part], sizes[part] = count, part_size
@@ -61,30 +64,41 @@ class PrefixSums:
         """Shuffle the measured rows, with any further columns, into order and add the sums.
 
         `position` counts the rows before each row, `start` adds up their sizes, and `part` is the
-        row's partition. Rows that share an id are ordered by the column `tie_break`.
+        row's partition. Rows that share id and size are ordered by the column `tie_break`.
         """
         in_order = Window.partitionBy("part").orderBy("doc_id", self.size, tie_break)
         so_far = F.sum(self.size).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
         rows_before = constant_array(self.rows_before)[F.col("part")]
         size_before = constant_array(self.size_before)[F.col("part")]
         return (
-            _with_part(rows, self.cuts)
+            _with_part(rows, self.size, self.cuts)
             .repartitionById(len(self.cuts) + 1, "part")
             .withColumn("position", rows_before + F.row_number().over(in_order) - 1)
             .withColumn("start", size_before + so_far - F.col(self.size))
         )
 
 
-def constant_array(numbers: Iterable[int]) -> Column:
+def constant_array(numbers: Iterable[int | None]) -> Column:
     """An array of at least one bigint, sent as one literal rather than as an expression each."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+    return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast("array<bigint>")
+
+
+def _even_cuts(sample: pa.Table, partitions: int) -> list[Cut]:
+    """The distinct rows at equal distances in the sample, once it is in order."""
+    rising = [(name, "ascending") for name in ["has_id", *sample.column_names]]
+    ids, sizes, _ = sample.append_column("has_id", sample[0].is_valid()).sort_by(rising).columns
+    places = (len(sample) * n // partitions for n in range(partitions))
+    return list(dict.fromkeys((ids[at].as_py(), sizes[at].as_py()) for at in places if at))
 
 
-def _with_part(rows: DataFrame, cuts: list[int]) -> DataFrame:
-    """Add `part`, the number of cuts up to the row's id, by an unrolled binary search."""
+def _with_part(rows: DataFrame, size: str, cuts: list[Cut]) -> DataFrame:
+    """Add `part`, the number of cuts up to the row, by an unrolled binary search."""
+    ids, sizes = (constant_array(cut[field] for cut in cuts) for field in range(2))
     part = F.col("part")
     rows = rows.withColumn("part", F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
-        passed = F.get(constant_array(cuts), part + 2**bit - 1) <= F.col("doc_id")
+        at = part + 2**bit - 1
+        cut = F.struct(F.get(ids, at).alias("doc_id"), F.get(sizes, at).alias(size))
+        passed = (at < len(cuts)) & (cut <= F.struct("doc_id", size))
         rows = rows.withColumn("part", F.when(passed, part + 2**bit).otherwise(part))
     return rows
