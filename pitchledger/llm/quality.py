@@ -16,7 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.llm.arrays import Batches
@@ -31,6 +31,7 @@ from pitchledger.llm.quality_views import (
 from pitchledger.llm.rows import (
     bounded_sample,
     doc_id,
+    drawn_ids,
     text,
     text_bytes,
     uniform_draw,
@@ -148,16 +149,17 @@ class QualityModel:
         scored = self._with_log_odds(docs, doc_id()).where("has_text AND doc_id IS NOT NULL")
         sure = math.log(settings.confidence / (1 - settings.confidence))
         pupil = (F.col("teacher") + len(TARGETS)) % len(_CLASSIFIERS)
-        drawn = Window.partitionBy("classifier", "label").orderBy("draw", "doc_id")
-        return (
+        confident = materialize(
             scored.join(used, "doc_id", "left_anti")
-            .select("doc_id", F.posexplode("log_odds").alias("teacher", "verdict"))
-            .where(F.abs("verdict") >= sure)
-            .withColumns({"classifier": pupil, "label": (F.col("verdict") > 0).cast("int")})
-            .withColumn("draw", uniform_draw(f"round {number}"))
-            .withColumn("rank", F.row_number().over(drawn))
-            .where(F.col("rank") <= settings.per_round)
-            .select("doc_id", "classifier", "label", F.lit(number).alias("round"))
+            .select("doc_id", F.posexplode("log_odds").alias("teacher", "belief"))
+            .where(F.abs("belief") >= sure)
+            .select("doc_id", (2 * pupil + (F.col("belief") > 0).cast("int")).alias("lesson"))
+        )
+        return drawn_ids(confident, settings.per_round, F.col("lesson"), f"round {number}").select(
+            "doc_id",
+            F.shiftright("stratum", 1).alias("classifier"),
+            (F.col("stratum") % 2).alias("label"),
+            F.lit(number).alias("round"),
         )
 
 

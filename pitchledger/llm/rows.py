@@ -11,6 +11,8 @@ from pitchledger.scaling.scratch import materialize
 
 # Salts are hashed to tasks, so there must be enough for every task to get a few by chance.
 _SALTS_PER_TASK = 4
+# With so many more, even a very small sample does not come out short by chance.
+_SPARE_DRAWS = 50
 
 
 def doc_id() -> Column:
@@ -50,17 +52,24 @@ def bounded_sample(docs: DataFrame, most: int, stratum: str | None = None) -> Da
 
     That column has no nulls, and the caller has checked that it has few values.
     """
-    group = F.col(stratum) if stratum else F.lit("all")
-    ids = docs.select(doc_id(), group.alias("stratum"), uniform_draw("sample").alias("draw"))
-    sizes = ids.groupBy("stratum").count().collect()
+    chosen = drawn_ids(docs, most, F.col(stratum) if stratum else F.lit("all"), "sample")
+    return one_row_per_id(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
+
+
+def drawn_ids(rows: DataFrame, most: int, stratum: Column, purpose: str) -> DataFrame:
+    """Up to `most` values of `doc_id` for each of a few of `stratum`, drawn from stored rows."""
+    ids = rows.select(doc_id(), stratum.alias("stratum"), uniform_draw(purpose).alias("draw"))
+    ids = ids.where("doc_id IS NOT NULL")
+    # Counting rows instead of ids would draw too few where one id is repeated very often.
+    sizes = ids.groupBy("stratum").agg(F.approx_count_distinct("doc_id")).collect()
     if not sizes:
-        return docs
+        return ids.drop("draw")
     # Drawing somewhat too many first keeps the ranking small however large the table is.
-    shares = F.create_map(*(F.lit(x) for name, size in sizes for x in (name, 2 * most / size)))
+    plenty = 2 * most + _SPARE_DRAWS
+    shares = F.create_map(*(F.lit(x) for name, size in sizes for x in (name, plenty / size)))
     rank = F.row_number().over(Window.partitionBy("stratum").orderBy("draw", "doc_id"))
     drawn = ids.where(F.col("draw") < shares[F.col("stratum")]).distinct().withColumn("rank", rank)
-    chosen = drawn.where(F.col("rank") <= most).select("doc_id")
-    return one_row_per_id(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
+    return drawn.where(F.col("rank") <= most).select("doc_id", "stratum")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
