@@ -28,7 +28,7 @@ from pitchledger.streaming.ingest import CsvIngest, FeedQuarantine, LiveMatchTab
 from pitchledger.streaming.job import ResultsJob, StreamJob
 from pitchledger.streaming.monitoring import DailyFeedCounts, ForecastAccuracy
 from pitchledger.streaming.records import LiveForm, LiveHeadToHead
-from pitchledger.streaming.rerating import LiveFeatures, LiveRatings
+from pitchledger.streaming.rerating import LiveFeatures, LiveRatings, Reach
 from tests import brute_force, made_up
 from tests.support import Stopped, assert_same_rows, pick, rows_in, run_all, run_sql
 
@@ -243,3 +243,31 @@ class TestRecentNews:
         assert_same_rows(rows_in(featured), pick(expected, *MATCH, *FEATURES))
         revised = job.featured.written_by("batch-1")
         assert revised.where("NOT home_debut AND NOT away_debut").count() == 3
+
+
+def test_old_matches_are_read_again_only_for_a_very_late_one(spark, tmp_path, monkeypatch):
+    days = [f"2025-{month:02}-{day:02}" for month in (1, 2, 3) for day in range(1, 21)]
+    rows = made_up.numbered(
+        [made_up.record(day, "A", "BC"[n % 2], n % 4, n % 3) for n, day in enumerate(days)]
+    )
+    inputs = Inputs(spark, made_up.write_tables(tmp_path, {"raw_matches": rows}))
+    job = LiveFeatures(spark, str(tmp_path / "job"), inputs.weights())
+
+    def take(arriving: list[dict]) -> DataFrame:
+        deliver(tmp_path / "rows", arriving, DOWNLOAD)
+        return job.catch_up(watch_folder(spark, str(tmp_path / "rows"), DOWNLOAD))
+
+    def unreadable(reach: Reach) -> DataFrame:
+        return reach.stored.where(F.isnull(F.raise_error("old matches were read")))
+
+    # When these two arrive, A has played 12 and 13 later matches, of the 18 that are remembered.
+    late, very_late = rows[46], rows[45]
+    take(rows[:45] + rows[47:-1])
+    with monkeypatch.context() as patch:
+        patch.setattr(Reach, "settled", unreadable)
+        take([late])
+        with pytest.raises(StreamingQueryException, match="old matches were read"):
+            take([very_late])
+    take([])
+    expected = brute_force.BruteForce(inputs.folder).rated
+    assert_same_rows(rows_in(take(rows[-1:])), pick(expected, *MATCH, *FEATURES))
