@@ -246,7 +246,8 @@ def _score_batch(
         scores[:, VIEWS.index(view), TARGETS.index(target)] = classifier.bias
     for score, page, page_tags in zip(scores, texts, tags.to_pylist()):
         page = page.as_py()
-        score[0] += weights[0].take(content_features(page), axis=0).sum(axis=0)
-        score[1] += weights[1].take(metadata_features(page, page_tags), axis=0).sum(axis=0)
+        for view, found in enumerate([content_features(page), metadata_features(page, page_tags)]):
+            # A product adds up a few long columns many times faster than `sum` does.
+            score[view] += np.ones(len(found), np.float32) @ weights[view].take(found, axis=0)
     offsets = np.arange(len(texts) + 1) * len(_CLASSIFIERS)
     return pa.ListArray.from_arrays(offsets, scores.ravel())

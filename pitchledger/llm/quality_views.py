@@ -35,19 +35,21 @@ def content_features(text: bytes) -> np.ndarray:
     A long text holds almost any term once, so a term that it dwells on gives a second feature.
     """
     kinds = np.frombuffer(b"\0" + text.translate(_KINDS) + b"\0", np.uint8)
-    edges = np.flatnonzero(kinds[1:] != kinds[:-1])
-    is_token = kinds[edges[:-1] + 1] != _BLANK
-    starts, lengths = edges[:-1][is_token], np.diff(edges)[is_token]
+    is_edge, in_token = kinds[1:] != kinds[:-1], kinds != _BLANK
+    (starts,), (ends,) = (is_edge & in_token[1:]).nonzero(), (is_edge & in_token[:-1]).nonzero()
+    lengths = ends - starts
 
     # Each token is known by its first eight bytes and, if it has more, by its last eight.
     windows = np.ndarray(len(text), "<u8", text.lower() + bytes(8), strides=(1,))
     heads = windows[starts] & _LOW_BYTES.take(lengths, mode="clip")
-    tails = windows[starts + np.maximum(lengths - 8, 0)] * (lengths > 8)
+    tails = windows[np.maximum(ends - 8, 0)] * (lengths > 8)
     stems = [heads[lengths > size] & _LOW_BYTES[size] for size in _STEM_BYTES]
     whole = ~heads + (tails * _SPREAD >> np.uint64(7))
-    terms, counts = np.unique(_hashed(np.concatenate([whole, *stems])), return_counts=True)
-    dwelt_on = terms[counts >= max(2, len(starts) / _DWELLING_TOKENS)]
-    return np.concatenate([terms, _hashed(dwelt_on.astype(np.uint64))])
+    terms = _hashed(np.concatenate([whole, *stems]))
+    terms.sort()
+    repeats = max(1, (len(starts) - 1) // _DWELLING_TOKENS)
+    dwelt_on = _distinct(terms[repeats:].compress(terms[repeats:] == terms[:-repeats]))
+    return np.concatenate([_distinct(terms), _hashed(dwelt_on.astype(np.uint64))])
 
 
 def metadata_features(text: bytes, tags: Sequence[int]) -> np.ndarray:
@@ -69,6 +71,10 @@ def _hashed(values: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1])])
+
+
 @dataclass(frozen=True)
 class Examples:
     """Labelled feature sets. `given` marks real labels, as against those from the other view."""
