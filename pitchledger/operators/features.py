@@ -1,7 +1,6 @@
 """The featured table: each match with both teams' form, record and ratings before it was played."""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,6 @@ from pitchledger.operators.sides import per_match, team_timeline
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.scaling.joins import join_one_to_one, prefilter
 from pitchledger.scaling.parallel import in_parallel
-from pitchledger.scaling.scratch import materialize
 from pitchledger.scaling.windows import last_rows, latest_per_key
 from pitchledger.schema import FEATURED, MATCH, PAIR, PLAYING_ORDER, RATING_FEATURES, SIDES
 
@@ -60,11 +58,6 @@ class History:
             prefilter(self.tallies, meetings(matches).select(*PAIR)),
         )
 
-    def stored(self) -> Self:
-        """The same history, computed once for the several passes that features make over it."""
-        steps = (partial(materialize, part) for part in (self.recent, self.tallies))
-        return type(self)(*in_parallel(self.recent.sparkSession, *steps))
-
     def ratings(self) -> DataFrame:
         """Each `team` with its latest `elo`."""
         return latest_per_key(self.recent, ["team"], PLAYING_ORDER).select("team", "elo")
