@@ -55,19 +55,3 @@ def matches_in(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.
     counts = np.searchsorted(ordered, wanted, "right") - first
     asking = np.repeat(np.arange(len(wanted)), counts)
     return asking, np.arange(len(asking)) + (first - offsets_of(counts)[:-1])[asking]
-
-
-class WordFolding:
-    """Reduces a text to its words: case-folded letters of any script, and digits if wanted."""
-
-    def __init__(self, keep_digits: bool) -> None:
-        characters = np.arange(0x110000, dtype=np.uint32).view("U1")
-        in_word = np.strings.isalnum(characters) if keep_digits else np.strings.isalpha(characters)
-        self._table = np.where(in_word, characters.view(np.uint32), np.uint32(SPACE))
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        """The code points of the words, with one space before, between and after them."""
-        padded = f" {text.decode(errors='replace').casefold()} ".encode("utf-32-le")
-        points = self._table.take(np.frombuffer(padded, np.uint32))
-        in_word = points != SPACE
-        return points[in_word | np.concatenate([[True], in_word[:-1]])]

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.arrays import SPACE, Batches, WordFolding, matches_in
+from pitchledger.llm.arrays import SPACE, Batches, matches_in
+from pitchledger.llm.folding import WordFolding
 from pitchledger.llm.prefix_sums import PrefixSums
 from pitchledger.llm.rows import doc_id, text_bytes, without_ids
 from pitchledger.scaling.scratch import materialize
@@ -32,11 +33,12 @@ def find_items(
 ) -> DataFrame:
     """One row for each item found in each row: `doc_id`, `item_id`, `edits` and `end_word`.
 
-    `items` has an integer `item_id` and a `text`. Words are runs of letters and digits, whatever
-    their case. An item is found if some passage differs from it by no more inserted, deleted or
-    replaced words than `error_rate` times its length. `edits` is the least such number, and the
-    first passage to reach it ends after `end_word` words. A null item, or one without words, is
-    found nowhere; an item of very few words is found almost everywhere. Repeated items count once.
+    `items` has an integer `item_id` and a `text`. Words are those of `WordFolding`: runs of letters
+    and digits, whatever their case or Unicode form. An item is found if some passage differs from
+    it by no more inserted, deleted or replaced words than `error_rate` times its length. `edits` is
+    the least such number, and the first passage to reach it ends after `end_word` words. A null
+    item, or one without words, is found nowhere; an item of very few words is found almost
+    everywhere. Repeated items count once.
 
     Items are sent to the tasks in blocks of about `block_bytes`, with one scan for each block.
     """

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.arrays import Batches, WordFolding
+from pitchledger.llm.arrays import Batches
+from pitchledger.llm.folding import WordFolding
 from pitchledger.llm.rows import bounded_sample, doc_id, text_bytes
 from pitchledger.scaling.limits import shuffle_partitions
 

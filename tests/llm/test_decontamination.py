@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -68,6 +69,19 @@ def test_exactly_the_passages_within_the_budget_are_found(spark, block_bytes):
     assert_same_rows(rows_in(found), expected)
 
 
+def test_an_item_is_found_in_any_unicode_form_and_in_a_script_without_spaces(spark):
+    french, ideographs = corpus.prose(1, 30, "fr"), "".join(chr(0x4E00 + 7 * n) for n in range(40))
+    texts = [
+        unicodedata.normalize("NFD", french),
+        " ".join(f"{word[:2]}\N{SOFT HYPHEN}{word[2:]}" for word in french.split()),
+        f"前言{ideographs[:20]}字{ideographs[21:]}后记",
+        ideographs[::-1],
+    ]
+    docs = corpus.table(spark, corpus.documents(texts))
+    found = decontamination.find_items(docs, items_of(spark, [french, ideographs]))
+    assert sorted(row[:3] for row in found.collect()) == [(0, 0, 0), (1, 0, 0), (2, 1, 1)]
+
+
 def test_odd_rows_and_items_get_a_verdict_each(spark, tiny_limits):
     rows = corpus.odd_documents()
     ending = " ".join(corpus.by_id(rows)[9007]["text"].split()[-30:])

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from pitchledger.llm import language
-from pitchledger.llm.arrays import WordFolding
+from pitchledger.llm.folding import WordFolding
 from pitchledger.llm.language import LanguageModel, LanguageSettings
 from tests.llm import corpus
 from tests.support import rows_in
