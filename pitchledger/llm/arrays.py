@@ -49,9 +49,12 @@ def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def spans(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All index pairs (i, j) with `firsts[i] <= j < ends[i]`, in rising order."""
+    owners = np.repeat(np.arange(len(firsts)), ends - firsts)
+    return owners, np.arange(len(owners)) + (firsts - offsets_of(ends - firsts)[:-1])[owners]
+
+
 def matches_in(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All index pairs (i, j) with `wanted[i] == ordered[j]`, for a sorted array `ordered`."""
-    first = np.searchsorted(ordered, wanted, "left")
-    counts = np.searchsorted(ordered, wanted, "right") - first
-    asking = np.repeat(np.arange(len(wanted)), counts)
-    return asking, np.arange(len(asking)) + (first - offsets_of(counts)[:-1])[asking]
+    return spans(ordered.searchsorted(wanted, "left"), ordered.searchsorted(wanted, "right"))

@@ -4,6 +4,9 @@ An item that may differ by k edits is cut into k + 1 pieces. Each edit spoils at
 every match holds at least one of them unchanged. A rolling hash finds all pieces in a text, and
 only the words around them are verified, by Myers' bit-parallel edit distance (1999). No match is
 missed, and no text is shuffled.
+
+Thousands of items may share a piece, such as the opening of a question. Each word that a text lacks
+altogether costs an edit, so a count of those rules most of them out before any is verified.
 """
 
 import math
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.arrays import SPACE, Batches, matches_in
+from pitchledger.llm.arrays import SPACE, Batches, matches_in, offsets_of, spans
 from pitchledger.llm.folding import WordFolding
 from pitchledger.llm.prefix_sums import PrefixSums
 from pitchledger.llm.rows import doc_id, text_bytes, without_ids
@@ -129,6 +132,10 @@ class _Text(NamedTuple):
         """The hashes of the words from `firsts` to before `ends`, wherever in a text they lie."""
         return ((self.sums[ends] - self.sums[firsts]) * self.inverse_powers[firsts]).view(np.int64)
 
+    def word_codes(self) -> np.ndarray:
+        """A 16-bit hash of each word."""
+        return (self.hashes(slice(-1), slice(1, None)) >> 48).astype(np.uint16)
+
 
 class _Reader:
     """Folds and hashes texts, keeping the powers that the longest so far has needed."""
@@ -152,7 +159,7 @@ class _Matcher:
 
     def __init__(self, items: Iterable[tuple[int, bytes]], rate: float) -> None:
         read, self._items = _Reader(), []
-        pieces = [np.empty((4, 0), np.int64)]
+        pieces, codes, budgets = [np.empty((4, 0), np.int64)], [], []
         for item_id, raw in items:
             text = read(raw)
             if words := len(text.sums) - 1:
@@ -161,7 +168,11 @@ class _Matcher:
                 hashes = text.hashes(cuts[:-1], cuts[1:])
                 number = np.full(budget + 1, len(self._items))
                 pieces.append(np.stack([hashes, number, cuts[:-1], np.diff(cuts)]))
-                self._items.append((item_id, text.spelled(), budget))
+                codes.append(text.word_codes())
+                budgets.append(budget)
+                self._items.append((item_id, text.spelled()))
+        self._codes = np.concatenate([np.empty(0, np.uint16), *codes])
+        self._code_offsets, self._budgets = offsets_of(list(map(len, codes))), np.array(budgets)
         table = np.concatenate(pieces, axis=1)
         self._hashes, self._numbers, self._firsts, lengths = table.take(table[0].argsort(), axis=1)
         self._lengths = np.unique(lengths).tolist()
@@ -175,8 +186,8 @@ class _Matcher:
         candidates = self._candidates(text)
         words = text.spelled().split() if candidates else []
         for number, starts in candidates.items():
-            item_id, spelled, budget = self._items[number]
-            item, verified = spelled.split(), []
+            item_id, spelled = self._items[number]
+            item, budget, verified = spelled.split(), int(self._budgets[number]), []
             for first, stop in _windows(sorted(starts), len(item), budget):
                 distance, end = closest_passage(item, words[first:stop])
                 verified.append((distance, first + end))
@@ -184,18 +195,31 @@ class _Matcher:
                 yield item_id, *min(verified)
 
     def _candidates(self, text: _Text) -> dict[int, set[int]]:
-        """For each item of which a piece occurs, the places where the item would then start."""
+        """For each possible item of which a piece occurs, the places where it would then start."""
         runs = np.zeros((len(self._lengths), len(text.sums)), np.int64)
         for row, length in zip(runs, self._lengths):
             row[:-length] = text.hashes(slice(-length), slice(length, None))
         likely, starts = np.flatnonzero(self._occupied.take(runs >> self._shift)), defaultdict(set)
         if len(likely):
-            hit, piece = matches_in(self._hashes, runs.take(likely))
-            firsts = likely[hit] % len(text.sums) - self._firsts[piece]
-            for number, first in zip(self._numbers[piece].tolist(), firsts.tolist()):
+            pieces = self._possible_pieces(text, np.unique(runs.take(likely)))
+            hit, which = matches_in(self._hashes[pieces], runs.take(likely))
+            firsts = likely[hit] % len(text.sums) - self._firsts[pieces[which]]
+            for number, first in zip(self._numbers[pieces[which]].tolist(), firsts.tolist()):
                 starts[number].add(first)
         return starts
 
+    def _possible_pieces(self, text: _Text, hashes: np.ndarray) -> np.ndarray:
+        """The pieces with some rising hashes, unless the text lacks too much of their item."""
+        _, pieces = matches_in(self._hashes, hashes)
+        if not len(pieces):
+            return pieces
+        lacked = np.ones(2**16, bool)
+        lacked[text.word_codes()] = False
+        numbers, item_of_piece = np.unique(self._numbers[pieces], return_inverse=True)
+        item, word = spans(self._code_offsets[numbers], self._code_offsets[numbers + 1])
+        possible = np.bincount(item, lacked.take(self._codes[word])) <= self._budgets[numbers]
+        return pieces[possible[item_of_piece]]
+
 
 def _windows(starts: Sequence[int], length: int, slack: int) -> list[list[int]]:
     """The stretches of words to verify, merged so that no word is read twice for one item."""

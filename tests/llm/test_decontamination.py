@@ -3,6 +3,7 @@
 import random
 import re
 import unicodedata
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -82,6 +83,24 @@ def test_an_item_is_found_in_any_unicode_form_and_in_a_script_without_spaces(spa
     assert sorted(row[:3] for row in found.collect()) == [(0, 0, 0), (1, 0, 0), (2, 1, 1)]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abcdefg", max_size=12), max_size=8), st.text("abcde", max_size=40))
+def test_no_item_within_the_budget_is_ruled_out(items, text):
+    matcher = decontamination._Matcher(enumerate(" ".join(item).encode() for item in items), 0.4)
+    found = matcher.matches(decontamination._Reader()(" ".join(text).encode()))
+    closest = [(n, *by_table(item, text)) for n, item in enumerate(items) if item]
+    assert sorted(found) == [row for row in closest if 5 * row[1] <= 2 * len(items[row[0]])]
+
+
+def test_items_that_share_only_their_opening_with_a_text_are_not_verified(monkeypatch):
+    items = [f"which of the following is {corpus.prose(n, 39)}".encode() for n in range(500)]
+    verify = Mock(wraps=decontamination.closest_passage)
+    monkeypatch.setattr(decontamination, "closest_passage", verify)
+    matcher = decontamination._Matcher(enumerate(items), 0.2)
+    assert list(matcher.matches(decontamination._Reader()(items[7]))) == [(7, 0, 44)]
+    assert verify.call_count == 1
+
+
 def test_odd_rows_and_items_get_a_verdict_each(spark, tiny_limits):
     rows = corpus.odd_documents()
     ending = " ".join(corpus.by_id(rows)[9007]["text"].split()[-30:])
