@@ -10,7 +10,7 @@ from functools import reduce
 from operator import add
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.llm.rows import bounded_sample, doc_id, text
@@ -58,6 +58,21 @@ class DomainClassifier:
         log_priors = [math.log(sizes[name] / sum(sizes.values())) for name in domains]
         return cls(domains, log_priors, counts.select("bucket", *weights))
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The classifier that `write` stored."""
+        domains, log_priors = spark.read.parquet(f"{folder}/parameters").first()
+        return cls(domains, log_priors, spark.read.parquet(f"{folder}/weights"))
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the classifier in a new folder."""
+        self.weights.write.parquet(f"{folder}/weights")
+        parameters = spark.range(1).select(
+            F.lit(self.domains).cast("array<string>").alias("domains"),
+            F.lit(self.log_priors).cast("array<double>").alias("log_priors"),
+        )
+        parameters.coalesce(1).write.parquet(f"{folder}/parameters")
+
     def memberships(self, docs: DataFrame, evidence_words: int = 16) -> DataFrame:
         """For each id: `doc_id`, `n_tokens`, and `posterior`, an array in the order of `domains`.
 

@@ -12,11 +12,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.llm.arrays import Batches
 from pitchledger.llm.folding import WordFolding
+from pitchledger.llm.model_files import read_parameters, write_parameters
 from pitchledger.llm.rows import bounded_sample, doc_id, text_bytes
 from pitchledger.scaling.limits import shuffle_partitions
 
@@ -27,6 +28,14 @@ BUCKETS = 2**BUCKET_BITS
 MOST_CENTROIDS = 1024
 # Odd multipliers that chain the characters of an n-gram, and that spread it over the buckets.
 _CHAIN, _SPREAD = np.uint32(1_114_117), np.uint32(0x9E3779B1)
+_STORED = pa.schema(
+    {
+        "idf": pa.list_(pa.float32()),
+        "centroids": pa.list_(pa.float32()),
+        "languages": pa.list_(pa.string()),
+        "radii": pa.list_(pa.float64()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -85,6 +94,18 @@ class LanguageModel:
         languages, radii = clusters["label"].to_pylist(), clusters["radius"].to_pylist()
         return cls(idf, rows.T.copy(), languages, radii)._calibrated(labelled, settings)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `write` stored."""
+        idf, centroids, languages, radii = read_parameters(spark, folder).values()
+        centroids = centroids.reshape(BUCKETS, len(languages))
+        return cls(idf, centroids, languages.tolist(), radii.tolist())
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder."""
+        flat = replace(self, centroids=self.centroids.ravel())
+        write_parameters(spark, folder, _STORED, **vars(flat))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `nearest` language, cosine `score`, `rejected` and `language`.
 

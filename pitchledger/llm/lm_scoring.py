@@ -3,15 +3,28 @@
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.llm.arrays import Batches, unpack
 from pitchledger.llm.hmm import HiddenMarkovModel, Training
+from pitchledger.llm.model_files import read_parameters, write_parameters
 from pitchledger.llm.word_counts import SYMBOL, WordCounts
 
+_STORED = pa.schema(
+    {
+        **dict.fromkeys(["tokens", "distinct", "symbols"], pa.int64()),
+        "head_words": pa.list_(pa.string()),
+        "head_counts": pa.list_(pa.int64()),
+        "initial": pa.list_(pa.float64()),
+        **dict.fromkeys(["transitions", "emissions"], pa.list_(pa.list_(pa.float64()))),
+    }
+)
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -24,6 +37,33 @@ class TextModel:
     words: WordCounts
     chain: HiddenMarkovModel
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `write` stored."""
+        stored, tail = read_parameters(spark, folder), spark.read.parquet(f"{folder}/tail")
+        head_words = pa.array(stored["head_words"], pa.string())
+        head = pa.table({"word": head_words, "n": stored["head_counts"]})
+        words = WordCounts(stored["tokens"], stored["distinct"], head, tail, stored["symbols"])
+        matrices = np.stack(stored["transitions"]), np.stack(stored["emissions"])
+        return cls(words, HiddenMarkovModel(stored["initial"], *matrices))
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder. The rare words are a table, as they have no bound."""
+        self.words.tail.write.parquet(f"{folder}/tail")
+        write_parameters(
+            spark,
+            folder,
+            _STORED,
+            tokens=self.words.tokens,
+            distinct=self.words.distinct,
+            symbols=self.words.symbols,
+            head_words=self.words.head["word"].to_numpy(),
+            head_counts=self.words.head["n"].to_numpy(),
+            initial=self.chain.initial,
+            transitions=self.chain.transitions.tolist(),
+            emissions=self.chain.emissions.tolist(),
+        )
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known`, `score` and `unigram_score`.
 

@@ -16,10 +16,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.llm.arrays import Batches
+from pitchledger.llm.model_files import read_parameters, write_parameters
 from pitchledger.llm.quality_views import (
     FEATURES,
     Examples,
@@ -42,6 +43,20 @@ from pitchledger.scaling.scratch import materialize
 
 TARGETS, VIEWS = ("quality", "toxic"), ("content", "metadata")
 _CLASSIFIERS = list(product(VIEWS, TARGETS))
+_STORED_CLASSIFIER = {
+    "view": pa.string(),
+    "target": pa.string(),
+    "features": pa.list_(pa.int64()),
+    "weights": pa.list_(pa.float64()),
+    "bias": pa.float64(),
+}
+_STORED = pa.schema(
+    {
+        "classifiers": pa.list_(pa.struct(_STORED_CLASSIFIER)),
+        "priors": pa.struct(dict.fromkeys(TARGETS, pa.float64())),
+        "metadata": pa.list_(pa.string()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -86,6 +101,27 @@ class QualityModel:
             model = cls._of(model.examples.unionByName(added), settings)
         return model
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that `write` stored."""
+        stored, priors, metadata = read_parameters(spark, folder).values()
+        classifiers = {
+            (view, target): ViewClassifier(*parameters)
+            for view, target, *parameters in map(dict.values, stored)
+        }
+        return cls(classifiers, priors, tuple(metadata), spark.read.parquet(f"{folder}/examples"))
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, with the examples from which it learned."""
+        self.examples.write.parquet(f"{folder}/examples")
+        stored = [
+            {"view": view, "target": target, **vars(classifier)}
+            for (view, target), classifier in self.classifiers.items()
+        ]
+        write_parameters(
+            spark, folder, _STORED, classifiers=stored, priors=self.priors, metadata=self.metadata
+        )
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, whether to `keep` it, and the probabilities behind that.
 
