@@ -10,6 +10,9 @@ The index (Fagin, Nievergelt, Pippenger and Strong, 1979) lies in two Parquet ta
 
 A hash alone never makes two texts equal. A text is moved only if another one has its key, copies
 are then merged by their bytes before any shuffle, and however many they are they take one entry.
+
+A later crawl can be looked up in the index, or added to it. Only the indexed texts that share a key
+with an arriving one are compared again, and only the buckets that overflow are split.
 """
 
 from dataclasses import dataclass
@@ -34,6 +37,7 @@ MOST_DIRECTORY_BITS = 20
 _BUCKETS_PER_TASK = 4
 # Even if ids are repeated, these tell rows with different texts apart.
 _ROW = ("doc_id", "raw_hash")
+_ENTRY = ("key", "folded", "keep_id", "group_size")
 
 
 def find_copies(
@@ -58,7 +62,7 @@ def find_copies(
         found = join_narrow(texts, materialize(wanted.select(*_ROW)), _ROW, "left_semi")
         return _folded(found).select(*_ROW, key, "folded")
 
-    group = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    group = _group_summary()
     keys = materialize(rows.groupBy("key").agg(*group))
     compared = texts_under(keys.where("group_size > 1")).groupBy("key", "folded").agg(*group)
     distinct_texts = keys.where("group_size = 1").unionByName(compared, allowMissingColumns=True)
@@ -92,18 +96,43 @@ def look_up(arriving: DataFrame, indexed: DataFrame, folder: str) -> DataFrame:
     spark = arriving.sparkSession
     directory = Directory.read(spark, f"{folder}/directory")
     rows = _folded(arriving.select(doc_id(), text()))
-    rows = directory.locate(rows.select("doc_id", _key(directory.key_bits), "folded"))
+    rows = rows.select("doc_id", _key(directory.key_bits), "folded")
     entries = spark.read.parquet(f"{folder}/entries")
-    hits = entries.join(rows.select("bucket", "key").distinct(), ["bucket", "key"], "left_semi")
-    pointers = materialize(hits.select("key", F.col("keep_id").alias("doc_id")))
-
-    pointed_to = join_narrow(indexed.select(doc_id(), text()), pointers, ["doc_id"], "inner")
-    known = _folded(pointed_to).select("key", "doc_id", "folded").toDF("key", "keep_id", "known")
+    known = _entries_under(rows.select("key"), entries, indexed, directory)
+    known = known.select("key", "keep_id", F.col("folded").alias("known"))
     equal = join_skewed(rows, materialize(known), "key", "doc_id", "inner").where("folded = known")
     equal = equal.groupBy("doc_id").agg(F.max("keep_id").alias("keep_id"))
     return join_narrow(arriving.select(doc_id()), materialize(equal), ["doc_id"], "left")
 
 
+def extend_index(
+    arriving: DataFrame,
+    indexed: DataFrame,
+    folder: str,
+    new_folder: str,
+    bucket_keys: int = 100_000,
+) -> None:
+    """Write the index of both tables to `new_folder`, starting from that of `indexed` in `folder`.
+
+    The entries are those that `find_copies` would write for both together, so a row that is in
+    both counts twice. The old index stays as it is, and readable throughout.
+    """
+    spark = arriving.sparkSession
+    directory = Directory.read(spark, f"{folder}/directory")
+    entries = spark.read.parquet(f"{folder}/entries")
+    rows = _folded(arriving.select(doc_id(), text()))
+    added = materialize(rows.groupBy(_key(directory.key_bits), "folded").agg(*_group_summary()))
+    merged = (
+        _entries_under(added.select("key"), entries, indexed, directory)
+        .unionByName(added)
+        .groupBy("key", "folded")
+        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    )
+    untouched = entries.join(added.select("key"), "key", "left_anti").select(*_ENTRY)
+    keys = materialize(entries.select("key").union(added.select("key")).distinct())
+    _write_index(untouched.unionByName(merged), directory.holding(keys, bucket_keys), new_folder)
+
+
 @dataclass(frozen=True)
 class Directory:
     """The 2 ** `depth` slots, each with its `bucket` and the `local_depth` of that."""
@@ -114,27 +143,17 @@ class Directory:
 
     @classmethod
     def grown(cls, keys: DataFrame, bucket_keys: int, key_bits: int) -> Self:
-        """Split buckets until none holds more than `bucket_keys` of the stored, distinct keys.
+        """A directory in which no bucket has more than `bucket_keys` of the stored, distinct keys.
 
         Buckets are kept smaller than that where some tasks would otherwise own none.
         """
         spark, count = keys.sparkSession, keys.count()
         fair_share = count // (_BUCKETS_PER_TASK * shuffle_partitions(spark))
         capacity = min(bucket_keys, max(fair_share, 256))
-        deepest = min(MOST_DIRECTORY_BITS, key_bits)
         # Fewer buckets than these are overfull on average, so the doubling starts here.
-        depth = min(max((count // capacity).bit_length() - 1, 0), deepest)
+        depth = min(max((count // capacity).bit_length() - 1, 0), MOST_DIRECTORY_BITS, key_bits)
         slots = spark.range(2**depth).toDF("slot").withColumn("local_depth", F.lit(depth))
-        directory = cls._of(slots, depth, key_bits)
-        while True:
-            loads = directory.locate(keys).groupBy("bucket", "local_depth").count()
-            overfull = materialize(loads.where(f"count > {capacity} AND local_depth < {deepest}"))
-            deepest_overfull = overfull.agg(F.max("local_depth")).first()[0]
-            if deepest_overfull is None:
-                return directory
-            if deepest_overfull == directory.depth:
-                directory = directory._doubled()
-            directory = directory._split(overfull)
+        return cls._of(slots, depth, key_bits).holding(keys, capacity)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Self:
@@ -151,6 +170,19 @@ class Directory:
         slot = F.shiftright("key", self.key_bits - self.depth)
         return rows.withColumn("slot", slot).join(F.broadcast(self.slots), "slot").drop("slot")
 
+    def holding(self, keys: DataFrame, capacity: int) -> Self:
+        """Split buckets until none has more than `capacity` of the stored, distinct keys."""
+        directory, deepest = self, min(MOST_DIRECTORY_BITS, self.key_bits)
+        while True:
+            loads = directory.locate(keys).groupBy("bucket", "local_depth").count()
+            overfull = materialize(loads.where(f"count > {capacity} AND local_depth < {deepest}"))
+            deepest_overfull = overfull.agg(F.max("local_depth")).first()[0]
+            if deepest_overfull is None:
+                return directory
+            if deepest_overfull == directory.depth:
+                directory = directory._doubled()
+            directory = directory._split(overfull)
+
     def _doubled(self) -> Self:
         halves = F.explode(F.array(2 * F.col("slot"), 2 * F.col("slot") + 1))
         return self._of(self.slots.withColumn("slot", halves), self.depth + 1, self.key_bits)
@@ -189,6 +221,25 @@ def _write_index(distinct_texts: DataFrame, directory: Directory, folder: str) -
     return spark.read.schema(entries.schema).parquet(f"{folder}/entries")
 
 
+def _entries_under(
+    keys: DataFrame, entries: DataFrame, indexed: DataFrame, directory: Directory
+) -> DataFrame:
+    """The entries with these keys, each with its bytes: from its chain, or else its document."""
+    wanted = directory.locate(keys.distinct())
+    hits = materialize(entries.join(wanted, ["bucket", "key"], "left_semi"))
+    pointers = hits.where("NOT chained").select(
+        F.col("keep_id").alias("doc_id"), "key", "keep_id", "group_size"
+    )
+    pointed_to = join_narrow(indexed.select(doc_id(), text()), pointers, ["doc_id"], "inner")
+    # A repeated id may lead to other texts too, or to the right one several times.
+    fetched = _folded(pointed_to).where(_key(directory.key_bits) == F.col("key"))
+    return fetched.select(*_ENTRY).distinct().union(hits.where("chained").select(*_ENTRY))
+
+
+def _group_summary() -> tuple[Column, Column]:
+    return F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+
+
 def _key(bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("folded"), 64 - bits).alias("key")
 
