@@ -1,12 +1,14 @@
 """From raw documents to balanced training shards.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--work WORK]
 
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents; the last adds each one's `size`, `shard` and `slot`.
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +17,14 @@ from pitchledger.llm.domains import DomainClassifier
 from pitchledger.llm.mixing import Mixture, mix
 from pitchledger.llm.quality import QualityModel
 from pitchledger.llm.queries import DOMAIN, DOMAIN_WEIGHTS, SHARDS, read_table
+from pitchledger.llm.resuming import stored_once
 from pitchledger.llm.sharding import assign_shards
 from pitchledger.llm.simhash import drop_near_copies
 from pitchledger.scaling.scratch import RollingTable
 from pitchledger.session import open_session
+from pitchledger.sources import files
+
+_log = logging.getLogger(__name__)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,13 +73,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """As `run`, but keep every stage's result in `work`, and skip the stages that it already has.
+
+    A run over other input files, weights or shards starts afresh beside the earlier results. After
+    any other change to a stage, name a new folder. Nothing in `work` is ever removed.
+    """
+    inputs = [f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")]
+    folder = f"{work}/{files.fingerprint(spark, inputs, DOMAIN, DOMAIN_WEIGHTS, SHARDS)}"
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+        _log.info("%s leaves %d documents", name, docs.count())
+    return docs
+
+
 def main() -> None:
     """Run the pipeline and write one folder for each shard."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("tables", help="the folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work", help="a folder for each stage's result, to resume after a stop")
     arguments = parser.parse_args()
-    shards = run(open_session(), arguments.tables).sortWithinPartitions("shard", "slot")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    _log.setLevel(logging.INFO)
+
+    apply_stages = partial(run_resumably, work=arguments.work) if arguments.work else run
+    shards = apply_stages(open_session(), arguments.tables).sortWithinPartitions("shard", "slot")
     shards.write.partitionBy("shard").parquet(arguments.output, compression="zstd")
 
 
