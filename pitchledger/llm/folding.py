@@ -2,7 +2,6 @@
 
 import sys
 import unicodedata
-from functools import cache
 
 import numpy as np
 
@@ -47,7 +46,6 @@ class WordFolding:
         return points[in_word | np.concatenate([[True], in_word[:-1]])]
 
 
-@cache
 def _character_table(keep_digits: bool) -> np.ndarray:
     """For each code point itself with its flags, or a space if it separates words."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)

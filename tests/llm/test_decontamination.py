@@ -15,6 +15,7 @@ from tests.llm import corpus
 from tests.support import assert_same_rows, rows_in
 
 ITEMS = pa.schema({"item_id": "int64", "text": "string"})
+READ = decontamination._Reader()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -87,7 +88,7 @@ def test_an_item_is_found_in_any_unicode_form_and_in_a_script_without_spaces(spa
 @given(st.lists(st.text("abcdefg", max_size=12), max_size=8), st.text("abcde", max_size=40))
 def test_no_item_within_the_budget_is_ruled_out(items, text):
     matcher = decontamination._Matcher(enumerate(" ".join(item).encode() for item in items), 0.4)
-    found = matcher.matches(decontamination._Reader()(" ".join(text).encode()))
+    found = matcher.matches(READ(" ".join(text).encode()))
     closest = [(n, *by_table(item, text)) for n, item in enumerate(items) if item]
     assert sorted(found) == [row for row in closest if 5 * row[1] <= 2 * len(items[row[0]])]
 
@@ -97,7 +98,7 @@ def test_items_that_share_only_their_opening_with_a_text_are_not_verified(monkey
     verify = Mock(wraps=decontamination.closest_passage)
     monkeypatch.setattr(decontamination, "closest_passage", verify)
     matcher = decontamination._Matcher(enumerate(items), 0.2)
-    assert list(matcher.matches(decontamination._Reader()(items[7]))) == [(7, 0, 44)]
+    assert list(matcher.matches(READ(items[7]))) == [(7, 0, 44)]
     assert verify.call_count == 1
 
 
