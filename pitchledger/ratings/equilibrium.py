@@ -6,7 +6,7 @@ pull of one hundredth per point towards 1500, is zero: a Bradley-Terry model wit
 The solver moves along two directions at a time, each team's own Newton step and the step before,
 by the lengths that are best for the local quadratic. On a quadratic that is the preconditioned
 conjugate gradient method. Pools of bounded size are solved inside tasks, many at once; larger ones
-by the same steps as joins and aggregations. Both end within the tolerance of the one solution, but
+by the same steps over tiles of their pairs. Both end within the tolerance of the one solution, but
 not on the same digits.
 """
 
@@ -16,14 +16,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from pitchledger.functions.elo import INITIAL_RATING, SLOPE, expected_score
+from pitchledger.functions.elo import INITIAL_RATING, SLOPE
 from pitchledger.operators.head_to_head import meetings, summed_tallies
 from pitchledger.operators.sides import per_side
 from pitchledger.scaling.components import connected_components
-from pitchledger.scaling.joins import fits_broadcast, lookup, plan_salted_join
+from pitchledger.scaling.joins import lookup, salted_join
 from pitchledger.scaling.limits import TASK_LINKS, shuffle_partitions
 from pitchledger.scaling.scratch import RollingTable, materialize
 from pitchledger.scaling.slices import LAST_SLICE, plan_slices
@@ -34,6 +36,10 @@ PULL = 1 / 100
 _LONGEST_STEP = 100.0
 _MOST_STEPS = 10_000
 _VECTORS = ("above", "own", "last")
+_TILE_SUMS = "band int, excess array<double>, stiffness array<double>"
+_BAND = "band int, worst double, " + ", ".join(
+    f"{name} array<double>" for name in (*_VECTORS, "gains", "reaches", "pulls")
+)
 
 
 class NotConverged(RuntimeError):
@@ -60,7 +66,7 @@ def equilibrium_ratings(matches: DataFrame, tolerance: float = 0.1) -> DataFrame
     pairs, is_large = oversize.with_last_slice(pairs), F.col(LAST_SLICE) > 0
     small = _solve_in_tasks(pairs.where(~is_large), bundles, largest_surplus)
     large = materialize(pairs.where(is_large).drop("pool", LAST_SLICE))
-    return small.unionByName(_solve_by_joins(large, largest_surplus))
+    return small.unionByName(_solve_in_tiles(large, largest_surplus))
 
 
 def _step_lengths(
@@ -85,13 +91,12 @@ def _solve_in_tasks(pairs: DataFrame, bundles: int, largest_surplus: float) -> D
 def _solve_bundle(pairs: pa.Table, largest_surplus: float) -> pa.Table:
     teams = pa.concat_arrays([pairs[end].combine_chunks() for end in PAIR]).dictionary_encode()
     a, b = teams.indices.to_numpy().reshape(2, -1)
-    count, a_points = pairs["meeting_count"].to_numpy(), pairs["a_points"].to_numpy()
+    count = pairs["meeting_count"].to_numpy()
     per_team = partial(np.bincount, minlength=len(teams.dictionary))
 
     above = last = np.zeros(len(teams.dictionary))
     for _ in range(_MOST_STEPS):
-        expected = 1 / (1 + np.exp(SLOPE * (above[b] - above[a])))
-        excess, stiffness = a_points - count * expected, count * SLOPE * expected * (1 - expected)
+        excess, stiffness = _pair_terms(pairs, above[a] - above[b])
         surplus = per_team(a, excess) - per_team(b, excess) - PULL * above
         if np.abs(surplus).max() <= largest_surplus:
             played = (per_team(a, count) + per_team(b, count)).astype(np.int64)
@@ -105,66 +110,143 @@ def _solve_bundle(pairs: pa.Table, largest_surplus: float) -> pa.Table:
     raise NotConverged(f"no equilibrium after {_MOST_STEPS} steps")
 
 
-def _solve_by_joins(pairs: DataFrame, largest_surplus: float) -> DataFrame:
-    """The steps of `_solve_bundle` on tables.
+def _pair_terms(pairs: pa.Table, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair, the points of `team_a` beyond those expected, and how fast the gap lowers them."""
+    count, expected = pairs["meeting_count"].to_numpy(), 1 / (1 + np.exp(-SLOPE * gaps))
+    excess = pairs["a_points"].to_numpy() - count * expected
+    return excess, count * SLOPE * expected * (1 - expected)
 
-    The stored pairs never change. Each step writes only the teams, which hold their rating `above`
-    1500 and the two moves, `own` and `last`.
+
+def _solve_in_tiles(pairs: DataFrame, largest_surplus: float) -> DataFrame:
+    """The steps of `_solve_bundle`, spread over tasks.
+
+    The teams are dealt into bands, and the pairs between two bands form a tile, which is shuffled
+    once and stays where it is. A band is one row with three arrays: its teams' ratings `above` 1500
+    and the two moves, `own` and `last`. Each step shuffles only such arrays, to the tiles and back.
     """
-    moves, table = ("own", "last"), RollingTable()
-    count, expected = F.col("meeting_count"), expected_score(F.col("above"))
-    excess = F.col("a_points") - count * expected
-    stiffness = (count * SLOPE * expected * (1 - expected)).alias("stiffness")
+    spark = pairs.sparkSession
+    band_count = max(math.ceil(math.sqrt(2 * pairs.count() / TASK_LINKS.of(spark))), 2)
+    tasks = min(math.comb(band_count + 1, 2), shuffle_partitions(spark))
+
+    def tile_of(*bands: str) -> Column:
+        return (F.least(*bands) * band_count + F.greatest(*bands)).alias("tile")
+
+    teams = materialize(_teams_in_bands(pairs, band_count))
+    for end in PAIR:
+        seats = teams.select("team", "band", "place").toDF(end, f"{end}_band", f"{end}_place")
+        pairs = materialize(salted_join(pairs, seats, [end]).drop(end))
+    tiles = pairs.select("*", tile_of("team_a_band", "team_b_band"))
+    tiles = tiles.repartition(tasks, "tile").sortWithinPartitions("tile")
+
+    def at_tiles(bands: DataFrame, *vectors: str) -> PandasCogroupedOps:
+        copies = bands.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(band_count - 1))))
+        copies = copies.select(tile_of("band", "other"), "band", *vectors)
+        return tiles.groupBy("tile").cogroup(copies.repartition(tasks, "tile").groupBy("tile"))
 
-    def products(weight: Column) -> list[Column]:
-        return [F.sum(weight * F.col(one) * F.col(other)) for one in moves for other in moves]
+    def each(aggregate: Callable[[Column], Column], name: str, size: int) -> Column:
+        return F.array(*(aggregate(F.col(name)[n]) for n in range(size))).alias(name)
 
     summary = [
-        F.max(F.abs("surplus")).alias("worst"),
-        F.array(*(F.sum(F.col(move) * F.col("surplus")) for move in moves)).alias("gains"),
-        F.array(*(F.max(F.abs(move)) for move in moves)).alias("reaches"),
-        F.array(*products(F.lit(PULL))).alias("pulls"),
+        F.max("worst").alias("worst"),
+        each(F.sum, "gains", 2),
+        each(F.max, "reaches", 2),
+        each(F.sum, "pulls", 4),
     ]
-    surplus = F.sum("excess") - PULL * F.max("above")
-    per_team = [
-        F.sum(count).alias("match_count"),
-        *(F.max(name).alias(name) for name in ("above", "last")),
-        surplus.alias("surplus"),
-        (surplus / (F.sum("stiffness") + PULL)).alias("own"),
-    ]
-    carried = {name: [f"{end}_{name}" for end in PAIR] for name in ("above", "last")}
-
-    names = per_side(pairs, [], team=PAIR).select("team").distinct()
-    teams = table.advance(names.withColumns(dict.fromkeys(_VECTORS, F.lit(0.0))))
-    with_gaps = _plan_joins(pairs, teams)
-    for _ in range(_MOST_STEPS):
-        sides = per_side(
-            with_gaps(teams), [count, stiffness], team=PAIR, excess=(excess, -excess), **carried
-        )
-        teams, totals = table.advance_and_measure(sides.groupBy("team").agg(*per_team), *summary)
-        if totals["worst"] <= largest_surplus:
-            rating = (INITIAL_RATING + F.col("above")).alias("rating")
-            return teams.select("team", "match_count", rating)
-
-        of_pairs = with_gaps(teams).agg(*products(stiffness)).first()
-        curvatures = np.add(of_pairs, totals["pulls"]).reshape(2, 2)
-        own, last = _step_lengths(totals["gains"], curvatures, totals["reaches"]).tolist()
-        step = own * F.col("own") + last * F.col("last")
-        teams = teams.withColumns({"above": F.col("above") + step, "last": step})
+    table, zeros = RollingTable(), F.array_repeat(F.lit(0.0), F.count("*").cast("int"))
+    bands = table.advance(teams.groupBy("band").agg(zeros.alias("above"), zeros.alias("last")))
+    try:
+        # A filled cache shows the planner its partitioning.
+        tiles.cache().count()
+        for _ in range(_MOST_STEPS):
+            sums = at_tiles(bands, "above").applyInArrow(_sums_in_tile, _TILE_SUMS)
+            parts = bands.select("band", "above", "last")
+            parts = parts.unionByName(sums, allowMissingColumns=True)
+            balanced = parts.groupBy("band").applyInArrow(_balance_band, _BAND)
+            bands, totals = table.advance_and_measure(balanced, *summary)
+            if totals["worst"] <= largest_surplus:
+                solved = bands.select("band", F.posexplode("above").alias("place", "above"))
+                rated = teams.join(solved.hint("merge"), ["band", "place"])
+                rating = (INITIAL_RATING + F.col("above")).alias("rating")
+                return rated.select("team", "match_count", rating)
+
+            bent = at_tiles(bands, *_VECTORS).applyInArrow(_tile_curvatures, "bend array<double>")
+            of_pairs = bent.agg(each(F.sum, "bend", 4)).first()[0]
+            curvatures = np.add(of_pairs, totals["pulls"]).reshape(2, 2)
+            step = _step(*_step_lengths(totals["gains"], curvatures, totals["reaches"]).tolist())
+            above = F.zip_with("above", step, lambda rating, move: rating + move)
+            bands = bands.withColumns({"above": above, "last": step})
+    finally:
+        tiles.unpersist()
     raise NotConverged(f"no equilibrium after {_MOST_STEPS} steps")
 
 
-def _plan_joins(pairs: DataFrame, teams: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Choose once how pairs get the vectors of their two teams, and the gaps between these."""
-    small = fits_broadcast(teams)
-    salted = {} if small else {end: plan_salted_join(pairs, [end], PAIR) for end in PAIR}
-    gaps = {name: F.col(f"team_a_{name}") - F.col(f"team_b_{name}") for name in _VECTORS}
+def _teams_in_bands(pairs: DataFrame, band_count: int) -> DataFrame:
+    """Each `team` with its `match_count`, its `band` and its `place` in that, from 0."""
+    sides = per_side(pairs, ["meeting_count"], team=PAIR)
+    teams = sides.groupBy("team").agg(F.sum("meeting_count").alias("match_count"))
+    teams = teams.withColumn("band", F.pmod(F.xxhash64("team"), F.lit(band_count)).cast("int"))
+    by_name = Window.partitionBy("band").orderBy("team")
+    return teams.withColumn("place", F.row_number().over(by_name) - 1)
+
+
+def _step(own_length: float, last_length: float) -> Column:
+    return F.zip_with("own", "last", lambda own, last: own_length * own + last_length * last)
+
+
+def _sums_in_tile(pairs: pa.Table, bands: pa.Table) -> pa.Table:
+    """Per band of a tile, what its pairs add to each team's `excess` and `stiffness`."""
+    (a, b), above = _ends_in_tile(pairs, bands), _end_to_end(bands, "above")
+    excess, stiffness = _pair_terms(pairs, above[a] - above[b])
+    per_team = partial(np.bincount, minlength=len(above))
+    sums = {
+        "excess": per_team(a, excess) - per_team(b, excess),
+        "stiffness": per_team(a, stiffness) + per_team(b, stiffness),
+    }
+    offsets = [0, *np.cumsum(pc.list_value_length(bands["above"]).to_numpy())]
+    return pa.table({"band": bands["band"], **{n: _arrays(v, offsets) for n, v in sums.items()}})
+
+
+def _balance_band(parts: pa.Table) -> pa.Table:
+    """From a band's row and its tiles' sums: its `own` move, and its part of the step's totals."""
+    above, last = _end_to_end(parts, "above"), _end_to_end(parts, "last")
+    excess, stiffness = (
+        _end_to_end(parts, name).reshape(-1, len(above)).sum(axis=0)
+        for name in ("excess", "stiffness")
+    )
+    surplus = excess - PULL * above
+    moves = np.stack([surplus / (stiffness + PULL), last])
+    arrays = {
+        **dict(zip(_VECTORS, [above, *moves])),
+        "gains": moves @ surplus,
+        "reaches": np.abs(moves).max(axis=1),
+        "pulls": PULL * moves @ moves.T,
+    }
+    row = {"band": parts["band"][:1], "worst": [np.abs(surplus).max()]}
+    return pa.table(row | {name: _arrays(values) for name, values in arrays.items()})
+
+
+def _tile_curvatures(pairs: pa.Table, bands: pa.Table) -> pa.Table:
+    a, b = _ends_in_tile(pairs, bands)
+    vectors = np.stack([_end_to_end(bands, name) for name in _VECTORS])
+    gaps = vectors[:, a] - vectors[:, b]
+    _, stiffness = _pair_terms(pairs, gaps[0])
+    return pa.table({"bend": _arrays((gaps[1:] * stiffness) @ gaps[1:].T)})
+
+
+def _ends_in_tile(pairs: pa.Table, bands: pa.Table) -> list[np.ndarray]:
+    """Where the two teams of each pair are when the tile's one or two bands lie end to end."""
+    first, size = bands["band"][0].as_py(), len(bands["above"][0])
+    return [
+        pairs[f"{end}_place"].to_numpy() + size * (pairs[f"{end}_band"].to_numpy() != first)
+        for end in PAIR
+    ]
+
+
+def _end_to_end(rows: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(rows[name]).to_numpy()
 
-    def with_gaps(teams: DataFrame) -> DataFrame:
-        rows = pairs
-        for end in PAIR:
-            side = teams.select("team", *_VECTORS).toDF(end, *(f"{end}_{n}" for n in _VECTORS))
-            rows = rows.join(F.broadcast(side), end) if small else salted[end](rows, side)
-        return rows.withColumns(gaps)
 
-    return with_gaps
+def _arrays(values: np.ndarray, offsets: Sequence[int] = ()) -> pa.ListArray:
+    """A column of arrays: the values cut at `offsets`, or all of them in one row."""
+    offsets = pa.array(offsets or [0, values.size], pa.int32())
+    return pa.ListArray.from_arrays(offsets, values.ravel().astype(np.float64))

@@ -13,13 +13,14 @@ from pitchledger.operators.importance import with_importance
 from pitchledger.operators.sequence import with_consecutive_id
 from pitchledger.ratings import sweeps
 from pitchledger.ratings.elo import rate_matches
+from pitchledger.ratings.equilibrium import equilibrium_ratings
 from pitchledger.ratings.reports import approximate_ratings
-from pitchledger.scaling import slices
+from pitchledger.scaling import limits, slices
 from pitchledger.scaling.scratch import materialize
 from pitchledger.schema import DOWNLOAD, FEATURES, RATING_FEATURES, WEIGHTS
 from tests import brute_force
 from tests.made_up import numbered, record
-from tests.support import assert_same_rows, configured, frame, pick, plan_of, rows_in
+from tests.support import assert_same_rows, configured, frame, pick, plan_of, rows_in, stored_plans
 
 
 def stored_matches(spark, records: list[dict]):
@@ -41,6 +42,17 @@ def league(matches: int, teams: int, seed: int = 2) -> list[dict]:
     ]
 
 
+def above_caches(plan: str) -> str:
+    """The steps of a plan's tree, without those that only filled a cache."""
+    steps, cache_depth = [], None
+    for line in plan.split("\n\n")[0].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if cache_depth is None or depth <= cache_depth:
+            steps.append(line)
+            cache_depth = depth if "InMemoryRelation" in line else None
+    return "\n".join(steps)
+
+
 def test_a_worked_example(spark):
     first, second, third = featured_rows(
         spark,
@@ -98,6 +110,17 @@ def test_a_pool_cut_into_legs_is_rated_to_the_last_digit(spark, leg_matches):
     assert_same_rows(pick(rated, *names), pick(in_one_pass, *names))
 
 
+def test_a_large_pool_finds_its_equilibrium_without_a_broadcast_in_each_step(spark):
+    matches = stored_matches(spark, league(300, teams=20))
+    in_one_task = {row["team"]: row for row in rows_in(equilibrium_ratings(matches))}
+    with configured(spark, {limits.TASK_LINKS.key: "40"}), stored_plans() as plans:
+        spread = rows_in(equilibrium_ratings(matches))
+    steps = [plan for plan in plans if "CollectMetrics" in plan]
+    assert len(steps) > 2 and not any("Broadcast" in above_caches(plan) for plan in steps)
+    assert sorted(row["team"] for row in spread) == sorted(in_one_task)
+    assert all(row == pytest.approx(in_one_task[row["team"]], abs=1e-6) for row in spread)
+
+
 def test_each_sweep_brings_approximate_ratings_closer(spark):
     matches = stored_matches(spark, league(1000, teams=30))
     in_one_pass = brute_force.rate(brute_force.in_playing_order(rows_in(matches)))
