@@ -5,6 +5,7 @@ import random
 import re
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 
 from pitchledger.operators.cleaning import played_matches
@@ -14,6 +15,7 @@ from pitchledger.operators.sequence import with_consecutive_id
 from pitchledger.ratings import sweeps
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.ratings.equilibrium import equilibrium_ratings
+from pitchledger.ratings.legs import Variant
 from pitchledger.ratings.reports import approximate_ratings
 from pitchledger.scaling import limits, slices
 from pitchledger.scaling.scratch import materialize
@@ -170,3 +172,26 @@ def test_sweeps_replay_only_open_legs_and_never_move_the_matches(spark, monkeypa
     for plan in plans:
         shuffles = re.findall(r"\) Exchange\nInput.*points#.*\nArguments: .*, (\w+), \[", plan)
         assert "InMemoryTableScan" in plan and set(shuffles) == {"REPARTITION_BY_NUM"}
+
+
+def test_legs_stream_through_their_tasks_under_every_variant(spark):
+    matches = stored_matches(spark, league(300, teams=40))
+    variants = [Variant(), Variant(50, 100), Variant(200, 50)]
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with configured(spark, small_batches), stored_plans() as plans:
+        cut = rate_matches(matches, ["row_id"], variants=variants, leg_matches=80)
+    whole = rate_matches(matches, ["row_id"], variants=variants)
+    assert_same_rows(*(rows_in(rated.drop("leg", "turn")) for rated in (cut, whole)))
+
+    passes = [above_caches(plan) for plan in plans if "InMemoryRelation" in plan]
+    assert len(passes) > 2 and not any("GroupsInArrow" in plan for plan in passes)
+    # The only shuffle of the last pass is that of the starting ratings.
+    assert passes[-1].count("Exchange") == 1
+
+
+def test_a_batch_of_a_leg_is_rated_before_the_next_is_read():
+    game = {"home_team": "A", "away_team": "B", "points": 1.0, "importance": 20.0, "at_home": 0.0}
+    batches = iter([pa.RecordBatch.from_pylist([{**game, "leg": 0}])] * 5)
+    rated = sweeps._play_legs(batches, [], ["leg"], [Variant()])
+    assert [next(rated)["home_elo"].to_pylist() for _ in range(2)] == [[1500], [1510]]
+    assert len(list(batches)) == 3
