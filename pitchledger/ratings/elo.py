@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pitchledger.functions.elo import AFTER, gap_features, home_points
 from pitchledger.operators.sides import BothSides, per_side
 from pitchledger.ratings.legs import Legs, Variant
-from pitchledger.ratings.pools import team_pools
+from pitchledger.ratings.pools import with_pool_number
 from pitchledger.ratings.sweeps import rate_cut_pools
-from pitchledger.scaling.joins import lookup
 from pitchledger.scaling.limits import LEG_MATCHES, task_count
 from pitchledger.scaling.scratch import materialize
 from pitchledger.scaling.slices import LAST_SLICE, SLICE, plan_slices
@@ -71,9 +70,6 @@ def rate_matches(
     """
     if most_sweeps is not None and most_sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    pools = team_pools(matches) if pools is None else pools
-    # Two pools whose numbers collide are just rated in the same task.
-    pools = pools.select("team", F.xxhash64("pool").alias("pool"))
     pool = [*scope, "pool"]
     has_bonus = any(variant.home_bonus for variant in variants)
     games = matches.select(
@@ -82,7 +78,8 @@ def rate_matches(
         F.col("match_importance").cast("double").alias("importance"),
         (1.0 - F.col("is_neutral") if has_bonus else F.lit(0.0)).alias("at_home"),
     )
-    games = lookup(games, pools.withColumnRenamed("team", "home_team"), ["home_team"])
+    # Two pools that share a number are just rated in the same task.
+    games = with_pool_number(games, pools)
 
     spark, match_count = matches.sparkSession, matches.count()
     tasks = task_count(spark, match_count * len(variants), fewest_rows=10_000, most_rows=1_000_000)

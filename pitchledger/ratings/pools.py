@@ -20,6 +20,20 @@ def team_pools(matches: DataFrame) -> DataFrame:
     return connected_components(matches.select(*TEAMS)).toDF(*POOLS)
 
 
+def with_pool_number(matches: DataFrame, pools: DataFrame | None = None) -> DataFrame:
+    """Add `pool`, a number that all matches of a pool share, from `pools` if these are known.
+
+    Otherwise the search runs on hashes of the names, so its tasks hold no text. A collision can
+    give two pools the same number, but it never splits a pool or repeats a match.
+    """
+    if pools is not None:
+        numbers = pools.select("team", F.xxhash64("pool")).toDF("home_team", "pool")
+        return lookup(matches, numbers, ["home_team"])
+    host, guest = (F.xxhash64(side).alias(side) for side in TEAMS)
+    numbers = connected_components(matches.select(host, guest)).toDF("_host", "pool")
+    return lookup(matches.withColumn("_host", host), numbers, ["_host"]).drop("_host")
+
+
 def pools_linked_by(matches: DataFrame, known: DataFrame) -> DataFrame:
     """Each `team` in a pool that the stored matches touch, with its `pool` now and its `old_pool`.
 

@@ -4,15 +4,17 @@ import logging
 import random
 import re
 from statistics import fmean
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pitchledger.operators.cleaning import played_matches
 from pitchledger.operators.features import featured_table
 from pitchledger.operators.importance import with_importance
 from pitchledger.operators.sequence import with_consecutive_id
-from pitchledger.ratings import sweeps
+from pitchledger.ratings import pools, sweeps
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.ratings.equilibrium import equilibrium_ratings
 from pitchledger.ratings.legs import Variant
@@ -195,3 +197,24 @@ def test_a_batch_of_a_leg_is_rated_before_the_next_is_read():
     rated = sweeps._play_legs(batches, [], ["leg"], [Variant()])
     assert [next(rated)["home_elo"].to_pylist() for _ in range(2)] == [[1500], [1510]]
     assert len(list(batches)) == 3
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_pools_are_found_without_names_and_collisions_change_no_rating(
+    spark, monkeypatch, colliding
+):
+    apart = [record(f"{1900 + n}-01-01", f"H{n % 9}", f"G{n % 9}", n % 4, 1) for n in range(45)]
+    matches, searched = stored_matches(spark, league(60, teams=8) + apart), []
+    search = pools.connected_components
+
+    def watched(links):
+        searched.extend(kind for _, kind in links.dtypes)
+        return search(links)
+
+    monkeypatch.setattr(pools, "connected_components", watched)
+    if colliding:
+        monkeypatch.setattr(pools, "F", SimpleNamespace(xxhash64=lambda name: F.xxhash64(name) % 4))
+    rated = rate_matches(matches, ["row_id"]).select("row_id", *RATING_FEATURES)
+    in_one_pass = brute_force.rate(brute_force.in_playing_order(rows_in(matches)))
+    assert_same_rows(rows_in(rated), pick(in_one_pass, *rated.columns))
+    assert searched == ["bigint", "bigint"]
