@@ -6,12 +6,13 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchledger.scaling import joins, limits, scratch, windows
-from pitchledger.scaling.components import connected_components
+from pitchledger.scaling.components import connected_components, shrink_links
 from pitchledger.scaling.parallel import in_parallel
 from pitchledger.scaling.slices import SLICE, plan_slices
 from tests.support import assert_same_rows, configured, frame, plan_of, rows_in
@@ -140,3 +141,17 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_task_shrinks_its_links_without_copying_their_names():
+    names = [f"{n:0100}" for n in range(10)]
+    batches = [pa.record_batch([names[:5] * 200, names[5:] * 200], ["a", "b"])] * 50
+    usual = pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counted)
+    try:
+        stars = pa.Table.from_batches(shrink_links(iter(batches), 50_000)).to_pydict()
+    finally:
+        pa.set_memory_pool(usual)
+    assert stars == {"node": names, "component": names[:5] * 2}
+    assert 0 < counted.max_memory() < sum(batch.nbytes for batch in batches) / 4
