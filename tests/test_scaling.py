@@ -15,7 +15,7 @@ from pitchledger.scaling import joins, limits, scratch, windows
 from pitchledger.scaling.components import connected_components, shrink_links
 from pitchledger.scaling.parallel import in_parallel
 from pitchledger.scaling.slices import SLICE, plan_slices
-from tests.support import assert_same_rows, configured, frame, plan_of, rows_in
+from tests.support import assert_same_rows, configured, frame, plan_of, rows_in, stored_plans
 
 ROWS, ORDER = 3000, ("day", "id")
 
@@ -155,3 +155,12 @@ def test_a_task_shrinks_its_links_without_copying_their_names():
         pa.set_memory_pool(usual)
     assert stars == {"node": names, "component": names[:5] * 2}
     assert 0 < counted.max_memory() < sum(batch.nbytes for batch in batches) / 4
+
+
+def test_numbered_nodes_are_merged_without_sorting_their_links(spark):
+    chain = spark.range(0, 150, numPartitions=2).selectExpr("id", "id + 1 AS next")
+    with configured(spark, {limits.TASK_LINKS.key: "100"}), stored_plans() as plans:
+        sizes = connected_components(chain).groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [151]
+    assert any("xxhash64" in plan for plan in plans)
+    assert not any("SortAggregate" in plan for plan in plans)
