@@ -3,6 +3,7 @@
 import logging
 import random
 import re
+import tracemalloc
 from statistics import fmean
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from pitchledger.operators.cleaning import played_matches
 from pitchledger.operators.features import featured_table
 from pitchledger.operators.importance import with_importance
 from pitchledger.operators.sequence import with_consecutive_id
-from pitchledger.ratings import pools, sweeps
+from pitchledger.ratings import pools, roster, sweeps
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.ratings.equilibrium import equilibrium_ratings
 from pitchledger.ratings.legs import Variant
@@ -199,6 +200,42 @@ def test_a_batch_of_a_leg_is_rated_before_the_next_is_read():
     assert len(list(batches)) == 3
 
 
+def test_a_leg_takes_little_memory_for_each_of_its_teams():
+    def batches(teams):
+        game = {"points": 1.0, "importance": 20.0, "at_home": 0.0, "leg": 0}
+        for first in range(0, teams, 1000):
+            hosts = range(first, first + 1000, 2)
+            yield pa.RecordBatch.from_pylist(
+                [{"home_team": f"Team {n}", "away_team": f"Team {n + 1}", **game} for n in hosts]
+            )
+
+    def peak_bytes(teams):
+        tracemalloc.start()
+        try:
+            rated = sweeps._play_legs(batches(teams), [], ["leg"], [Variant()])
+            before = pa.total_allocated_bytes()
+            in_arrow = max(pa.total_allocated_bytes() - before for _ in rated)
+            return in_arrow + tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    list(sweeps._play_legs(batches(1000), [], ["leg"], [Variant()]))
+    assert peak_bytes(50_000) - peak_bytes(10_000) < 40_000 * 80
+
+
+@pytest.mark.parametrize("hashing", [hash, len, lambda name: -len(name) << 32])
+def test_teams_keep_their_own_places_when_their_hashes_collide(monkeypatch, hashing):
+    monkeypatch.setattr(roster, "hash", hashing, raising=False)
+    names = ["", "A", "a", "A ", "A\0", "Curaçao", "日本", *(f"Team {n}" for n in range(60))]
+    rng, teams, expected = random.Random(3), roster.Roster(), {}
+    for _ in range(30):
+        some = rng.sample(names, 15)
+        places = teams.places_of(some)
+        assert places.tolist() == [expected.setdefault(name, len(expected)) for name in some]
+        assert teams.names_at(places).to_pylist() == some
+    assert len(teams) == len(names)
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_pools_are_found_without_names_and_collisions_change_no_rating(
     spark, monkeypatch, colliding
