@@ -15,7 +15,7 @@ from pitchledger.operators.cleaning import played_matches
 from pitchledger.operators.features import featured_table
 from pitchledger.operators.importance import with_importance
 from pitchledger.operators.sequence import with_consecutive_id
-from pitchledger.ratings import pools, roster, sweeps
+from pitchledger.ratings import legs, pools, roster, sweeps
 from pitchledger.ratings.elo import rate_matches
 from pitchledger.ratings.equilibrium import equilibrium_ratings
 from pitchledger.ratings.legs import Variant
@@ -223,6 +223,49 @@ def test_a_leg_takes_little_memory_for_each_of_its_teams():
     assert peak_bytes(50_000) - peak_bytes(10_000) < 40_000 * 80
 
 
+def test_an_uncut_pool_takes_little_memory_for_each_of_its_teams():
+    def batches(teams):
+        game = {"points": 1.0, "importance": 20.0, "at_home": 0.0, "leg": 0}
+        for first in range(0, teams, 1000):
+            hosts = range(first, first + 1000, 2)
+            yield pa.RecordBatch.from_pylist(
+                [{"home_team": f"Team {n}", "away_team": f"Team {n + 1}", **game} for n in hosts]
+            )
+
+    def peak_bytes(teams):
+        tracemalloc.start()
+        try:
+            rated = legs.play_in_order(batches(teams), ["leg"], [], [Variant()])
+            before = pa.total_allocated_bytes()
+            in_arrow = max(pa.total_allocated_bytes() - before for _ in rated)
+            return in_arrow + tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    list(legs.play_in_order(batches(1000), ["leg"], [], [Variant()]))
+    assert peak_bytes(140_000) - peak_bytes(60_000) < 80_000 * 50
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7, 60])
+def test_ratings_held_in_arrays_are_the_same_and_stay_within_their_leg(monkeypatch, batch_rows):
+    rng, names, rows = random.Random(5), [f"Team {n}" for n in range(30)], []
+    for pool, match_count in enumerate([200, 2, 150, 90]):
+        for team in rng.sample(names, 10):
+            rows.append((pool, 0, team, None, None, None, None, 1400.0 + rng.randrange(200)))
+        for _ in range(match_count):
+            rows.append((pool, 0, *rng.sample(names, 2), rng.randrange(3) / 2, 40.0, 1.0, None))
+    table = pa.table(list(map(list, zip(*rows))), ["pool", "leg", *legs.GAME, "start"])
+
+    def rated():
+        variants = [Variant(), Variant(50, 100)]
+        played = legs.play_in_order(table.to_batches(batch_rows), ["pool"], ["pool"], variants)
+        return pa.Table.from_batches(played).to_pylist()
+
+    in_dictionaries = rated()
+    monkeypatch.setattr(legs, "_MOST_LOOSE_RATINGS", 8)
+    assert len(in_dictionaries) == 2 * 442 and rated() == in_dictionaries
+
+
 @pytest.mark.parametrize("hashing", [hash, len, lambda name: -len(name) << 32])
 def test_teams_keep_their_own_places_when_their_hashes_collide(monkeypatch, hashing):
     monkeypatch.setattr(roster, "hash", hashing, raising=False)
